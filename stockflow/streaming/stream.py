@@ -165,6 +165,9 @@ class SnapshotStream:
         folder, pattern = _stream_location(self.spark, self.manifest_path)
         if pattern:
             reader = reader.option("pathGlobFilter", pattern)
+        else:
+            # Manifest lines may arrive as files or as folders of part files.
+            reader = reader.option("recursiveFileLookup", "true")
         source = reader.parquet(folder)
         writer = source.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.tables.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
