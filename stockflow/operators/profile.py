@@ -44,38 +44,68 @@ def table_summary(stock: DataFrame) -> DataFrame:
     )
 
 
-def _long_values(stock: DataFrame, columns) -> DataFrame:
-    """(column, value) for every non-null value of the measure columns, as DOUBLE."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
-    return stock.select(F.inline(pairs)).where(F.col("value").isNotNull())
-
-
-def _moments(longv: DataFrame) -> DataFrame:
-    return longv.groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-
-
-def _with_all_columns(stats: DataFrame, columns, spark) -> DataFrame:
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, pos int")
-    # names has one row per profiled column: a fixed, tiny side.
-    return F.broadcast(names).join(stats, "column", "left").orderBy("pos").drop("pos")
-
-
-def exact_quantiles(longv: DataFrame, quantiles=QUARTILES, partitions: int | None = None) -> DataFrame:
-    """Exact, linearly interpolated quantiles per ``column`` of a (column, value) table.
+def _wide_stats(stock: DataFrame, columns, quantile_agg=None) -> DataFrame:
+    """One row per column from a single wide aggregate: no fact row is exploded.
 
-    Quantile q sits at position q * (n - 1) of the sorted values. Values are
-    counted per distinct value (a map-side aggregate), range-partitioned by
-    (column, value), and each partition's running counts are offset by the
-    totals of the partitions before it; the offsets table has one row per
-    partition and column.
+    ``quantile_agg`` (column -> aggregate expression) adds a ``qs`` array.
+    """
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.avg(v).alias(f"mean{i}"),
+            F.stddev_samp(v).alias(f"std{i}"),
+            F.min(v).alias(f"min{i}"),
+            F.max(v).alias(f"max{i}"),
+        ]
+        if quantile_agg is not None:
+            aggs.append(quantile_agg(v).alias(f"qs{i}"))
+    wide = stock.agg(*aggs)
+    rows = []
+    for i, c in enumerate(columns):
+        fields = [
+            F.lit(c).alias("column"),
+            F.col(f"n{i}").alias("count"),
+            F.col(f"mean{i}").alias("mean"),
+            F.col(f"std{i}").alias("std"),
+            F.col(f"min{i}").alias("min"),
+            F.col(f"max{i}").alias("max"),
+        ]
+        if quantile_agg is not None:
+            fields.append(F.col(f"qs{i}").alias("qs"))
+        rows.append(F.struct(*fields))
+    return wide.select(F.inline(F.array(*rows)))
+
+
+def value_counts(stock: DataFrame, columns) -> DataFrame:
+    """(column, value, cnt) for every distinct non-null value of each column.
+
+    Each column is aggregated on its own (a map-side hash aggregate reading one
+    column); the per-column results are unioned.
+    """
+    parts = [
+        stock.where(F.col(c).isNotNull())
+        .groupBy(F.col(c).cast("double").alias("value"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .select(F.lit(c).alias("column"), "value", "cnt")
+        for c in columns
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def exact_quantiles(counts: DataFrame, quantiles=QUARTILES, partitions: int | None = None) -> DataFrame:
+    """Exact, linearly interpolated quantiles per ``column`` of a (column, value, cnt) table.
+
+    Quantile q sits at position q * (n - 1) of the sorted values. The value
+    counts are range-partitioned by (column, value), and each partition's
+    running counts are offset by the totals of the partitions before it; the
+    offsets table has one row per partition and column. No task sees more than
+    its own range of distinct values.
     """
-    counts = longv.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
     ranged = counts.repartitionByRange(*([partitions] if partitions else []), "column", "value").withColumn(
         "pid", F.spark_partition_id()
     )
@@ -122,50 +152,34 @@ def exact_quantiles(longv: DataFrame, quantiles=QUARTILES, partitions: int | Non
     )
 
 
+_PROFILE_COLUMNS = ["column", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
+
+
 def numeric_profile(stock: DataFrame, columns=MEASURE_COLUMNS) -> DataFrame:
-    """Per measure column: count, mean, sample std, min, exact quartiles, max."""
-    longv = _long_values(stock, columns)
-    moments = _moments(longv)
-    q = exact_quantiles(longv)
-    wide = q.groupBy("column").pivot("q", list(QUARTILES)).agg(F.first("value"))
-    wide = wide.select(
-        "column",
-        *[F.col(f"`{qq}`").alias(name) for qq, name in zip(QUARTILES, ("p25", "p50", "p75"))],
-    )
-    stats = moments.join(wide, "column", "left")
-    out = _with_all_columns(stats, columns, stock.sparkSession)
-    return out.select(
-        "column",
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-        "mean",
-        "std",
-        "min",
-        "p25",
-        "p50",
-        "p75",
-        "max",
+    """Per measure column: count, mean, sample std, min, exact quartiles, max.
+
+    Statistics are null for a column without values. The quartile rows (three
+    per column) are attached to the one-row-per-column moments.
+    """
+    stats = _wide_stats(stock, columns)
+    q = exact_quantiles(value_counts(stock, columns))
+    wide = q.groupBy("column").agg(
+        *[F.max(F.when(F.col("q") == qq, F.col("value"))).alias(name) for qq, name in zip(QUARTILES, ("p25", "p50", "p75"))]
     )
+    return stats.join(wide, "column", "left").select(*_PROFILE_COLUMNS)
 
 
-def approx_numeric_profile(stock: DataFrame, columns=MEASURE_COLUMNS, accuracy: int = 10000) -> DataFrame:
-    """The numeric profile with approximate quartiles (rank error about 1/accuracy).
+def approx_numeric_profile(stock: DataFrame, columns=MEASURE_COLUMNS, accuracy: int = 1000) -> DataFrame:
+    """The numeric profile with approximate quartiles (rank error about 1/accuracy,
+    0.1% by default).
 
-    One map-side aggregate per column set: the quantile sketches merge across
-    tasks, so no task holds a column's values.
+    One aggregate over the table: the quantile sketches merge across tasks, so
+    no task holds a column's values.
     """
-    longv = _long_values(stock, columns)
-    stats = longv.groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.percentile_approx("value", list(QUARTILES), accuracy).alias("qs"),
-        F.max("value").alias("max"),
-    )
-    out = _with_all_columns(stats, columns, stock.sparkSession)
-    return out.select(
+    stats = _wide_stats(stock, columns, lambda v: F.percentile_approx(v, list(QUARTILES), accuracy))
+    return stats.select(
         "column",
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "count",
         "mean",
         "std",
         "min",
@@ -185,8 +199,8 @@ def approx_distinct_products_by_store(stock: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-def approx_median_price_by_category(stock: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per category, the price count and an approximate median price."""
+def approx_median_price_by_category(stock: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per category, the price count and an approximate median price (rank error about 1/accuracy)."""
     return (
         stock.where(F.col("category").isNotNull() & F.col("price").isNotNull())
         .groupBy("category")

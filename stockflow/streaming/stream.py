@@ -44,7 +44,10 @@ def lines_from_table(lines: DataFrame) -> LinesLoader:
     """Raw lines looked up in a table of snapshot lines, by snapshot id."""
 
     def load(accepted: DataFrame) -> DataFrame:
-        return lines.join(accepted.select("snapshot_id"), "snapshot_id", "left_semi")
+        # The accepted snapshots of a micro-batch come from the driver: a
+        # small literal filter, never a join on the snapshot id.
+        ids = [r.snapshot_id for r in accepted.select("snapshot_id").collect()]
+        return lines.where(F.col("snapshot_id").isin(ids))
 
     return load
 
@@ -186,16 +189,16 @@ class SnapshotStream:
         )
 
     def read_kpis(self) -> DataFrame:
-        committed = self._committed_ids()
-        return self._read_or_empty(
-            "kpis",
-            "snapshot_id bigint, total_stores bigint, total_products bigint, total_inventory bigint, low_stock bigint, out_of_stock bigint, total_revenue double",
-        ).join(committed, "snapshot_id", "left_semi")
+        return self._committed_only(
+            self._read_or_empty(
+                "kpis",
+                "snapshot_id bigint, total_stores bigint, total_products bigint, total_inventory bigint, low_stock bigint, out_of_stock bigint, total_revenue double",
+            )
+        )
 
     def read_messages(self) -> DataFrame:
-        committed = self._committed_ids()
-        return self._read_or_empty("messages", "snapshot_id bigint, line_no bigint, message string").join(
-            committed, "snapshot_id", "left_semi"
+        return self._committed_only(
+            self._read_or_empty("messages", "snapshot_id bigint, line_no bigint, message string")
         )
 
     def read_rejects(self) -> DataFrame:
@@ -211,8 +214,11 @@ class SnapshotStream:
             return self.spark.createDataFrame([], type_lines_schema(self.spark))
         return rows.where(F.col("snapshot_id") == latest).select(*SNAPSHOT_ROW_COLUMNS)
 
-    def _committed_ids(self) -> DataFrame:
-        return self.read_events().select("snapshot_id")
+    def _committed_only(self, df: DataFrame) -> DataFrame:
+        """Rows of committed snapshots only (those with a change event): a
+        partition filter on the snapshot id."""
+        ids = [r.snapshot_id for r in self.read_events().select("snapshot_id").collect()]
+        return df.where(F.col("snapshot_id").isin(ids))
 
     def _read_or_empty(self, name: str, ddl: str) -> DataFrame:
         df = self._read(name)
