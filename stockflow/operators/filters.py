@@ -79,3 +79,17 @@ def last_periods(stock: DataFrame, grain: str = "week", n: int | None = None) ->
     latest, so the selection is a single range filter on the raw date.
     """
     return stock.where(F.col("date") >= last_periods_start(stock, grain, n))
+
+
+def period_range(stock: DataFrame, grain: str, first, last) -> DataFrame:
+    """Rows in the whole periods of ``grain`` from the one holding ``first`` to
+    the one holding ``last``, inclusive; a range filter on the raw date."""
+    start = period_start(_as_date(first), grain)
+    end_start = period_start(_as_date(last), grain)
+    end = {
+        "day": end_start,
+        "week": F.date_add(end_start, 6),
+        "month": F.last_day(end_start),
+        "year": F.date_add(F.add_months(end_start, 12), -1),
+    }[grain]
+    return stock.where(F.col("date").between(start, end))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import is_low, is_out, revenue, revenue_total, stock_status
 from stockflow.operators.filters import recent_window
-from stockflow.operators.positions import first_per_key, first_values, latest_position
+from stockflow.operators.positions import first_per_key, latest_position, pick_rows
 from stockflow.schema import DEFAULT_REORDER_POINT, DEFAULT_SAFETY_STOCK
 
 
@@ -80,8 +80,8 @@ def first_observation(stock: DataFrame) -> DataFrame:
     return first_per_key(stock, ["store_id", "product_id"])
 
 
-def _first_stock_by(stock: DataFrame, dim: str) -> DataFrame:
-    firsts = first_values(stock, ["store_id", "product_id", dim], ["inventory_level"])
+def _first_stock_by(stock: DataFrame, dim: str, pick: str) -> DataFrame:
+    firsts = pick_rows(stock, ["store_id", "product_id", dim], ["inventory_level"], pick)
     return (
         firsts.where(F.col(dim).isNotNull())
         .groupBy(dim)
@@ -89,20 +89,21 @@ def _first_stock_by(stock: DataFrame, dim: str) -> DataFrame:
     )
 
 
-def inventory_by_category(stock: DataFrame) -> DataFrame:
-    """Stock per category over the first row of each (store, product, category)."""
-    return _first_stock_by(stock, "category")
+def inventory_by_category(stock: DataFrame, pick: str = "first") -> DataFrame:
+    """Stock per category over one row of each (store, product, category):
+    the first in file order, or with ``pick="latest"`` the latest."""
+    return _first_stock_by(stock, "category", pick)
 
 
-def inventory_by_region(stock: DataFrame) -> DataFrame:
-    """Stock per region over the first row of each (store, product, region)."""
-    return _first_stock_by(stock, "region")
+def inventory_by_region(stock: DataFrame, pick: str = "first") -> DataFrame:
+    """Stock per region over one row of each (store, product, region)."""
+    return _first_stock_by(stock, "region", pick)
 
 
-def inventory_by_store_category(stock: DataFrame) -> DataFrame:
-    """Level of the first row of each (store, category): a single row's level, not a sum."""
+def inventory_by_store_category(stock: DataFrame, pick: str = "first") -> DataFrame:
+    """Level of one row of each (store, category): a single row's level, not a sum."""
     keyed = stock.where(F.col("store_id").isNotNull() & F.col("category").isNotNull())
-    return first_values(keyed, ["store_id", "category"], ["inventory_level"]).select(
+    return pick_rows(keyed, ["store_id", "category"], ["inventory_level"], pick).select(
         "store_id", "category", "inventory_level"
     )
 
@@ -111,12 +112,14 @@ def _store_rows(stock: DataFrame, store_id: str) -> DataFrame:
     return stock.where(F.col("store_id") == F.lit(store_id))
 
 
-def inventory_detail(stock: DataFrame, store_id: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
-    """For one store, each (product, category)'s first row with a stock status."""
-    firsts = first_values(
-        _store_rows(stock, store_id), ["product_id", "category"], ["inventory_level", "units_sold", "price"]
+def inventory_detail(
+    stock: DataFrame, store_id: str, reorder_point: int = DEFAULT_REORDER_POINT, pick: str = "first"
+) -> DataFrame:
+    """For one store, each (product, category)'s first (or latest) row with a stock status."""
+    picked = pick_rows(
+        _store_rows(stock, store_id), ["product_id", "category"], ["inventory_level", "units_sold", "price"], pick
     )
-    return firsts.select(
+    return picked.select(
         "product_id",
         "category",
         "inventory_level",
@@ -126,28 +129,36 @@ def inventory_detail(stock: DataFrame, store_id: str, reorder_point: int = DEFAU
     )
 
 
-def low_stock_products(stock: DataFrame, store_id: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
-    """For one store, products that were ever under the reorder point.
+def low_stock_products(
+    stock: DataFrame, store_id: str, reorder_point: int = DEFAULT_REORDER_POINT, pick: str = "first"
+) -> DataFrame:
+    """For one store, products under the reorder point.
 
-    Rows are filtered first, then the first remaining row per (product,
-    category) gives the level, so the list means "was ever low".
+    With ``pick="first"`` rows are filtered first, then the first remaining row
+    per (product, category) gives the level, so the list means "was ever low".
+    With ``pick="latest"`` the latest row is picked first and then filtered,
+    so the list means "is low now".
     """
-    low = _store_rows(stock, store_id).where(is_low("inventory_level", reorder_point))
-    return first_values(low, ["product_id", "category"], ["inventory_level"]).select(
-        "product_id", "category", "inventory_level"
-    )
-
-
-def top_products_by_inventory(stock: DataFrame, store_id: str, n: int = 20) -> DataFrame:
-    """For one store, the ``n`` (product, category) first rows with the highest level."""
-    firsts = first_values(_store_rows(stock, store_id), ["product_id", "category"], ["inventory_level"])
-    top = firsts.where(F.col("inventory_level").isNotNull()).orderBy(
-        F.col("inventory_level").desc(), F.col("first_row_id").asc()
-    ).limit(n)
+    rows = _store_rows(stock, store_id)
+    if pick == "first":
+        low = rows.where(is_low("inventory_level", reorder_point))
+        picked = pick_rows(low, ["product_id", "category"], ["inventory_level"], "first")
+    else:
+        picked = pick_rows(rows, ["product_id", "category"], ["inventory_level"], pick).where(
+            is_low("inventory_level", reorder_point)
+        )
+    return picked.select("product_id", "category", "inventory_level")
+
+
+def top_products_by_inventory(stock: DataFrame, store_id: str, n: int = 20, pick: str = "first") -> DataFrame:
+    """For one store, the ``n`` (product, category) picked rows with the highest
+    level; ties go to the earlier row."""
+    picked = pick_rows(_store_rows(stock, store_id), ["product_id", "category"], ["inventory_level"], pick)
+    order = (F.col("inventory_level").desc(), F.col("picked_row_id").asc())
+    top = picked.where(F.col("inventory_level").isNotNull()).orderBy(*order).limit(n)
     # The window runs over at most n rows.
-    w = Window.orderBy(F.col("inventory_level").desc(), F.col("first_row_id").asc())
     return top.select(
-        F.row_number().over(w).alias("rank"), "product_id", "category", "inventory_level"
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "product_id", "category", "inventory_level"
     )
 
 

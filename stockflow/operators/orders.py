@@ -27,13 +27,18 @@ REJECT_REASONS = [
 ]
 
 
-def first_stock_rows(stock: DataFrame) -> DataFrame:
-    """Per (store, product), the category, level and price of its first row in file order."""
+def first_stock_rows(stock: DataFrame, pick: str = "first") -> DataFrame:
+    """Per (store, product), the category, level and price of its first row in
+    file order (or, with ``pick="latest"``, its latest row)."""
     keyed = stock.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-    return first_per_key(
-        keyed.select("row_id", "store_id", "product_id", "category", "inventory_level", "price"),
-        ["store_id", "product_id"],
-    ).select(
+    if pick == "first":
+        picked = first_per_key(
+            keyed.select("row_id", "store_id", "product_id", "category", "inventory_level", "price"),
+            ["store_id", "product_id"],
+        )
+    else:
+        picked = latest_position(keyed.select("row_id", "date", "store_id", "product_id", "category", "inventory_level", "price"))
+    return picked.select(
         "store_id",
         "product_id",
         "category",
@@ -43,7 +48,7 @@ def first_stock_rows(stock: DataFrame) -> DataFrame:
     )
 
 
-def validate_requests(requests: DataFrame, stock: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, stock: DataFrame, pick: str = "first") -> DataFrame:
     """Every distinct request with its first failing check, or a null reason.
 
     Exact repeats count once. Rows that share a request_id but differ are a
@@ -62,7 +67,7 @@ def validate_requests(requests: DataFrame, stock: DataFrame) -> DataFrame:
         .withColumn("reason", F.lit("conflicting_duplicate"))
     )
     single = tagged.where(F.col("_variants") == 1).drop("_variants")
-    joined = single.join(first_stock_rows(stock), ["store_id", "product_id"], "left")
+    joined = single.join(first_stock_rows(stock, pick), ["store_id", "product_id"], "left")
     reason = (
         F.when(F.col("store_id").isNull() | F.col("product_id").isNull(), F.lit("missing_key"))
         .when(F.col("_known").isNull(), F.lit("unknown_pair"))
@@ -96,10 +101,13 @@ def _enriched(validated: DataFrame, delivery_days: int) -> DataFrame:
     )
 
 
-def enrich_orders(requests: DataFrame, stock: DataFrame, delivery_days: int = DEFAULT_DELIVERY_DAYS) -> DataFrame:
+def enrich_orders(
+    requests: DataFrame, stock: DataFrame, delivery_days: int = DEFAULT_DELIVERY_DAYS, pick: str = "first"
+) -> DataFrame:
     """Accepted requests as order lines, with category, stock level and unit price of
-    the pair's first stock row; a missing delivery date becomes request date + 7 days."""
-    return _enriched(validate_requests(requests, stock), delivery_days).drop("submitted_at")
+    the pair's first (or latest) stock row; a missing delivery date becomes the
+    request date + 7 days."""
+    return _enriched(validate_requests(requests, stock, pick), delivery_days).drop("submitted_at")
 
 
 def new_history_rows(orders: DataFrame, history: DataFrame) -> DataFrame:

@@ -39,6 +39,29 @@ def first_per_key(stock: DataFrame, keys: Sequence[str], order_col: str = "row_i
     return _keep_first(stock, keys, (F.col(order_col).asc(),))
 
 
+PICKS = ("first", "latest")
+
+
+def pick_rows(stock: DataFrame, keys: Sequence[str], columns: Sequence[str], pick: str = "first") -> DataFrame:
+    """Per key set (nulls are key values), selected columns of one row and its
+    ``row_id`` as ``picked_row_id``.
+
+    ``pick="first"``: the first row in file order, as the inventory charts and
+    detail tables use it. ``pick="latest"``: the row with the latest date, ties
+    to the higher row_id, a null date losing.
+    """
+    if pick == "first":
+        return first_values(stock, keys, columns).withColumnRenamed("first_row_id", "picked_row_id")
+    if pick == "latest":
+        latest = _keep_first(
+            stock.select(*keys, *columns, "date", "row_id"),
+            keys,
+            (F.col("date").desc_nulls_last(), F.col("row_id").desc()),
+        )
+        return latest.select(*keys, *columns, F.col("row_id").alias("picked_row_id"))
+    raise ValueError(f"pick must be one of {PICKS}, not {pick!r}")
+
+
 def first_values(stock: DataFrame, keys: Sequence[str], columns: Sequence[str], order_col: str = "row_id") -> DataFrame:
     """Per key set, selected fixed-width columns of the first row in file order.
 

@@ -78,12 +78,50 @@ def read_inventory_csv(spark: SparkSession, path: str, snapshot_id: int | None =
 
 
 
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """The header names of a CSV file (or folder of part files)."""
+    return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+
+
+def scan_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed inventory rows of a CSV file, with ``row_id`` = line number (file order).
+
+    The file must hold all 15 required headers (in any order, extra columns
+    ignored); otherwise ``ValueError`` names the missing ones. Missing-value
+    tokens and unreadable text become NULL.
+    """
+    from stockflow.streaming.snapshots import type_lines
+
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    missing = missing_headers(csv_columns(spark, path))
+    if missing:
+        raise ValueError(f"{path} lacks required columns: {missing}")
+    typed = type_lines(read_inventory_csv(spark, path))
+    return typed.select(F.col("line_no").alias("row_id"), *OBSERVATION_COLUMNS)
+
+
+def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The optional orders-in-transit CSV: a missing file means no orders.
+
+    Only ``Store ID`` is required (read as ``store_id``); every other column is
+    passed through as text under its header name.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "store_id string")
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    if "Store ID" not in raw.columns:
+        raise ValueError(f"{path} lacks the Store ID column")
+    return raw.withColumnRenamed("Store ID", "store_id")
+
+
 def write_inventory_csv(stock: DataFrame, path: str) -> None:
     """Write observation rows as CSV with the 15 original headers, in row_id order.
 
     The rows are range-sorted by row_id across tasks; part files come out in
     order, each with the header line. Nulls are empty fields, dates yyyy-MM-dd,
-    and fields with a comma, quote or line break are quoted. ``path`` must be
+    fields with a comma, quote or line break are quoted, and surrounding
+    spaces of text are kept (Spark's writer trims them by default). ``path`` must be
     a new folder: writing over an existing snapshot is refused.
     """
     ordered = stock.orderBy("row_id").select(
@@ -93,6 +131,8 @@ def write_inventory_csv(stock: DataFrame, path: str) -> None:
         ordered.write.mode("errorifexists")
         .option("header", True)
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .option("emptyValue", "")
         .option("nullValue", "")
@@ -103,7 +143,10 @@ def write_inventory_csv(stock: DataFrame, path: str) -> None:
 
 __all__ = [
     "HEADER_TO_COLUMN",
+    "csv_columns",
     "missing_headers",
+    "read_orders_csv",
+    "scan_inventory_csv",
     "path_exists",
     "read_inventory_csv",
     "with_line_numbers",

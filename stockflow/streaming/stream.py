@@ -52,6 +52,27 @@ def lines_from_table(lines: DataFrame) -> LinesLoader:
     return load
 
 
+def report_refresh(root: str, reports: dict[str, Callable[[DataFrame], DataFrame]]) -> Subscriber:
+    """A subscriber that recomputes batch reports from each new snapshot.
+
+    Each report takes the typed rows of the micro-batch's snapshots and returns
+    a DataFrame that keeps ``snapshot_id``; it is written to ``<root>/<name>``
+    with that snapshot's partition overwritten, so a replay leaves one copy.
+    """
+
+    def refresh(rows: DataFrame, events: DataFrame) -> None:
+        for name, build in reports.items():
+            (
+                build(rows)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("snapshot_id")
+                .parquet(f"{root}/{name}")
+            )
+
+    return refresh
+
+
 @dataclass
 class SnapshotStreamTables:
     """Locations of the stream's state, all below one folder."""

@@ -80,3 +80,22 @@ def test_line_numbers_follow_file_order_across_part_files(spark):
     rows = read_inventory_csv(spark, folder, 1).select("line_no", F.col("inventory_level").cast("int").alias("n"))
     assert all(r.line_no == r.n for r in rows.collect())
     assert rows.count() == n
+
+
+def test_orders_csv_is_optional(spark):
+    from stockflow.sources.csv import read_orders_csv
+
+    assert read_orders_csv(spark, "/tmp/no-such-folder-for-stockflow/orders.csv").count() == 0
+    path = write("Order ID,Store ID,Quantity\n1,S1,5\n2,S2,7\n")
+    df = read_orders_csv(spark, path)
+    assert df.columns == ["Order ID", "store_id", "Quantity"]
+    assert [r.store_id for r in df.orderBy("Order ID").collect()] == ["S1", "S2"]
+
+
+def test_scan_rejects_a_file_without_required_columns(spark):
+    from stockflow.sources.csv import scan_inventory_csv
+
+    cols = [c for c in HEADER.split(",") if c != "Price"]
+    text = ",".join(cols) + "\n" + ",".join(["1"] * len(cols)) + "\n"
+    with pytest.raises(ValueError, match="Price"):
+        scan_inventory_csv(spark, write(text))

@@ -145,3 +145,65 @@ def test_change_event_as_update(g):
 def test_replenishment_plan(g):
     got = {(r.store_id, r.product_id, r.order_quantity) for r in orders.replenishment_plan(g).collect()}
     assert got == {("S1", "P1", 60), ("S1", "P2", 46), ("S2", "P3", 18)}
+
+
+def test_latest_pick_variants(g):
+    assert as_dict(inventory.inventory_by_category(g, pick="latest"), "category", "total_inventory") == {
+        "Toys": 150,
+        "Food": 309,
+    }
+    now_low = {(r.product_id, r.inventory_level) for r in inventory.low_stock_products(g, "S1", pick="latest").collect()}
+    assert now_low == {("P1", 0), ("P2", 9)}
+    enriched = orders.first_stock_rows(g, pick="latest").where("store_id = 'S2' AND product_id = 'P1'").first()
+    assert enriched.current_inventory == 140
+
+
+def test_explicit_period_range(g):
+    from stockflow.operators.filters import period_range
+
+    rows = period_range(g, "week", "2024-01-01", "2024-01-15").collect()
+    assert sorted(r.row_id for r in rows) == [5, 6, 7, 8]
+    assert sorted(r.row_id for r in period_range(g, "month", "2023-12-15", "2023-12-15").collect()) == [1, 2, 3, 4]
+    assert sorted(r.row_id for r in period_range(g, "year", "2024-05-01", "2024-05-01").collect()) == [5, 6, 7, 8, 9, 10]
+
+
+def test_top_twenty_ties_go_to_the_earlier_row(spark):
+    from tests.fixtures import stock_from
+
+    rows = [("2024-01-01", "S1", f"P{i:02d}", "Toys", 100 if i < 25 else 50, 1, "1.00") for i in range(30)]
+    top = inventory.top_products_by_inventory(stock_from(spark, rows), "S1").orderBy("rank").collect()
+    assert [r.rank for r in top] == list(range(1, 21))
+    assert [r.product_id for r in top] == [f"P{i:02d}" for i in range(20)]
+
+
+def test_top_three_ties_go_to_the_lower_product(spark):
+    from tests.fixtures import stock_from
+
+    rows = [("2024-01-01", "S1", p, "Toys", 1, 1, "5.00") for p in ("P9", "P3", "P5", "P1")]
+    got = [(r.rank, r.product_id) for r in sales.top_products_by_category(stock_from(spark, rows)).orderBy("rank").collect()]
+    assert got == [(1, "P1"), (2, "P3"), (3, "P5")]
+
+
+def test_nulls_in_keys_levels_and_prices(spark):
+    from tests.fixtures import stock_from
+
+    rows = [
+        ("2024-01-01", "S1", "P1", "Toys", None, 2, "3.00"),
+        ("2024-01-02", "S1", "P1", "Toys", -5, None, "3.00"),
+        (None, "S1", "P1", None, 0, 1, None),
+        ("2024-01-03", None, "P2", "Food", 7, 1, "1.00"),
+    ]
+    df = stock_from(spark, rows)
+    k = inventory.overview_kpis(df).first()
+    # store values S1 and null, products P1 and P2, categories Toys, null, Food
+    assert (k.total_stores, k.total_skus, k.total_categories) == (2, 2, 3)
+    assert (k.total_inventory, k.low_stock_items, k.out_of_stock_items) == (2, 3, 1)
+    latest = latest_position(df).collect()
+    # the null date loses; the null store is not a position
+    assert [(r.row_id, r.inventory_level) for r in latest] == [(2, -5)]
+    detail = {r.inventory_level: r.status for r in inventory.inventory_detail(df, "S1").collect()}
+    assert detail == {None: "Out of Stock", 0: "Out of Stock"}
+    assert inventory.inventory_detail(df, "S1", reorder_point=0).where("inventory_level = 0").first().status == "Good"
+    assert sales.revenue_by_store_category(df).collect()[0].revenue == 6.0
+    empty = sales.revenue_by_period_category(df.where("date > '2030-01-01'"), "week")
+    assert empty.count() == 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockflow.schema import MANIFEST_SCHEMA, OBSERVATION_COLUMNS, REQUIRED_HEADERS, SNAPSHOT_LINE_SCHEMA
 from stockflow.streaming import snapshots
-from stockflow.streaming.stream import SnapshotStream, lines_from_table
+from stockflow.streaming.stream import SnapshotStream, lines_from_table, report_refresh
 from tests.fixtures import GOLDEN_ROWS
 
 T0 = dt.datetime(2024, 3, 10, 9, 0, 0)
@@ -64,8 +64,12 @@ def test_stream_restart_replay_and_batch_agreement(spark, feed):
     def recording(rows, events):
         seen.extend(r.snapshot_id for r in events.collect())
 
+    def by_category(rows):
+        return rows.groupBy("snapshot_id", "category").agg(F.sum("inventory_level").alias("stock"))
+
     write_manifest(spark, manifest_dir, first, "part1")
-    s = make_stream(spark, manifest_dir, lines_df, state, [failing, recording])
+    refresh = report_refresh(f"{root}/reports", {"by_category": by_category})
+    s = make_stream(spark, manifest_dir, lines_df, state, [failing, recording, refresh])
     s.run_available()
     ev = {r.snapshot_id: r for r in s.read_events().collect()}
     assert sorted(ev) == [1, 3]
@@ -76,6 +80,10 @@ def test_stream_restart_replay_and_batch_agreement(spark, feed):
     rej = {r.snapshot_id: list(r.missing) for r in s.read_rejects().collect()}
     assert rej == {2: ["Price"]}
     assert s.read_current().count() == 6
+    report = spark.read.parquet(f"{root}/reports/by_category")
+    assert sorted((r.snapshot_id, r.category, r.stock) for r in report.collect()) == [
+        (1, "Food", 359), (1, "Toys", 690), (3, "Food", 59), (3, "Toys", 390),
+    ]
 
     # Restart from the checkpoint with one more manifest file: only new snapshots run.
     write_manifest(spark, manifest_dir, second, "part2")
