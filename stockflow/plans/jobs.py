@@ -26,7 +26,7 @@ from stockflow.sources import json_records
 from stockflow.sources.tables import read_orders_in_transit, read_stock, read_table, table_path
 from stockflow.streaming import snapshots
 from stockflow.streaming.publish import next_snapshot_id, publish_snapshot
-from stockflow.streaming.stream import SnapshotStream, lines_from_table
+from stockflow.streaming.stream import SnapshotStream, lines_from_table, report_refresh
 
 # Store-level reports open on the hub store, which is stocked in every region.
 HUB_STORE = "S0001"
@@ -70,6 +70,11 @@ def inventory_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.inventory_by_category(read_stock(spark, base_dir))
 
 
+def inventory_by_category_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock per category over each (store, product, category)'s latest row."""
+    return inventory.inventory_by_category(read_stock(spark, base_dir), pick="latest")
+
+
 def inventory_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.inventory_by_region(read_stock(spark, base_dir))
 
@@ -345,14 +350,23 @@ def fresh_snapshot(spark: SparkSession, base_dir: str, as_of=None, ttl_seconds:
     return snapshots.fresh_snapshot(manifest, _lines(spark, base_dir), as_of, ttl_seconds)
 
 
-def run_snapshot_stream(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> SnapshotStream:
-    """Follow the manifest of ``base_dir`` to its end with a fresh state folder."""
+def run_snapshot_stream(
+    spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT, reports: dict | None = None
+) -> SnapshotStream:
+    """Follow the manifest of ``base_dir`` to its end with a fresh state folder.
+
+    ``reports`` (name -> function of the typed rows) are refreshed for every
+    committed snapshot under ``<state>/reports/<name>``.
+    """
+    state = new_work_dir(spark, "snapshot_stream")
+    subscribers = [report_refresh(f"{state}/reports", reports)] if reports else []
     stream = SnapshotStream(
         spark,
         manifest_path=table_path(base_dir, "snapshot_manifest"),
         lines_loader=lines_from_table(_lines(spark, base_dir)),
-        state_dir=new_work_dir(spark, "snapshot_stream"),
+        state_dir=state,
         reorder_point=reorder_point,
+        subscribers=subscribers,
     )
     stream.run_available()
     return stream
@@ -374,6 +388,15 @@ def stream_update_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_snapshot_stream(spark, base_dir).read_messages()
 
 
+def stream_category_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock per category of every committed snapshot, refreshed by the stream."""
+    stream = run_snapshot_stream(spark, base_dir, reports={"category_stock": snapshots.snapshot_category_stock})
+    table = spark.read.parquet(f"{stream.state_dir}/reports/category_stock").withColumn(
+        "snapshot_id", F.col("snapshot_id").cast("bigint")
+    )
+    return stream.committed_only(table).select("snapshot_id", "category", "total_inventory")
+
+
 def snapshot_publish(spark: SparkSession, base_dir: str, snapshot_id: int | None = None) -> DataFrame:
     """Publish ``stock_obs`` as the next snapshot after those in the manifest.
 

@@ -145,6 +145,16 @@ def snapshot_kpis(typed: DataFrame, reorder_point: int = DEFAULT_REORDER_POINT)
     )
 
 
+def snapshot_category_stock(typed: DataFrame) -> DataFrame:
+    """Per snapshot and category: stock on hand over each pair's latest line."""
+    pos = latest_position(typed, keys=("snapshot_id", "store_id", "product_id"), order_col="line_no")
+    return (
+        pos.where(F.col("category").isNotNull())
+        .groupBy("snapshot_id", "category")
+        .agg(F.coalesce(F.sum("inventory_level"), F.lit(0)).cast("bigint").alias("total_inventory"))
+    )
+
+
 def iso_utc(ts: str | Column) -> Column:
     """A timestamp as ISO-8601 text in UTC, e.g. '2024-03-10T09:41:34.000000Z'."""
     c = F.col(ts) if isinstance(ts, str) else ts

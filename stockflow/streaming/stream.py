@@ -210,7 +210,7 @@ class SnapshotStream:
         )
 
     def read_kpis(self) -> DataFrame:
-        return self._committed_only(
+        return self.committed_only(
             self._read_or_empty(
                 "kpis",
                 "snapshot_id bigint, total_stores bigint, total_products bigint, total_inventory bigint, low_stock bigint, out_of_stock bigint, total_revenue double",
@@ -218,7 +218,7 @@ class SnapshotStream:
         )
 
     def read_messages(self) -> DataFrame:
-        return self._committed_only(
+        return self.committed_only(
             self._read_or_empty("messages", "snapshot_id bigint, line_no bigint, message string")
         )
 
@@ -235,7 +235,7 @@ class SnapshotStream:
             return self.spark.createDataFrame([], type_lines_schema(self.spark))
         return rows.where(F.col("snapshot_id") == latest).select(*SNAPSHOT_ROW_COLUMNS)
 
-    def _committed_only(self, df: DataFrame) -> DataFrame:
+    def committed_only(self, df: DataFrame) -> DataFrame:
         """Rows of committed snapshots only (those with a change event): a
         partition filter on the snapshot id."""
         ids = [r.snapshot_id for r in self.read_events().select("snapshot_id").collect()]
