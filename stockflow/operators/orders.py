@@ -58,25 +58,23 @@ def validate_requests(requests: DataFrame, stock: DataFrame, pick: str = "first"
     and ``reason``; one row per request_id.
     """
     distinct = requests.dropDuplicates()
-    variants = F.count(F.lit(1)).over(Window.partitionBy("request_id"))
-    tagged = distinct.withColumn("_variants", variants)
-    conflicting = (
-        tagged.where(F.col("_variants") > 1)
-        .select("request_id")
-        .distinct()
-        .withColumn("reason", F.lit("conflicting_duplicate"))
+    by_id = Window.partitionBy("request_id")
+    # Both windows share the request_id partitioning: one shuffle. The second
+    # keeps one row per id; ids with several variants only report a reason.
+    tagged = distinct.withColumn("_variants", F.count(F.lit(1)).over(by_id)).withColumn(
+        "_nth", F.row_number().over(by_id.orderBy(*[F.col(c).asc_nulls_first() for c in distinct.columns]))
     )
-    single = tagged.where(F.col("_variants") == 1).drop("_variants")
-    joined = single.join(first_stock_rows(stock, pick), ["store_id", "product_id"], "left")
+    one = tagged.where(F.col("_nth") == 1)
+    joined = one.join(first_stock_rows(stock, pick), ["store_id", "product_id"], "left")
     reason = (
-        F.when(F.col("store_id").isNull() | F.col("product_id").isNull(), F.lit("missing_key"))
+        F.when(F.col("_variants") > 1, F.lit("conflicting_duplicate"))
+        .when(F.col("store_id").isNull() | F.col("product_id").isNull(), F.lit("missing_key"))
         .when(F.col("_known").isNull(), F.lit("unknown_pair"))
         .when(F.col("quantity").isNull() | (F.col("quantity") < 1), F.lit("bad_quantity"))
         .when(F.col("vendor").isNull() | ~F.col("vendor").isin(*ALLOWED_VENDORS), F.lit("bad_vendor"))
         .when(F.col("delivery_date") < F.col("requested_on"), F.lit("past_delivery"))
     )
-    checked = joined.withColumn("reason", reason).drop("_known")
-    return checked.unionByName(conflicting, allowMissingColumns=True)
+    return joined.withColumn("reason", reason).drop("_known", "_variants", "_nth")
 
 
 def rejected_orders(requests: DataFrame, stock: DataFrame) -> DataFrame:
@@ -138,10 +136,13 @@ def append_order_history(
     grows; they are read back from there.
     """
     history = spark.read.parquet(history_path)
-    validated = validate_requests(requests, stock)
-    accepted = _enriched(validated, delivery_days)
     logged_ids = history.select("request_id").distinct().withColumn("_logged", F.lit(True))
-    outcome = validated.select("request_id", "reason").join(logged_ids, "request_id", "left").select(
+    # Validate once, against the log as it is before this run, and keep the
+    # result: the outcomes and the rows to append are both read from it.
+    validated = validate_requests(requests, stock).join(logged_ids, "request_id", "left")
+    validated.write.mode("overwrite").parquet(f"{staging_path}/validated")
+    staged = spark.read.parquet(f"{staging_path}/validated")
+    outcome = staged.select(
         "request_id",
         F.when(F.col("reason").isNotNull(), F.lit("rejected"))
         .when(F.col("_logged"), F.lit("logged"))
@@ -149,17 +150,16 @@ def append_order_history(
         .alias("status"),
         "reason",
     )
-    new_rows = accepted.join(logged_ids, "request_id", "left_anti").select(
+    new_rows = _enriched(staged.where(F.col("_logged").isNull()), delivery_days).select(
         "request_id",
         F.col("submitted_at").alias("logged_at"),
         *[c for c in ORDER_HISTORY_COLUMNS if c not in ("request_id", "logged_at")],
     )
     new_rows = new_rows.select(*[F.col(c).cast(history.schema[c].dataType) for c in ORDER_HISTORY_COLUMNS])
     new_rows.write.mode("overwrite").parquet(f"{staging_path}/appended")
-    outcome.write.mode("overwrite").parquet(f"{staging_path}/outcomes")
     appended = spark.read.parquet(f"{staging_path}/appended")
     appended.write.mode("append").parquet(history_path)
-    return spark.read.parquet(f"{staging_path}/outcomes"), appended
+    return outcome, appended
 
 
 def orders_in_transit_by_store(in_transit: DataFrame, store_id: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.schema import (
@@ -37,6 +37,10 @@ from stockflow.streaming.snapshots import change_events, schema_gate, snapshot_k
 log = logging.getLogger(__name__)
 
 Subscriber = Callable[[DataFrame, DataFrame], None]
+
+EVENT_DDL = (
+    "snapshot_id bigint, published_at timestamp, event_type string, rows bigint, low_stock bigint, out_of_stock bigint"
+)
 LinesLoader = Callable[[DataFrame], DataFrame]
 
 
@@ -147,9 +151,14 @@ class SnapshotStream:
         ids = [a[0] for a in accepted]
         rows = self._read("rows")
         rows = rows.where(F.col("snapshot_id").isin(ids)) if rows is not None and ids else None
-        loaded = set()
+        # Change events: one row per snapshot with lines, fetched once and then
+        # used as metadata (which snapshots loaded, and the broadcast side of
+        # the update messages).
+        event_rows = []
         if rows is not None:
-            loaded = {r.snapshot_id for r in rows.select("snapshot_id").distinct().collect()}
+            first = F.lit(first_committed) if first_committed is not None else F.min("snapshot_id").over(Window.partitionBy())
+            event_rows = change_events(rows, acc_df, first, self.low_threshold).collect()
+        loaded = {r.snapshot_id for r in event_rows}
         rejected += [(sid, ts, "empty", []) for sid, ts in accepted if sid not in loaded]
         if rejected:
             self._write(
@@ -160,10 +169,7 @@ class SnapshotStream:
             )
         if not loaded:
             return
-        committed_acc = acc_df.where(F.col("snapshot_id").isin(sorted(loaded)))
-        first_id = min(x for x in [first_committed, min(loaded)] if x is not None)
-        events = change_events(rows, committed_acc, F.lit(first_id), self.low_threshold)
-        events = events.cache()
+        events = self.spark.createDataFrame(event_rows, EVENT_DDL)
         self._write(snapshot_kpis(rows, self.reorder_point), "kpis")
         messages = update_messages(rows, events)
         self._write(messages, "messages")
@@ -181,7 +187,6 @@ class SnapshotStream:
             except Exception:
                 log.exception("snapshot subscriber %r failed; continuing with the others", sub)
         self._write(events, "events")
-        events.unpersist()
 
     # -- running -------------------------------------------------------------
     def start(self, available_now: bool = True, processing_time: str = "1 second"):
@@ -204,10 +209,7 @@ class SnapshotStream:
 
     # -- results -------------------------------------------------------------
     def read_events(self) -> DataFrame:
-        return self._read_or_empty(
-            "events",
-            "snapshot_id bigint, published_at timestamp, event_type string, rows bigint, low_stock bigint, out_of_stock bigint",
-        )
+        return self._read_or_empty("events", EVENT_DDL)
 
     def read_kpis(self) -> DataFrame:
         return self.committed_only(
