@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.operators.sizing import broadcast_if_small
 from stockflow.schema import COLUMN_TO_HEADER, HEADER_TO_COLUMN, OBSERVATION_COLUMNS, REQUIRED_HEADERS
 
 
@@ -34,10 +35,10 @@ def with_line_numbers(df: DataFrame, order_cols=("_file", "_start", "_pos")) ->
     f, start, pos = order_cols
     first = df.groupBy(f, start).agg(F.min(pos).alias("_p0"), F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(f, start).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per file split: the unpartitioned window is over that small table.
+    # One row per file split (metadata): the unpartitioned window is over that table.
     offsets = first.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
     return (
-        df.join(F.broadcast(offsets), [f, start])
+        df.join(broadcast_if_small(offsets), [f, start])
         .withColumn("line_no", F.col("_off") + F.col(pos) - F.col("_p0") + 1)
         .drop(f, start, pos, "_p0", "_off")
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import (
@@ -20,6 +20,7 @@ from stockflow.functions import (
     null_if_missing,
 )
 from stockflow.operators.positions import latest_position
+from stockflow.operators.sizing import broadcast_if_small, semi_join_small
 from stockflow.schema import (
     DECIMAL_COLUMNS,
     DEFAULT_CACHE_TTL_SECONDS,
@@ -75,25 +76,19 @@ def accepted_snapshots(manifest: DataFrame) -> DataFrame:
     return schema_gate(manifest).where("accepted").select("snapshot_id", "published_at")
 
 
-def accepted_ids(manifest: DataFrame) -> list[int]:
-    """Ids of the accepted snapshots, in order.
+def lines_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """Lines of the snapshots listed in ``ids`` (a ``snapshot_id`` column).
 
-    The manifest is metadata, one line per published file, so its ids are
-    fetched to the driver and used as a literal filter: every line of a
-    snapshot shares its id, and a join on that id alone would send a whole
-    snapshot to one task.
+    Every line of a snapshot shares its id, so a shuffle join on the id alone
+    would send a whole snapshot to one task. The id list is metadata (one row
+    per published file) and is broadcast after its size is checked.
     """
-    return sorted(r.snapshot_id for r in accepted_snapshots(manifest).select("snapshot_id").collect())
-
-
-def lines_of(lines: DataFrame, ids: list[int]) -> DataFrame:
-    """Lines of the given snapshots: an IN filter that reaches the scan."""
-    return lines.where(F.col("snapshot_id").isin(ids)) if ids else lines.limit(0)
+    return semi_join_small(lines, ids.select("snapshot_id"), "snapshot_id")
 
 
 def snapshot_ingest(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Typed lines of every accepted snapshot; lines of rejected ones are left out."""
-    return type_lines(lines_of(lines, accepted_ids(manifest)))
+    return type_lines(lines_of(lines, accepted_snapshots(manifest)))
 
 
 def change_events(
@@ -174,7 +169,7 @@ def update_messages(typed: DataFrame, events: DataFrame) -> DataFrame:
     )
     # One row per snapshot; joining on the snapshot id alone must not shuffle
     # the lines, which all share it.
-    return typed.join(F.broadcast(ev), "snapshot_id").select(
+    return typed.join(broadcast_if_small(ev), "snapshot_id").select(
         "snapshot_id",
         "line_no",
         F.to_json(
@@ -201,14 +196,10 @@ def snapshot_row_changes(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     full-outer-joined to the current ones on (snapshot, store, product), so
     each pair is compared once with no per-snapshot loop.
     """
-    ids = accepted_ids(manifest)
-    spark = manifest.sparkSession
-    # One row per accepted snapshot, built from the manifest's ids: broadcast,
-    # since every pair of a snapshot shares its id.
-    nxt = F.broadcast(
-        spark.createDataFrame(list(zip(ids, ids[1:] + [None])), "snapshot_id bigint, next_id bigint")
-    )
-    levels = pair_levels(type_lines(lines_of(lines, ids)))
+    accepted = accepted_snapshots(manifest).select("snapshot_id")
+    # One row per accepted snapshot (metadata): the window runs over that table.
+    nxt = broadcast_if_small(accepted.withColumn("next_id", F.lead("snapshot_id").over(Window.orderBy("snapshot_id"))))
+    levels = pair_levels(type_lines(lines_of(lines, accepted)))
     prev = levels.join(nxt.where(F.col("next_id").isNotNull()), "snapshot_id").select(
         F.col("next_id").alias("snapshot_id"), "store_id", "product_id", F.col("level").alias("prev_level"),
         F.lit(True).alias("_before"),

@@ -31,6 +31,7 @@ from stockflow.schema import (
     DEFAULT_REORDER_POINT,
     MANIFEST_SCHEMA,
 )
+from stockflow.operators.sizing import semi_join_small
 from stockflow.sources.csv import path_exists
 from stockflow.streaming.snapshots import change_events, schema_gate, snapshot_kpis, type_lines, update_messages
 
@@ -104,6 +105,7 @@ class SnapshotStream:
     subscribers: Sequence[Subscriber] = field(default_factory=list)
     kafka_options: dict | None = None
     topic: str = "inventory_updates"
+    max_files_per_trigger: int = 64
 
     def __post_init__(self):
         self.tables = SnapshotStreamTables(self.state_dir)
@@ -190,7 +192,11 @@ class SnapshotStream:
 
     # -- running -------------------------------------------------------------
     def start(self, available_now: bool = True, processing_time: str = "1 second"):
-        reader = self.spark.readStream.schema(MANIFEST_SCHEMA)
+        # Bounds the manifest lines of one micro-batch, whose snapshot ids the
+        # batch handles as a driver-side list.
+        reader = self.spark.readStream.schema(MANIFEST_SCHEMA).option(
+            "maxFilesPerTrigger", self.max_files_per_trigger
+        )
         folder, pattern = _stream_location(self.spark, self.manifest_path)
         if pattern:
             reader = reader.option("pathGlobFilter", pattern)
@@ -238,10 +244,8 @@ class SnapshotStream:
         return rows.where(F.col("snapshot_id") == latest).select(*SNAPSHOT_ROW_COLUMNS)
 
     def committed_only(self, df: DataFrame) -> DataFrame:
-        """Rows of committed snapshots only (those with a change event): a
-        partition filter on the snapshot id."""
-        ids = [r.snapshot_id for r in self.read_events().select("snapshot_id").collect()]
-        return df.where(F.col("snapshot_id").isin(ids))
+        """Rows of committed snapshots only (those with a change event)."""
+        return semi_join_small(df, self.read_events().select("snapshot_id"), "snapshot_id")
 
     def _read_or_empty(self, name: str, ddl: str) -> DataFrame:
         df = self._read(name)
