@@ -91,6 +91,43 @@ def snapshot_ingest(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return type_lines(lines_of(lines, accepted_snapshots(manifest)))
 
 
+def ingest_report(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per snapshot: whether it was loaded, and why not.
+
+    status is 'loaded' (with its line count), 'empty' for an accepted snapshot
+    without lines, or 'rejected' with the header names it lacks.
+    """
+    counts = lines.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("lines"))
+    return (
+        schema_gate(manifest)
+        .join(counts, "snapshot_id", "left")
+        .select(
+            "snapshot_id",
+            "published_at",
+            F.when(~F.col("accepted"), F.lit("rejected"))
+            .when(F.coalesce(F.col("lines"), F.lit(0)) == 0, F.lit("empty"))
+            .otherwise(F.lit("loaded"))
+            .alias("status"),
+            F.coalesce(F.col("lines"), F.lit(0)).alias("lines"),
+            "missing",
+        )
+    )
+
+
+def write_snapshot_rows(typed: DataFrame, path: str) -> None:
+    """Write typed snapshot rows as a table partitioned by snapshot_id.
+
+    Only the partitions of the snapshots present in ``typed`` are replaced, so
+    reloading a snapshot leaves one copy of it and the others untouched.
+    """
+    (
+        typed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_id")
+        .parquet(path)
+    )
+
+
 def change_events(
     typed: DataFrame,
     accepted: DataFrame,
