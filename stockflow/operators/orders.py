@@ -82,6 +82,14 @@ def rejected_orders(requests: DataFrame, stock: DataFrame) -> DataFrame:
     return validate_requests(requests, stock).where(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
+def quarantine_rejected(requests: DataFrame, reasons: DataFrame, path: str) -> DataFrame:
+    """Write every submitted row of the rejected requests, with its reason, to
+    the quarantine table at ``path``; returns the table as written."""
+    rejected = requests.join(reasons.select("request_id", "reason"), "request_id")
+    rejected.write.mode("append").parquet(path)
+    return requests.sparkSession.read.parquet(path)
+
+
 def _enriched(validated: DataFrame, delivery_days: int) -> DataFrame:
     return validated.where(F.col("reason").isNull()).select(
         "request_id",
@@ -128,7 +136,9 @@ def append_order_history(
 ) -> tuple[DataFrame, DataFrame]:
     """Validate, enrich and append new orders to the Parquet log at ``history_path``.
 
-    Returns (outcomes, appended): one outcome row per distinct request_id —
+    Rejected requests are quarantined with their reasons under
+    ``<staging_path>/quarantine``. Returns (outcomes, appended): one outcome
+    row per distinct request_id —
     'rejected' with its reason, 'logged' if the history already held it, or
     'appended' — and the rows this run appended. Existing history rows are
     never rewritten, and a rerun appends nothing. The outcomes are written to
@@ -142,6 +152,7 @@ def append_order_history(
     validated = validate_requests(requests, stock).join(logged_ids, "request_id", "left")
     validated.write.mode("overwrite").parquet(f"{staging_path}/validated")
     staged = spark.read.parquet(f"{staging_path}/validated")
+    quarantine_rejected(requests, staged.where(F.col("reason").isNotNull()), f"{staging_path}/quarantine")
     outcome = staged.select(
         "request_id",
         F.when(F.col("reason").isNotNull(), F.lit("rejected"))

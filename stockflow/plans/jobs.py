@@ -20,7 +20,7 @@ from stockflow.operators.filters import recent_window as _recent_window
 from stockflow.operators.filters import store_product_filter as _store_product_filter
 from stockflow.operators.positions import latest_position as _latest_position
 from stockflow.plans import reports
-from stockflow.schema import DEFAULT_REORDER_POINT, ORDER_HISTORY_COLUMNS
+from stockflow.schema import DEFAULT_REORDER_POINT, ORDER_HISTORY_COLUMNS, SNAPSHOT_ROW_COLUMNS
 from stockflow.session import new_work_dir
 from stockflow.sources import json_records
 from stockflow.sources.tables import read_orders_in_transit, read_stock, read_table, table_path
@@ -257,7 +257,11 @@ def period_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_records_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return json_records.json_records(read_stock(spark, base_dir))
+    """Every row as a JSON record; the records are also written as JSON lines
+    files below the shared folder."""
+    records = json_records.json_records(read_stock(spark, base_dir))
+    records.select("record").write.text(new_work_dir(spark, "json_records") + "/records")
+    return records
 
 
 def demand_forecast_model(spark: SparkSession, base_dir: str, cutoff: str = "2024-10-01") -> DataFrame:
@@ -267,7 +271,11 @@ def demand_forecast_model(spark: SparkSession, base_dir: str, cutoff: str = "202
 # -- orders ------------------------------------------------------------------------
 
 def rejected_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.rejected_orders(read_table(spark, base_dir, "order_requests"), read_stock(spark, base_dir))
+    """Rejected requests and reasons; the rejected rows are quarantined below the shared folder."""
+    requests = read_table(spark, base_dir, "order_requests")
+    reasons = orders.rejected_orders(requests, read_stock(spark, base_dir))
+    quarantined = orders.quarantine_rejected(requests, reasons, new_work_dir(spark, "order_quarantine"))
+    return quarantined.select("request_id", "reason").distinct()
 
 
 def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -331,11 +339,22 @@ def _lines(spark, base_dir):
 
 
 def snapshot_schema_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return snapshots.schema_gate(_manifest(spark, base_dir))
+    """The header decision per snapshot; skipped snapshots and the names they
+    lack are recorded in a rejects table below the shared folder."""
+    gate = snapshots.schema_gate(_manifest(spark, base_dir))
+    gate.where(~F.col("accepted")).write.parquet(new_work_dir(spark, "snapshot_rejects") + "/rejects")
+    return gate
 
 
 def snapshot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return snapshots.snapshot_ingest(_manifest(spark, base_dir), _lines(spark, base_dir))
+    """Typed lines of the accepted snapshots, written as a table partitioned by
+    snapshot_id (with a per-snapshot load report beside it) and read back."""
+    manifest, lines = _manifest(spark, base_dir), _lines(spark, base_dir)
+    work = new_work_dir(spark, "snapshot_ingest")
+    snapshots.ingest_report(manifest, lines).write.parquet(f"{work}/report")
+    snapshots.write_snapshot_rows(snapshots.snapshot_ingest(manifest, lines), f"{work}/rows")
+    typed = spark.read.parquet(f"{work}/rows").withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
+    return typed.select(*SNAPSHOT_ROW_COLUMNS)
 
 
 def snapshot_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
