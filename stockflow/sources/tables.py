@@ -33,3 +33,19 @@ def read_optional(spark: SparkSession, path: str, schema) -> DataFrame:
 def read_orders_in_transit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shipments under way; a missing file means no shipments."""
     return read_optional(spark, table_path(base_dir, "orders_in_transit"), IN_TRANSIT_SCHEMA)
+
+
+def missing_columns(df: DataFrame, required=None) -> list[str]:
+    """Typed inventory columns that a table lacks, in table order."""
+    from stockflow.schema import STOCK_COLUMNS
+
+    have = set(df.columns)
+    return [c for c in (required or STOCK_COLUMNS) if c not in have]
+
+
+def require_stock_columns(df: DataFrame) -> DataFrame:
+    """The table, if it has every inventory column; otherwise ``ValueError`` naming the missing ones."""
+    missing = missing_columns(df)
+    if missing:
+        raise ValueError(f"inventory table lacks columns: {missing}")
+    return df

@@ -243,6 +243,17 @@ class SnapshotStream:
             return self.spark.createDataFrame([], type_lines_schema(self.spark))
         return rows.where(F.col("snapshot_id") == latest).select(*SNAPSHOT_ROW_COLUMNS)
 
+    def read_fresh(self, as_of, ttl_seconds: int = 3600) -> DataFrame:
+        """The current table while it is fresh: published less than ``ttl_seconds``
+        before ``as_of``; otherwise no rows."""
+        from stockflow.streaming.snapshots import _ts
+
+        fresh_until = F.col("published_at") + F.make_interval(secs=F.lit(ttl_seconds))
+        pick = self.read_events().select(
+            F.max_by(F.when(fresh_until > _ts(as_of), F.col("snapshot_id")), F.col("snapshot_id"))
+        ).scalar()
+        return self.read_current().where(F.col("snapshot_id") == pick)
+
     def committed_only(self, df: DataFrame) -> DataFrame:
         """Rows of committed snapshots only (those with a change event)."""
         return semi_join_small(df, self.read_events().select("snapshot_id"), "snapshot_id")

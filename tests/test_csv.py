@@ -99,3 +99,13 @@ def test_scan_rejects_a_file_without_required_columns(spark):
     text = ",".join(cols) + "\n" + ",".join(["1"] * len(cols)) + "\n"
     with pytest.raises(ValueError, match="Price"):
         scan_inventory_csv(spark, write(text))
+
+
+def test_typed_table_column_check(spark):
+    from stockflow.sources.tables import missing_columns, require_stock_columns
+    from tests.fixtures import golden
+
+    g = golden(spark)
+    assert missing_columns(g) == [] and require_stock_columns(g) is g
+    with pytest.raises(ValueError, match="price"):
+        require_stock_columns(g.drop("price"))

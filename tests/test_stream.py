@@ -99,6 +99,9 @@ def test_stream_restart_replay_and_batch_agreement(spark, feed):
     # The deleted first row (S1, P1 on 2023-12-30 at level 200) is gone.
     assert current.where((F.col("inventory_level") == 200)).count() == 0
 
+    assert s2.read_fresh(T0 + dt.timedelta(hours=2), 3600).count() == 10
+    assert s2.read_fresh(T0 + dt.timedelta(hours=3), 3600).count() == 0
+
     # A replayed micro-batch leaves one copy of everything.
     batch = spark.createDataFrame(first + second, MANIFEST_SCHEMA)
     s2.process_batch(batch, 99)
