@@ -9,7 +9,7 @@ execution decides from measured sizes whether to broadcast it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions import is_low, month_label
@@ -58,23 +58,23 @@ def validate_requests(requests: DataFrame, stock: DataFrame, pick: str = "first"
     and ``reason``; one row per request_id.
     """
     distinct = requests.dropDuplicates()
-    by_id = Window.partitionBy("request_id")
-    # Both windows share the request_id partitioning: one shuffle. The second
-    # keeps one row per id; ids with several variants only report a reason.
-    tagged = distinct.withColumn("_variants", F.count(F.lit(1)).over(by_id)).withColumn(
-        "_nth", F.row_number().over(by_id.orderBy(*[F.col(c).asc_nulls_first() for c in distinct.columns]))
+    # Variants per id from a map-side aggregate: a request id repeated a great
+    # many times never gathers in one task.
+    variants = distinct.groupBy("request_id").agg(F.count(F.lit(1)).alias("_variants"))
+    single = distinct.join(variants.where(F.col("_variants") == 1), "request_id", "left_semi")
+    conflicting = variants.where(F.col("_variants") > 1).select(
+        "request_id", F.lit("conflicting_duplicate").alias("reason")
     )
-    one = tagged.where(F.col("_nth") == 1)
-    joined = one.join(first_stock_rows(stock, pick), ["store_id", "product_id"], "left")
+    joined = single.join(first_stock_rows(stock, pick), ["store_id", "product_id"], "left")
     reason = (
-        F.when(F.col("_variants") > 1, F.lit("conflicting_duplicate"))
-        .when(F.col("store_id").isNull() | F.col("product_id").isNull(), F.lit("missing_key"))
+        F.when(F.col("store_id").isNull() | F.col("product_id").isNull(), F.lit("missing_key"))
         .when(F.col("_known").isNull(), F.lit("unknown_pair"))
         .when(F.col("quantity").isNull() | (F.col("quantity") < 1), F.lit("bad_quantity"))
         .when(F.col("vendor").isNull() | ~F.col("vendor").isin(*ALLOWED_VENDORS), F.lit("bad_vendor"))
         .when(F.col("delivery_date") < F.col("requested_on"), F.lit("past_delivery"))
     )
-    return joined.withColumn("reason", reason).drop("_known", "_variants", "_nth")
+    checked = joined.withColumn("reason", reason).drop("_known")
+    return checked.unionByName(conflicting, allowMissingColumns=True)
 
 
 def rejected_orders(requests: DataFrame, stock: DataFrame) -> DataFrame:
@@ -208,8 +208,11 @@ def reorder_candidates(stock: DataFrame, in_transit: DataFrame, reorder_point: i
     """Latest positions under the reorder point with nothing in transit."""
     pos = latest_position(stock).select("store_id", "product_id", "inventory_level", "demand_forecast")
     low = pos.where(F.col("inventory_level").isNotNull() & is_low("inventory_level", reorder_point))
-    shipping = in_transit.select("store_id", "product_id").where(
-        F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
+    # Distinct pairs first: many shipments of one pair collapse on the map side.
+    shipping = (
+        in_transit.select("store_id", "product_id")
+        .where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+        .distinct()
     )
     return low.join(shipping, ["store_id", "product_id"], "left_anti")
 
