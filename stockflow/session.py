@@ -13,10 +13,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stockflow") -> SparkSession:
-    """A session configured for the reports: AQE on, UTC clock, UI off."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stockflow", driver_memory: str | None = None
+) -> SparkSession:
+    """A session configured for the reports: AQE on, UTC clock, UI off.
+
+    ``driver_memory`` matters in local mode, where the driver JVM runs every task.
+    """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
