@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import compact_label, month_label, period_start, revenue, revenue_total, week_ending
-from stockflow.operators.filters import last_periods, recent_window
+from stockflow.operators.filters import last_periods, period_range, recent_window, store_product_filter
 
 
 def revenue_rows(stock: DataFrame) -> DataFrame:
@@ -148,18 +148,28 @@ _PERIOD_COLUMNS = {
 
 
 def revenue_by_period_category(
-    stock: DataFrame, grain: str, store_id: str | None = None, product_id: str | None = None, n: int | None = None
+    stock: DataFrame,
+    grain: str,
+    store_id: str | None = None,
+    product_id: str | None = None,
+    n: int | None = None,
+    start=None,
+    end=None,
 ) -> DataFrame:
-    """Revenue per period and category over the default range of the grain.
-
-    Days: the 31 days ending on the latest date. Weeks, months, years: the 4,
-    12 or 3 latest periods that hold data. The store and product filter is
-    applied first, so the range is anchored on the filtered rows.
+    """Revenue per period and category.
+
+    With ``start`` and ``end`` the range is explicit: the dates between them
+    for days, the whole periods holding them otherwise. By default, days cover
+    the 31 days ending on the latest date, and weeks, months and years the 4,
+    12 or 3 (or ``n``) latest periods that hold data. The store and product
+    filter is applied first, so the default range is anchored on the filtered
+    rows.
     """
-    from stockflow.operators.filters import store_product_filter
-
     rows = store_product_filter(stock, store_id, product_id)
-    ranged = recent_window(rows) if grain == "day" else last_periods(rows, grain, n)
+    if start is not None and end is not None:
+        ranged = recent_window(rows, start, end) if grain == "day" else period_range(rows, grain, start, end)
+    else:
+        ranged = recent_window(rows) if grain == "day" else last_periods(rows, grain, n)
     name, make = _PERIOD_COLUMNS[grain]
     return (
         ranged.where(F.col("category").isNotNull() & F.col("date").isNotNull())
@@ -186,6 +196,9 @@ def period_over_period(per_period: DataFrame, period_col: str, keep_first: bool
     return out.select(period_col, "category", "revenue", "previous_revenue", "revenue_diff", "pct_change")
 
 
-def revenue_change(stock: DataFrame, grain: str, store_id: str | None = None, product_id: str | None = None) -> DataFrame:
+def revenue_change(
+    stock: DataFrame, grain: str, store_id: str | None = None, product_id: str | None = None, start=None, end=None
+) -> DataFrame:
+    """Period-over-period revenue change per category over a grain's range."""
     name, _ = _PERIOD_COLUMNS[grain]
-    return period_over_period(revenue_by_period_category(stock, grain, store_id, product_id), name)
+    return period_over_period(revenue_by_period_category(stock, grain, store_id, product_id, None, start, end), name)

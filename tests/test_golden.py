@@ -207,3 +207,22 @@ def test_nulls_in_keys_levels_and_prices(spark):
     assert sales.revenue_by_store_category(df).collect()[0].revenue == 6.0
     empty = sales.revenue_by_period_category(df.where("date > '2030-01-01'"), "week")
     assert empty.count() == 0
+
+
+def test_explicit_ranges_in_period_reports(g):
+    weekly = sales.revenue_by_period_category(g, "week", start="2023-12-31", end="2024-01-01")
+    got = {(str(r.week_ending), r.category): r.revenue for r in weekly.collect()}
+    assert got == {
+        ("2023-12-31", "Toys"): 100.0,
+        ("2023-12-31", "Food"): 50.0,
+        ("2024-01-07", "Toys"): 50.0,
+        ("2024-01-07", "Food"): 100.0,
+    }
+    daily = sales.revenue_by_period_category(g, "day", store_id="S1", start="2023-12-30", end="2023-12-31")
+    assert {(str(r.date), r.category): r.revenue for r in daily.collect()} == {
+        ("2023-12-30", "Toys"): 100.0,
+        ("2023-12-30", "Food"): 50.0,
+        ("2023-12-31", "Toys"): 0.0,
+    }
+    change = sales.revenue_change(g, "day", start="2023-12-30", end="2024-01-15").where("category = 'Toys'")
+    assert [r.revenue_diff for r in change.orderBy("date").collect()] == [-100.0, 50.0, 130.0]
