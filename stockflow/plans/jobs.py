@@ -369,24 +369,32 @@ def fresh_snapshot(spark: SparkSession, base_dir: str, as_of=None, ttl_seconds:
     return snapshots.fresh_snapshot(manifest, _lines(spark, base_dir), as_of, ttl_seconds)
 
 
-def run_snapshot_stream(
-    spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT, reports: dict | None = None
-) -> SnapshotStream:
-    """Follow the manifest of ``base_dir`` to its end with a fresh state folder.
+# Category stock is refreshed for every committed snapshot of the jobs' streams.
+_STREAM_REPORTS = {"category_stock": snapshots.snapshot_category_stock}
+_STREAMS: dict[tuple[str, str, int], SnapshotStream] = {}
 
-    ``reports`` (name -> function of the typed rows) are refreshed for every
-    committed snapshot under ``<state>/reports/<name>``.
+
+def run_snapshot_stream(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> SnapshotStream:
+    """Follow the manifest of ``base_dir`` up to its end.
+
+    Within one Spark application there is one stream per folder and reorder
+    point: later calls restart it from its checkpoint, which processes only
+    snapshots published since. A new application starts from a fresh state
+    folder below the shared checkpoint folder.
     """
-    state = new_work_dir(spark, "snapshot_stream")
-    subscribers = [report_refresh(f"{state}/reports", reports)] if reports else []
-    stream = SnapshotStream(
-        spark,
-        manifest_path=table_path(base_dir, "snapshot_manifest"),
-        lines_loader=lines_from_table(_lines(spark, base_dir)),
-        state_dir=state,
-        reorder_point=reorder_point,
-        subscribers=subscribers,
-    )
+    key = (spark.sparkContext.applicationId, base_dir, reorder_point)
+    stream = _STREAMS.get(key)
+    if stream is None:
+        state = new_work_dir(spark, "snapshot_stream")
+        stream = SnapshotStream(
+            spark,
+            manifest_path=table_path(base_dir, "snapshot_manifest"),
+            lines_loader=lines_from_table(_lines(spark, base_dir)),
+            state_dir=state,
+            reorder_point=reorder_point,
+            subscribers=[report_refresh(f"{state}/reports", _STREAM_REPORTS)],
+        )
+        _STREAMS[key] = stream
     stream.run_available()
     return stream
 
@@ -409,7 +417,7 @@ def stream_update_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_category_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock per category of every committed snapshot, refreshed by the stream."""
-    stream = run_snapshot_stream(spark, base_dir, reports={"category_stock": snapshots.snapshot_category_stock})
+    stream = run_snapshot_stream(spark, base_dir)
     table = spark.read.parquet(f"{stream.state_dir}/reports/category_stock").withColumn(
         "snapshot_id", F.col("snapshot_id").cast("bigint")
     )
