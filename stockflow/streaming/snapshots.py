@@ -31,7 +31,6 @@ from stockflow.schema import (
     REQUIRED_HEADERS,
     TEXT_COLUMNS,
 )
-from stockflow.session import session_time_zone
 from stockflow.sources.json_records import JSON_OPTIONS, record_struct
 
 
@@ -187,10 +186,17 @@ def snapshot_category_stock(typed: DataFrame) -> DataFrame:
     )
 
 
-def iso_utc(ts: str | Column) -> Column:
-    """A timestamp as ISO-8601 text in UTC, e.g. '2024-03-10T09:41:34.000000Z'."""
+def iso_instant(ts: str | Column) -> Column:
+    """A timestamp as ISO-8601 text with its UTC offset, e.g.
+    '2024-03-10T09:41:34+00:00'; fractional seconds appear only when non-zero.
+
+    The offset is that of the session time zone, so the text always names the
+    same instant.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.to_utc_timestamp(c, session_time_zone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ssxxx")
+    fraction = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    return F.when(F.unix_micros(c) % 1_000_000 != 0, fraction).otherwise(whole)
 
 
 def update_messages(typed: DataFrame, events: DataFrame) -> DataFrame:
@@ -201,7 +207,7 @@ def update_messages(typed: DataFrame, events: DataFrame) -> DataFrame:
     """
     ev = events.select(
         "snapshot_id",
-        iso_utc("published_at").alias("_ts"),
+        iso_instant("published_at").alias("_ts"),
         F.struct("event_type", "rows", "low_stock", "out_of_stock").alias("_changes"),
     )
     # One row per snapshot; joining on the snapshot id alone must not shuffle

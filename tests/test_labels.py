@@ -19,3 +19,16 @@ def test_card_labels(spark):
     assert labels(spark, grouped_integer, [1049.0, 1234567.0]) == ["1,049", "1,234,567"]
     assert labels(spark, money_label, [1234.5, 1235.4, -1234.6]) == ["$1,234", "$1,235", "$-1,235"]
     assert labels(spark, signed_percent_label, [12.5, -3.0, 0.0, 12.25]) == ["+12.5%", "-3.0%", "+0.0%", "+12.2%"]
+
+
+def test_iso_instant_text(spark):
+    import datetime as dt
+
+    from stockflow.streaming.snapshots import iso_instant
+
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2024, 3, 10, 9, 41, 34)), (2, dt.datetime(2024, 3, 10, 9, 41, 34, 250000)), (3, None)],
+        "i int, ts timestamp",
+    )
+    got = [r.t for r in df.select("i", iso_instant("ts").alias("t")).orderBy("i").collect()]
+    assert got == ["2024-03-10T09:41:34+00:00", "2024-03-10T09:41:34.250000+00:00", None]

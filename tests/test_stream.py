@@ -124,7 +124,7 @@ def test_stream_restart_replay_and_batch_agreement(spark, feed):
     assert msg["data"]["Store ID"] == "S1" and msg["data"]["Inventory Level"] == 50
     assert msg["data"]["Date"] == "2023-12-30" and msg["data"]["Price"] == 2.5
     assert msg["changes"] == {"event_type": "update", "rows": 10, "low_stock": 2, "out_of_stock": 1}
-    assert msg["timestamp"].startswith("2024-03-10T10:30:00")
+    assert msg["timestamp"] == "2024-03-10T10:30:00+00:00"
 
 
 def test_row_changes_and_freshness(spark, feed):
