@@ -1,51 +1,105 @@
 """Demand forecast: predict daily units sold per store and product.
 
-The model is a conditional median: for each (store, product) the median of
-its training units sold, falling back to the median of all training rows for
-pairs without history. The median is the constant that minimises the mean
-absolute error, and on this data the other columns (weather, promotion,
-discount, day of week, season, price) carry no signal beyond the pair.
-
-Medians come from ``percentile_approx`` sketches that merge across tasks, so
-a pair holding a large share of the rows never gathers its values in one task.
+The model predicts, per (store, product), a blend ``w * median + (1 - w) *
+mean`` of the pair's training units sold, falling back to the same blend
+over all training rows for pairs without history. The median minimises the
+mean absolute error when a pair has enough history; with little history the
+mean is the steadier estimate. The weight ``w`` is learned: the model is
+fitted on the training rows before a validation window (the last
+``validation_days`` before the cutoff), every candidate weight is scored on
+that window, and the best one is refitted on all training rows. On these
+tables the other columns (weather, promotion, discount, day of week, season,
+price) carry no signal beyond the pair.
+
+Means and medians are aggregates that merge across tasks (medians through
+``percentile_approx`` sketches), so a pair holding a large share of the rows
+never gathers its values in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
+
 
 def _date(v) -> dt.date:
     return dt.date.fromisoformat(v) if isinstance(v, str) else v
 
 
-def fit_pair_medians(train: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """(store_id, product_id, median_units) over training rows."""
-    return train.groupBy("store_id", "product_id").agg(
-        F.percentile_approx(F.col("units_sold").cast("double"), 0.5, accuracy).alias("median_units")
+def fit_pair_estimates(train: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """(store_id, product_id, mean_units, median_units) over training rows."""
+    y = F.col("units_sold").cast("double")
+    return (
+        train.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("store_id", "product_id")
+        .agg(F.avg(y).alias("mean_units"), F.percentile_approx(y, 0.5, accuracy).alias("median_units"))
     )
 
 
-def demand_forecast_model(stock: DataFrame, cutoff: dt.date | str = "2024-10-01", accuracy: int = 10000) -> DataFrame:
+def _overall(train: DataFrame, accuracy: int) -> tuple[Column, Column]:
+    y = F.col("units_sold").cast("double")
+    return (
+        train.select(F.avg(y)).scalar(),
+        train.select(F.percentile_approx(y, 0.5, accuracy)).scalar(),
+    )
+
+
+def _with_estimates(rows: DataFrame, train: DataFrame, accuracy: int) -> DataFrame:
+    """``rows`` with the mean and median of their pair in ``train`` (overall ones as fallback)."""
+    mean_all, median_all = _overall(train, accuracy)
+    est = fit_pair_estimates(train, accuracy)
+    joined = rows.join(est, ["store_id", "product_id"], "left")
+    mean = F.coalesce(F.col("mean_units"), mean_all)
+    median = F.coalesce(F.col("median_units"), median_all)
+    return joined.withColumn("_mean", mean).withColumn("_median", median)
+
+
+def choose_weight(train: DataFrame, validation_start: dt.date, accuracy: int = 10000, weights=WEIGHTS) -> float:
+    """The median weight with the lowest absolute error on the validation window.
+
+    Fits on training rows before ``validation_start``, scores every weight on
+    the rows from it on (one aggregate), and returns the best weight; 1.0 when
+    either side of the split is empty.
+    """
+    start = F.lit(validation_start)
+    fit = train.where(F.col("date") < start)
+    val = train.where(F.col("date") >= start).select("store_id", "product_id", "units_sold")
+    scored = _with_estimates(val, fit, accuracy)
+    errors = scored.agg(
+        *[
+            F.avg(F.abs(F.lit(w) * F.col("_median") + F.lit(1 - w) * F.col("_mean") - F.col("units_sold"))).alias(f"e{i}")
+            for i, w in enumerate(weights)
+        ]
+    ).first()
+    scores = [(errors[f"e{i}"], w) for i, w in enumerate(weights) if errors[f"e{i}"] is not None]
+    if not scores:
+        return 1.0
+    best = min(e for e, _ in scores)
+    return max(w for e, w in scores if e == best)
+
+
+def demand_forecast_model(
+    stock: DataFrame,
+    cutoff: dt.date | str = "2024-10-01",
+    validation_days: int = 92,
+    accuracy: int = 10000,
+) -> DataFrame:
     """Predicted units for every row dated on or after ``cutoff``.
 
     Training rows are those dated before the cutoff with a known units_sold.
     The given forecast and units ordered are not used.
     """
-    cut = F.lit(_date(cutoff))
-    train = stock.where((F.col("date") < cut) & F.col("units_sold").isNotNull())
-    scored = stock.where(F.col("date") >= cut).select("row_id", "store_id", "product_id")
-    pairs = fit_pair_medians(
-        train.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()), accuracy
-    )
-    overall = train.select(F.percentile_approx(F.col("units_sold").cast("double"), 0.5, accuracy)).scalar()
-    return scored.join(pairs, ["store_id", "product_id"], "left").select(
-        "row_id",
-        F.greatest(F.lit(0.0), F.coalesce(F.col("median_units"), overall)).alias("predicted_units"),
-    )
+    cut = _date(cutoff)
+    train = stock.where((F.col("date") < F.lit(cut)) & F.col("units_sold").isNotNull())
+    weight = choose_weight(train, cut - dt.timedelta(days=validation_days), accuracy)
+    scored = stock.where(F.col("date") >= F.lit(cut)).select("row_id", "store_id", "product_id")
+    predicted = _with_estimates(scored, train, accuracy)
+    blend = F.lit(weight) * F.col("_median") + F.lit(1 - weight) * F.col("_mean")
+    return predicted.select("row_id", F.greatest(F.lit(0.0), blend).alias("predicted_units"))
 
 
 def mean_absolute_error(predictions: DataFrame, stock: DataFrame) -> DataFrame:

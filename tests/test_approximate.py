@@ -73,11 +73,14 @@ def test_exact_profile_against_python(stock):
         assert r["std"] == pytest.approx(statistics.stdev(values))
 
 
-def test_forecast_beats_pair_mean_baseline(stock):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_forecast_at_most_the_pair_mean_error(spark, scale):
+    stock = read_stock(spark, scale_dir(scale))
     cut = "2024-10-01"
     pred = forecast.demand_forecast_model(stock, cut)
     scored = stock.where(F.col("date") >= F.lit(cut).cast("date"))
     assert pred.count() == scored.count()
+    assert pred.select("row_id").distinct().count() == scored.count()
     assert pred.where(F.col("predicted_units") < 0).count() == 0
     train = stock.where((F.col("date") < F.lit(cut).cast("date")) & F.col("units_sold").isNotNull())
     pair_mean = train.groupBy("store_id", "product_id").agg(F.avg("units_sold").alias("m"))
@@ -90,4 +93,4 @@ def test_forecast_beats_pair_mean_baseline(stock):
         .first()[0]
     )
     mae = forecast.mean_absolute_error(pred, stock).first().mae
-    assert mae <= base
+    assert mae <= base + 1e-9
