@@ -157,3 +157,28 @@ def test_observation_columns_round_trip_through_publish(spark):
     with pytest.raises(FileExistsError):
         publish_snapshot(spark, g, f"{root}/snaps", f"{root}/manifest", snapshot_id=1)
     assert publish_snapshot(spark, g, f"{root}/snaps", f"{root}/manifest").first().snapshot_id == 2
+
+
+def test_overwritten_csv_is_published_once_per_change(spark):
+    import os
+    import time
+
+    from stockflow.streaming.publish import publish_if_modified
+
+    root = tempfile.mkdtemp(prefix="watch-", dir="/tmp")
+    src = os.path.join(root, "inventory.csv")
+    header = ",".join(REQUIRED_HEADERS)
+    line = "2024-01-05,S1,P1,Toys,North,{},3,0,1.5,9.99,0,Sunny,0,9.50,Winter\n"
+    with open(src, "w") as fh:
+        fh.write(header + "\n" + line.format(10))
+    args = (f"{root}/snaps", f"{root}/manifest", f"{root}/published")
+    first = publish_if_modified(spark, src, *args)
+    assert first.first().snapshot_id == 1
+    assert publish_if_modified(spark, src, *args) is None
+    time.sleep(1.1)
+    with open(src, "w") as fh:  # the producer overwrites the file in place
+        fh.write(header + "\n" + line.format(20) + line.format(30))
+    second = publish_if_modified(spark, src, *args).first()
+    assert (second.snapshot_id, second.rows) == (2, 2)
+    manifest = spark.read.parquet(f"{root}/manifest")
+    assert sorted(r.snapshot_id for r in manifest.collect()) == [1, 2]
