@@ -44,23 +44,35 @@ def with_line_numbers(df: DataFrame, order_cols=("_file", "_start", "_pos")) ->
     )
 
 
-def read_inventory_csv(spark: SparkSession, path: str, snapshot_id: int | None = None) -> DataFrame:
+def _raw_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("multiLine", multi_line)
+        .option("escape", '"')
+        .csv(path)
+    )
+
+
+def read_inventory_csv(
+    spark: SparkSession, path: str, snapshot_id: int | None = None, multi_line: bool = True, raw: DataFrame | None = None
+) -> DataFrame:
     """Raw text lines of an inventory CSV (a file or a folder of part files).
 
     Returns ``snapshot_id, line_no`` and the 15 fields as text under their
     column names; a column the file lacks is null. A missing path or a file
     without data lines raises ``FileNotFoundError`` / ``ValueError`` so the
     caller can report it instead of loading nothing.
+
+    ``multi_line`` allows quoted line breaks inside fields; Spark then parses
+    each file in one task. Files known to have none can be read with
+    ``multi_line=False``, which splits large files into blocks (line numbers
+    stay in file order across blocks).
     """
-    if not path_exists(spark, path):
-        raise FileNotFoundError(path)
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    if raw is None:
+        if not path_exists(spark, path):
+            raise FileNotFoundError(path)
+        raw = _raw_csv(spark, path, multi_line)
     if raw.isEmpty():
         raise ValueError(f"no data lines in {path}")
     cols = [
@@ -78,13 +90,12 @@ def read_inventory_csv(spark: SparkSession, path: str, snapshot_id: int | None =
     )
 
 
-
 def csv_columns(spark: SparkSession, path: str) -> list[str]:
     """The header names of a CSV file (or folder of part files)."""
     return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
 
 
-def scan_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_inventory_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Typed inventory rows of a CSV file, with ``row_id`` = line number (file order).
 
     The file must hold all 15 required headers (in any order, extra columns
@@ -95,10 +106,11 @@ def scan_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
 
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    missing = missing_headers(csv_columns(spark, path))
+    raw = _raw_csv(spark, path, multi_line)
+    missing = missing_headers(raw.columns)
     if missing:
         raise ValueError(f"{path} lacks required columns: {missing}")
-    typed = type_lines(read_inventory_csv(spark, path))
+    typed = type_lines(read_inventory_csv(spark, path, multi_line=multi_line, raw=raw))
     return typed.select(F.col("line_no").alias("row_id"), *OBSERVATION_COLUMNS)
 
 

@@ -109,3 +109,21 @@ def test_typed_table_column_check(spark):
     assert missing_columns(g) == [] and require_stock_columns(g) is g
     with pytest.raises(ValueError, match="price"):
         require_stock_columns(g.drop("price"))
+
+
+def test_line_numbers_across_blocks_of_one_large_file(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    path = os.path.join(folder, "big.csv")
+    n = 20000
+    with open(path, "w") as fh:
+        fh.write(HEADER + "\n")
+        for i in range(1, n + 1):
+            fh.write(f"2024-01-05,S1,P{i:05d},Toys,North,{i},1,1,1,1,0,Sunny,0,1,Winter\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_inventory_csv(spark, path, 1, multi_line=False)
+        assert df.rdd.getNumPartitions() >= 1
+        rows = df.select("line_no", F.col("inventory_level").cast("int").alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == n and all(r.line_no == r.n for r in rows)
