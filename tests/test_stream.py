@@ -182,3 +182,20 @@ def test_overwritten_csv_is_published_once_per_change(spark):
     assert (second.snapshot_id, second.rows) == (2, 2)
     manifest = spark.read.parquet(f"{root}/manifest")
     assert sorted(r.snapshot_id for r in manifest.collect()) == [1, 2]
+
+
+def test_continuous_trigger_picks_up_new_manifest_files(spark, feed):
+    lines_df, first, second = feed
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    manifest_dir = f"{root}/manifest"
+    write_manifest(spark, manifest_dir, first, "part1")
+    s = make_stream(spark, manifest_dir, lines_df, f"{root}/state")
+    q = s.start(available_now=False, processing_time="200 milliseconds")
+    try:
+        q.processAllAvailable()
+        assert [r.snapshot_id for r in s.read_events().orderBy("snapshot_id").collect()] == [1, 3]
+        write_manifest(spark, manifest_dir, second, "part2")
+        q.processAllAvailable()
+        assert [r.snapshot_id for r in s.read_events().orderBy("snapshot_id").collect()] == [1, 3, 4]
+    finally:
+        q.stop()
