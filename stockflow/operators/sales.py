@@ -83,7 +83,10 @@ def revenue_yoy(stock: DataFrame, as_of: dt.date | str | None = None) -> DataFra
     year = F.year(_as_of(as_of))
     rev = revenue()
     row_year = F.year("date")
-    totals = stock.where(row_year.between(year - 1, year)).agg(
+    # A range on the raw date: pushed to the scan (and to date partitions).
+    first_day = F.make_date(year - 1, F.lit(1), F.lit(1))
+    next_year = F.make_date(year + 1, F.lit(1), F.lit(1))
+    totals = stock.where((F.col("date") >= first_day) & (F.col("date") < next_year)).agg(
         revenue_total(F.when(row_year == year - 1, rev)).alias("prev_year_revenue"),
         revenue_total(F.when(row_year == year, rev)).alias("current_year_revenue"),
     )
