@@ -2,17 +2,27 @@
 
 Missing-value tokens, empty fields and unreadable text all become NULL, so a
 bad field never fails a job or poisons a sum (a NaN would).
+
+Each field costs one regular-expression test for the missing-value check and
+at most one for its format. Typing all 15 fields of a line stays a compact
+expression, which keeps the generated code small enough for the JVM to
+compile.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockflow.schema import MISSING_TOKENS, MONEY
 
-_DATE_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+# Blank, or a missing-value token, with surrounding spaces.
+_MISSING_TEXT = "^ *(" + "|".join(re.escape(t) for t in MISSING_TOKENS) + ")? *$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def _c(c: str | Column) -> Column:
@@ -22,9 +32,7 @@ def _c(c: str | Column) -> Column:
 def null_if_missing(text: str | Column) -> Column:
     """NULL for null, blank or missing-value tokens; the untouched text otherwise."""
     t = _c(text)
-    trimmed = F.trim(t)
-    missing = t.isNull() | (trimmed == F.lit("")) | trimmed.isin(*MISSING_TOKENS)
-    return F.when(~missing, t)
+    return F.when(~F.coalesce(t.rlike(_MISSING_TEXT), F.lit(True)), t)
 
 
 def parse_date_text(text: str | Column) -> Column:
@@ -33,18 +41,16 @@ def parse_date_text(text: str | Column) -> Column:
     Impossible dates ('2024-02-30') and any other text give NULL.
     """
     t = F.trim(null_if_missing(text))
-    day = F.regexp_extract(t, _DATE_TEXT, 1)
-    return F.when(day != F.lit(""), F.try_to_date(day, "yyyy-MM-dd"))
+    return F.when(t.rlike(_DATE_TEXT), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
 
 
 def parse_integer_text(text: str | Column) -> Column:
     """A whole number, also written with a zero fraction ('12.0'), as BIGINT."""
     t = F.trim(null_if_missing(text))
-    digits = F.regexp_replace(t, r"\.0+$", "")
-    return F.when(t.rlike(_INTEGER_TEXT), digits.try_cast("bigint"))
+    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def parse_decimal_text(text: str | Column) -> Column:
     """A decimal number as DECIMAL(18,6); other text gives NULL."""
     t = F.trim(null_if_missing(text))
-    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.try_cast(MONEY))
+    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast(MONEY))

@@ -32,6 +32,9 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Fall back from whole-stage code generation for methods the JVM
+        # would not JIT-compile (its limit is 8000 bytes of bytecode).
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
