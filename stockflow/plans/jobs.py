@@ -259,8 +259,12 @@ def period_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def json_records_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row as a JSON record; the records are also written as JSON lines
     files below the shared folder."""
-    records = json_records.json_records(read_stock(spark, base_dir))
-    records.select("record").write.text(new_work_dir(spark, "json_records") + "/records")
+    work = new_work_dir(spark, "json_records")
+    # Serialise once: the staged (row_id, record) table feeds both the JSON
+    # lines files and the result.
+    json_records.json_records(read_stock(spark, base_dir)).write.parquet(f"{work}/staged")
+    records = spark.read.parquet(f"{work}/staged")
+    records.select("record").write.text(f"{work}/records")
     return records
 
 
