@@ -30,50 +30,47 @@ def _date(v) -> dt.date:
     return dt.date.fromisoformat(v) if isinstance(v, str) else v
 
 
-def fit_pair_estimates(train: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """(store_id, product_id, mean_units, median_units) over training rows."""
+def _stats(y: Column, accuracy: int, prefix: str) -> list[Column]:
+    return [F.avg(y).alias(f"{prefix}mean"), F.percentile_approx(y, 0.5, accuracy).alias(f"{prefix}median")]
+
+
+def fit_pair_estimates(train: DataFrame, validation_start: dt.date, accuracy: int = 10000) -> DataFrame:
+    """Per (store, product): mean and median units of the rows before
+    ``validation_start`` (``fit_mean``, ``fit_median``) and of all training
+    rows (``mean``, ``median``), in one aggregate."""
     y = F.col("units_sold").cast("double")
+    fit_y = F.when(F.col("date") < F.lit(validation_start), y)
     return (
         train.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("store_id", "product_id")
-        .agg(F.avg(y).alias("mean_units"), F.percentile_approx(y, 0.5, accuracy).alias("median_units"))
+        .agg(*_stats(fit_y, accuracy, "fit_"), *_stats(y, accuracy, ""))
     )
 
 
-def _overall(train: DataFrame, accuracy: int) -> tuple[Column, Column]:
+def fit_overall_estimates(train: DataFrame, validation_start: dt.date, accuracy: int = 10000) -> dict:
+    """The same four figures over all training rows: the fallback for pairs
+    without history. One aggregate; four numbers reach the driver."""
     y = F.col("units_sold").cast("double")
-    return (
-        train.select(F.avg(y)).scalar(),
-        train.select(F.percentile_approx(y, 0.5, accuracy)).scalar(),
-    )
-
-
-def _with_estimates(rows: DataFrame, train: DataFrame, accuracy: int) -> DataFrame:
-    """``rows`` with the mean and median of their pair in ``train`` (overall ones as fallback)."""
-    mean_all, median_all = _overall(train, accuracy)
-    est = fit_pair_estimates(train, accuracy)
-    joined = rows.join(est, ["store_id", "product_id"], "left")
-    mean = F.coalesce(F.col("mean_units"), mean_all)
-    median = F.coalesce(F.col("median_units"), median_all)
-    return joined.withColumn("_mean", mean).withColumn("_median", median)
-
-
-def choose_weight(train: DataFrame, validation_start: dt.date, accuracy: int = 10000, weights=WEIGHTS) -> float:
-    """The median weight with the lowest absolute error on the validation window.
-
-    Fits on training rows before ``validation_start``, scores every weight on
-    the rows from it on (one aggregate), and returns the best weight; 1.0 when
-    either side of the split is empty.
-    """
-    start = F.lit(validation_start)
-    fit = train.where(F.col("date") < start)
-    val = train.where(F.col("date") >= start).select("store_id", "product_id", "units_sold")
-    scored = _with_estimates(val, fit, accuracy)
-    errors = scored.agg(
-        *[
-            F.avg(F.abs(F.lit(w) * F.col("_median") + F.lit(1 - w) * F.col("_mean") - F.col("units_sold"))).alias(f"e{i}")
-            for i, w in enumerate(weights)
-        ]
+    fit_y = F.when(F.col("date") < F.lit(validation_start), y)
+    return train.agg(*_stats(fit_y, accuracy, "fit_"), *_stats(y, accuracy, "")).first().asDict()
+
+
+def _blend(weight: float, mean: Column, median: Column) -> Column:
+    return F.lit(weight) * median + F.lit(1 - weight) * mean
+
+
+def choose_weight(
+    train: DataFrame, pairs: DataFrame, overall: dict, validation_start: dt.date, weights=WEIGHTS
+) -> float:
+    """The median weight with the lowest absolute error on the validation
+    window (training rows from ``validation_start`` on), using estimates fitted
+    before it. 1.0 when the window or the fit is empty."""
+    val = train.where(F.col("date") >= F.lit(validation_start)).select("store_id", "product_id", "units_sold")
+    est = val.join(pairs.select("store_id", "product_id", "fit_mean", "fit_median"), ["store_id", "product_id"], "left")
+    mean = F.coalesce(F.col("fit_mean"), F.lit(overall["fit_mean"]))
+    median = F.coalesce(F.col("fit_median"), F.lit(overall["fit_median"]))
+    errors = est.agg(
+        *[F.avg(F.abs(_blend(w, mean, median) - F.col("units_sold"))).alias(f"e{i}") for i, w in enumerate(weights)]
     ).first()
     scores = [(errors[f"e{i}"], w) for i, w in enumerate(weights) if errors[f"e{i}"] is not None]
     if not scores:
@@ -94,12 +91,21 @@ def demand_forecast_model(
     The given forecast and units ordered are not used.
     """
     cut = _date(cutoff)
-    train = stock.where((F.col("date") < F.lit(cut)) & F.col("units_sold").isNotNull())
-    weight = choose_weight(train, cut - dt.timedelta(days=validation_days), accuracy)
+    validation_start = cut - dt.timedelta(days=validation_days)
+    train = stock.where((F.col("date") < F.lit(cut)) & F.col("units_sold").isNotNull()).select(
+        "store_id", "product_id", "date", "units_sold"
+    )
+    pairs = fit_pair_estimates(train, validation_start, accuracy)
+    overall = fit_overall_estimates(train, validation_start, accuracy)
+    weight = choose_weight(train, pairs, overall, validation_start)
     scored = stock.where(F.col("date") >= F.lit(cut)).select("row_id", "store_id", "product_id")
-    predicted = _with_estimates(scored, train, accuracy)
-    blend = F.lit(weight) * F.col("_median") + F.lit(1 - weight) * F.col("_mean")
-    return predicted.select("row_id", F.greatest(F.lit(0.0), blend).alias("predicted_units"))
+    est = scored.join(pairs.select("store_id", "product_id", "mean", "median"), ["store_id", "product_id"], "left")
+    blend = _blend(
+        weight,
+        F.coalesce(F.col("mean"), F.lit(overall["mean"])),
+        F.coalesce(F.col("median"), F.lit(overall["median"])),
+    )
+    return est.select("row_id", F.greatest(F.lit(0.0), blend).alias("predicted_units"))
 
 
 def mean_absolute_error(predictions: DataFrame, stock: DataFrame) -> DataFrame:
