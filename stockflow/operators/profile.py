@@ -124,7 +124,8 @@ def exact_quantiles(counts: DataFrame, quantiles=QUARTILES, partitions: int | No
         (F.col("offset") + F.col("run") - F.col("cnt")).alias("lo"),  # positions [lo, hi) hold value
         (F.col("offset") + F.col("run")).alias("hi"),
     )
-    n = counts.groupBy("column").agg(F.sum("cnt").alias("n"))
+    # Column totals from the written counts, not from another pass over the data.
+    n = ranged.groupBy("column").agg(F.sum("cnt").alias("n"))
     qs = F.array(*[F.lit(q) for q in quantiles])
     targets = n.select(F.col("column").alias("t_column"), "n", F.explode(qs).alias("q")).select(
         "t_column",
