@@ -69,8 +69,8 @@ def normalise(rows):
 def assert_same(spark_rows, duck_rows, columns, label=""):
     a = normalise(spark_rows)
     b = normalise(duck_rows)
-    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from the reference SQL"
+    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from the DuckDB SQL"
     for i, (ra, rb) in enumerate(zip(a, b)):
         assert len(ra) == len(rb), f"{label}: column count differs"
         for c, x, y in zip(columns, ra, rb):
-            assert close(x, y), f"{label} row {i} column {c}: spark={x!r} sql={y!r}\n spark row={ra}\n sql row={rb}"
+            assert close(x, y), f"{label} row {i} column {c}: spark={x!r} duckdb={y!r}\n spark row={ra}\n duckdb row={rb}"

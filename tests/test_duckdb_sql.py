@@ -1,4 +1,4 @@
-"""Every report that has reference SQL returns the same rows as DuckDB does on
+"""Every report that has DuckDB SQL beside its code returns the same rows as DuckDB does on
 the same tables, at a mid scale and on the table copy with nulls and repeats."""
 
 import pytest
@@ -13,7 +13,7 @@ NAMES = sorted(ORACLE_SQL)
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_sql(spark, name, scale):
     base = scale_dir(scale)
     df = getattr(jobs, name)(spark, base)
     got = df.collect()
