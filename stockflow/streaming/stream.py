@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.schema import (
+    SNAPSHOT_LINE_SCHEMA,
     SNAPSHOT_ROW_COLUMNS,
     DEFAULT_CHANGE_LOW_THRESHOLD,
     DEFAULT_REORDER_POINT,
@@ -78,6 +79,31 @@ def report_refresh(root: str, reports: dict[str, Callable[[DataFrame], DataFrame
     return refresh
 
 
+def lines_from_csv(spark: SparkSession, multi_line: bool = True) -> LinesLoader:
+    """Raw lines read from each accepted snapshot's CSV file (the manifest's
+    ``path``), bound by header name. A missing or empty file contributes no
+    lines; the snapshot is then recorded as a reject ('empty') and the last
+    good snapshot stays current."""
+    from stockflow.sources.csv import read_inventory_csv
+
+    def load(accepted: DataFrame) -> DataFrame:
+        # One manifest line per snapshot of the micro-batch: metadata.
+        parts = []
+        for r in accepted.select("snapshot_id", "path").collect():
+            try:
+                parts.append(read_inventory_csv(spark, r.path, r.snapshot_id, multi_line))
+            except (FileNotFoundError, ValueError):
+                log.warning("snapshot %s: file %s is missing or empty; not loaded", r.snapshot_id, r.path)
+        if not parts:
+            return spark.createDataFrame([], SNAPSHOT_LINE_SCHEMA)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    return load
+
+
 @dataclass
 class SnapshotStreamTables:
     """Locations of the stream's state, all below one folder."""
@@ -145,7 +171,13 @@ class SnapshotStream:
             return
         rejected = [(r.snapshot_id, r.published_at, "missing_columns", list(r.missing)) for r in gate_rows if not r.accepted]
         accepted = sorted((r.snapshot_id, r.published_at) for r in gate_rows if r.accepted)
-        acc_df = self.spark.createDataFrame(accepted, "snapshot_id bigint, published_at timestamp")
+        paths = {
+            r.snapshot_id: r.path
+            for r in manifest_batch.select("snapshot_id", "path").dropDuplicates(["snapshot_id"]).collect()
+        }
+        acc_df = self.spark.createDataFrame(
+            [(sid, ts, paths[sid]) for sid, ts in accepted], "snapshot_id bigint, published_at timestamp, path string"
+        )
 
         typed = type_lines(self.lines_loader(acc_df)) if accepted else None
         if typed is not None:
@@ -159,7 +191,7 @@ class SnapshotStream:
         event_rows = []
         if rows is not None:
             first = F.lit(first_committed) if first_committed is not None else F.min("snapshot_id").over(Window.partitionBy())
-            event_rows = change_events(rows, acc_df, first, self.low_threshold).collect()
+            event_rows = change_events(rows, acc_df.drop("path"), first, self.low_threshold).collect()
         loaded = {r.snapshot_id for r in event_rows}
         rejected += [(sid, ts, "empty", []) for sid, ts in accepted if sid not in loaded]
         if rejected:

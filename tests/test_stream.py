@@ -199,3 +199,32 @@ def test_continuous_trigger_picks_up_new_manifest_files(spark, feed):
         assert [r.snapshot_id for r in s.read_events().orderBy("snapshot_id").collect()] == [1, 3, 4]
     finally:
         q.stop()
+
+
+def test_stream_reads_snapshot_files_named_in_the_manifest(spark):
+    import os
+
+    from stockflow.streaming.stream import lines_from_csv
+
+    root = tempfile.mkdtemp(prefix="stream-csv-", dir="/tmp")
+    header = ",".join(REQUIRED_HEADERS)
+    line = "2024-01-05,S1,P{},Toys,North,{},3,0,1.5,9.99,0,Sunny,0,9.50,Winter\n"
+
+    def snapshot_file(name, levels):
+        path = os.path.join(root, name)
+        with open(path, "w") as fh:
+            fh.write(header + "\n" + "".join(line.format(i, lvl) for i, lvl in enumerate(levels)))
+        return path
+
+    manifest = [
+        (1, T0, snapshot_file("s1.csv", [5, 0, 50]), REQUIRED_HEADERS),
+        (2, T0, os.path.join(root, "never-written.csv"), REQUIRED_HEADERS),
+        (3, T0, snapshot_file("s3.csv", [0, 0]), REQUIRED_HEADERS),
+    ]
+    write_manifest(spark, f"{root}/manifest", manifest, "part1")
+    s = SnapshotStream(spark, f"{root}/manifest", lines_from_csv(spark), f"{root}/state")
+    s.run_available()
+    ev = {r.snapshot_id: (r.event_type, r.rows, r.low_stock, r.out_of_stock) for r in s.read_events().collect()}
+    assert ev == {1: ("initial_load", 3, None, None), 3: ("update", 2, 2, 2)}
+    assert {r.snapshot_id: r.reason for r in s.read_rejects().collect()} == {2: "empty"}
+    assert s.read_current().count() == 2
