@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions import is_low, month_label
-from stockflow.operators.positions import first_per_key, latest_position
+from stockflow.operators.positions import first_per_key, first_values, latest_position
 from stockflow.schema import ALLOWED_VENDORS, DEFAULT_DELIVERY_DAYS, DEFAULT_REORDER_POINT, ORDER_HISTORY_COLUMNS
 from stockflow.session import session_time_zone
 
@@ -32,9 +32,14 @@ def first_stock_rows(stock: DataFrame, pick: str = "first") -> DataFrame:
     file order (or, with ``pick="latest"``, its latest row)."""
     keyed = stock.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
     if pick == "first":
+        # A pair has few categories: hash-aggregate the fact rows per (pair,
+        # category) with the first row's fields, then pick the earliest
+        # category row per pair on that small result. No sort of fact rows.
+        per_category = first_values(
+            keyed, ["store_id", "product_id", "category"], ["inventory_level", "price"]
+        )
         picked = first_per_key(
-            keyed.select("row_id", "store_id", "product_id", "category", "inventory_level", "price"),
-            ["store_id", "product_id"],
+            per_category.withColumnRenamed("first_row_id", "row_id"), ["store_id", "product_id"]
         )
     else:
         picked = latest_position(keyed.select("row_id", "date", "store_id", "product_id", "category", "inventory_level", "price"))
