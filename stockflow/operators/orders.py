@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import is_low, month_label
 from stockflow.operators.positions import first_per_key, first_values, latest_position
-from stockflow.schema import ALLOWED_VENDORS, DEFAULT_DELIVERY_DAYS, DEFAULT_REORDER_POINT, ORDER_HISTORY_COLUMNS
+from stockflow.schema import (
+    ALLOWED_VENDORS,
+    DEFAULT_DELIVERY_DAYS,
+    DEFAULT_REORDER_POINT,
+    ORDER_HISTORY_COLUMNS,
+    ORDER_HISTORY_SCHEMA,
+)
+from stockflow.sources.tables import read_optional
 from stockflow.session import session_time_zone
 
 REJECT_REASONS = [
@@ -150,7 +157,8 @@ def append_order_history(
     ``staging_path`` before the append, so they do not change when the log
     grows; they are read back from there.
     """
-    history = spark.read.parquet(history_path)
+    # A log that does not exist yet is empty; the first run starts it.
+    history = read_optional(spark, history_path, ORDER_HISTORY_SCHEMA)
     logged_ids = history.select("request_id").distinct().withColumn("_logged", F.lit(True))
     # Validate once, against the log as it is before this run, and keep the
     # result: the outcomes and the rows to append are both read from it.

@@ -81,3 +81,15 @@ def test_each_rejection_reason(spark):
     assert enriched[1].delivery_date == dt.date(2024, 3, 8)
     assert (enriched[1].category, enriched[1].current_inventory, float(enriched[1].unit_price)) == ("Toys", 200, 10.0)
     assert enriched[8].special_instructions == "  padded  " and enriched[8].current_inventory == 10
+
+
+def test_first_run_starts_the_log(spark):
+    base = scale_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="orders-", dir="/tmp")
+    req = read_table(spark, base, "order_requests")
+    stock = read_stock(spark, base)
+    outcomes, appended = orders.append_order_history(spark, req, stock, f"{work}/new-log", f"{work}/run")
+    accepted = outcomes.where("status = 'appended'").count()
+    assert accepted > 0 and appended.count() == accepted
+    assert outcomes.where("status = 'logged'").count() == 0
+    assert spark.read.parquet(f"{work}/new-log").columns == ORDER_HISTORY_COLUMNS
