@@ -66,8 +66,8 @@ def stock_flags(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT
     return inventory.stock_flags(read_stock(spark, base_dir), reorder_point)
 
 
-def inventory_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inventory.inventory_by_category(read_stock(spark, base_dir))
+def inventory_by_category(spark: SparkSession, base_dir: str, pick: str = "first") -> DataFrame:
+    return inventory.inventory_by_category(read_stock(spark, base_dir), pick)
 
 
 def inventory_by_category_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,28 +75,38 @@ def inventory_by_category_latest(spark: SparkSession, base_dir: str) -> DataFram
     return inventory.inventory_by_category(read_stock(spark, base_dir), pick="latest")
 
 
-def inventory_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inventory.inventory_by_region(read_stock(spark, base_dir))
+def inventory_by_region(spark: SparkSession, base_dir: str, pick: str = "first") -> DataFrame:
+    return inventory.inventory_by_region(read_stock(spark, base_dir), pick)
 
 
-def inventory_by_store_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inventory.inventory_by_store_category(read_stock(spark, base_dir))
+def inventory_by_store_category(spark: SparkSession, base_dir: str, pick: str = "first") -> DataFrame:
+    return inventory.inventory_by_store_category(read_stock(spark, base_dir), pick)
 
 
 def inventory_detail(
-    spark: SparkSession, base_dir: str, store_id: str = HUB_STORE, reorder_point: int = DEFAULT_REORDER_POINT
+    spark: SparkSession,
+    base_dir: str,
+    store_id: str = HUB_STORE,
+    reorder_point: int = DEFAULT_REORDER_POINT,
+    pick: str = "first",
 ) -> DataFrame:
-    return inventory.inventory_detail(read_stock(spark, base_dir), store_id, reorder_point)
+    return inventory.inventory_detail(read_stock(spark, base_dir), store_id, reorder_point, pick)
 
 
 def low_stock_products(
-    spark: SparkSession, base_dir: str, store_id: str = HUB_STORE, reorder_point: int = DEFAULT_REORDER_POINT
+    spark: SparkSession,
+    base_dir: str,
+    store_id: str = HUB_STORE,
+    reorder_point: int = DEFAULT_REORDER_POINT,
+    pick: str = "first",
 ) -> DataFrame:
-    return inventory.low_stock_products(read_stock(spark, base_dir), store_id, reorder_point)
+    return inventory.low_stock_products(read_stock(spark, base_dir), store_id, reorder_point, pick)
 
 
-def top_products_by_inventory(spark: SparkSession, base_dir: str, store_id: str = HUB_STORE, n: int = 20) -> DataFrame:
-    return inventory.top_products_by_inventory(read_stock(spark, base_dir), store_id, n)
+def top_products_by_inventory(
+    spark: SparkSession, base_dir: str, store_id: str = HUB_STORE, n: int = 20, pick: str = "first"
+) -> DataFrame:
+    return inventory.top_products_by_inventory(read_stock(spark, base_dir), store_id, n, pick)
 
 
 def stockout_days(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -282,8 +292,10 @@ def rejected_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantined.select("request_id", "reason").distinct()
 
 
-def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.enrich_orders(read_table(spark, base_dir, "order_requests"), read_stock(spark, base_dir))
+def enrich_orders(spark: SparkSession, base_dir: str, pick: str = "first") -> DataFrame:
+    return orders.enrich_orders(
+        read_table(spark, base_dir, "order_requests"), read_stock(spark, base_dir), pick=pick
+    )
 
 
 def _order_log_run(spark: SparkSession, base_dir: str):

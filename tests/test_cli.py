@@ -22,3 +22,13 @@ def test_runs_a_job_and_writes_it(spark):
     written = spark.read.parquet(out)
     assert written.columns == ["product_id", "category", "inventory_level", "units_sold", "price", "status"]
     assert written.count() > 0
+
+
+def test_pick_reaches_the_job(spark):
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/by_category"
+    assert main(["inventory_by_category", scale_dir("sf0.001"), "--param", "pick=latest", "--out", out], spark) == 0
+    from stockflow.operators import inventory
+    from stockflow.sources.tables import read_stock
+
+    want = inventory.inventory_by_category(read_stock(spark, scale_dir("sf0.001")), pick="latest")
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, want.collect()))
