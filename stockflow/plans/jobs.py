@@ -9,7 +9,6 @@ snapshot publishing) keep it below the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
