@@ -70,3 +70,39 @@ def test_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(store_id), EqualTo(store_id,S0001)]" in text
     window = recent_window(stock).select("row_id")._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<row_id:bigint,date:date>" in window
+
+
+def test_every_update_message_matches_its_line_and_event(spark):
+    import datetime as dt
+
+    from stockflow.plans import jobs
+    from stockflow.schema import DECIMAL_COLUMNS
+
+    base = scale_dir("odd")
+    messages = jobs.stream_update_messages(spark, base).collect()
+    typed = {(r.snapshot_id, r.line_no): r for r in jobs.snapshot_ingest(spark, base).collect()}
+    events = {r.snapshot_id: r for r in jobs.stream_change_summary(spark, base).collect()}
+    assert {(m.snapshot_id, m.line_no) for m in messages} == set(typed)
+    for m in messages:
+        obj = json.loads(m.message)
+        assert set(obj) == {"timestamp", "data", "changes"}
+        ev = events[m.snapshot_id]
+        assert dt.datetime.fromisoformat(obj["timestamp"]).replace(tzinfo=None) == ev.published_at
+        assert obj["changes"] == {
+            "event_type": ev.event_type,
+            "rows": ev.rows,
+            "low_stock": ev.low_stock,
+            "out_of_stock": ev.out_of_stock,
+        }
+        row = typed[(m.snapshot_id, m.line_no)]
+        assert set(obj["data"]) == set(REQUIRED_HEADERS)
+        for c in OBSERVATION_COLUMNS:
+            v, s = obj["data"][COLUMN_TO_HEADER[c]], row[c]
+            if s is None:
+                assert v is None
+            elif c == "date":
+                assert v == s.isoformat()
+            elif c in DECIMAL_COLUMNS:
+                assert abs(v - float(s)) < 1e-9
+            else:
+                assert v == s
