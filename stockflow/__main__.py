@@ -61,7 +61,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = parser.parse_args(argv)
     names = job_names()
     if args.list:
-        print("\n".join(names))
+        from stockflow.plans import jobs
+
+        for name in names:
+            summary = (getattr(jobs, name).__doc__ or "").strip().splitlines()[0]
+            print(f"{name:36s} {summary}")
         return 0
     if args.job not in names or not args.base_dir:
         parser.error(f"give a job ({', '.join(names[:5])}, ...; see --list) and a base folder")

@@ -41,30 +41,37 @@ def _as_of_latest(stock: DataFrame, as_of):
 # -- stock positions -----------------------------------------------------------
 
 def latest_position(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole latest row of every store-and-product pair: the current stock position."""
     return _latest_position(read_stock(spark, base_dir))
 
 
 def latest_kpis(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+    """Stores, products, units on hand, low and out-of-stock counts and revenue over the current positions."""
     return inventory.latest_kpis(read_stock(spark, base_dir), reorder_point)
 
 
 def store_stock_kpis(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+    """The current-position KPIs per store."""
     return inventory.store_stock_kpis(read_stock(spark, base_dir), reorder_point)
 
 
 def overview_kpis(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+    """Stores, SKUs, categories, summed stock and low/out-of-stock rows over all history."""
     return inventory.overview_kpis(read_stock(spark, base_dir), reorder_point)
 
 
 def first_observation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first row in file order of every store-and-product pair."""
     return inventory.first_observation(read_stock(spark, base_dir))
 
 
 def stock_flags(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+    """Low and out-of-stock flags for every observation."""
     return inventory.stock_flags(read_stock(spark, base_dir), reorder_point)
 
 
 def inventory_by_category(spark: SparkSession, base_dir: str, pick: str = "first") -> DataFrame:
+    """Stock on hand per category, one row per store, product and category."""
     return inventory.inventory_by_category(read_stock(spark, base_dir), pick)
 
 
@@ -74,10 +81,12 @@ def inventory_by_category_latest(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def inventory_by_region(spark: SparkSession, base_dir: str, pick: str = "first") -> DataFrame:
+    """Stock on hand per region, one row per store, product and region."""
     return inventory.inventory_by_region(read_stock(spark, base_dir), pick)
 
 
 def inventory_by_store_category(spark: SparkSession, base_dir: str, pick: str = "first") -> DataFrame:
+    """Per store and category, the stock level of one row (not a sum)."""
     return inventory.inventory_by_store_category(read_stock(spark, base_dir), pick)
 
 
@@ -88,6 +97,7 @@ def inventory_detail(
     reorder_point: int = DEFAULT_REORDER_POINT,
     pick: str = "first",
 ) -> DataFrame:
+    """For one store: each product's row with level, units sold, price and stock status."""
     return inventory.inventory_detail(read_stock(spark, base_dir), store_id, reorder_point, pick)
 
 
@@ -98,28 +108,34 @@ def low_stock_products(
     reorder_point: int = DEFAULT_REORDER_POINT,
     pick: str = "first",
 ) -> DataFrame:
+    """For one store: products under the reorder point, with their level."""
     return inventory.low_stock_products(read_stock(spark, base_dir), store_id, reorder_point, pick)
 
 
 def top_products_by_inventory(
     spark: SparkSession, base_dir: str, store_id: str = HUB_STORE, n: int = 20, pick: str = "first"
 ) -> DataFrame:
+    """For one store: the products with the highest stock levels."""
     return inventory.top_products_by_inventory(read_stock(spark, base_dir), store_id, n, pick)
 
 
 def stockout_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per store and product: days observed, days out of stock and the stock-out rate."""
     return inventory.stockout_days(read_stock(spark, base_dir))
 
 
 def store_assortment(spark: SparkSession, base_dir: str, store_id: str | None = None) -> DataFrame:
+    """The distinct products each store carries."""
     return inventory.store_assortment(read_stock(spark, base_dir), store_id)
 
 
 def store_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted distinct store ids."""
     return inventory.dimension_values(read_stock(spark, base_dir), "store_id")
 
 
 def product_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted distinct product ids."""
     return inventory.dimension_values(read_stock(spark, base_dir), "product_id")
 
 
@@ -128,139 +144,171 @@ def product_list(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_product_filter(
     spark: SparkSession, base_dir: str, store_id: str | None = HUB_STORE, product_id: str | None = None
 ) -> DataFrame:
+    """Observations of one store, one product, both or neither."""
     return _store_product_filter(read_stock(spark, base_dir), store_id, product_id)
 
 
 def recent_window(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Observations of the recent chart window (31 days ending on the latest date by default)."""
     return _recent_window(read_stock(spark, base_dir), start, end)
 
 
 def last_periods(spark: SparkSession, base_dir: str, grain: str = "week", n: int | None = None) -> DataFrame:
+    """Observations of the latest weeks (or months, years) that hold data."""
     return _last_periods(read_stock(spark, base_dir), grain, n)
 
 
 # -- sales -----------------------------------------------------------------------
 
 def revenue_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each observation's revenue: units sold times price, without the discount."""
     return sales.revenue_rows(read_stock(spark, base_dir))
 
 
 def revenue_by_store_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per store and category over all dates."""
     return sales.revenue_by_store_category(read_stock(spark, base_dir))
 
 
 def revenue_by_product_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per product and category over all dates."""
     return sales.revenue_by_product_category(read_stock(spark, base_dir))
 
 
 def revenue_share_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per category and its percentage of the total."""
     return sales.revenue_share_by_category(read_stock(spark, base_dir))
 
 
 def revenue_by_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per stored seasonality label."""
     return sales.revenue_by_seasonality(read_stock(spark, base_dir))
 
 
 def top_products_by_category(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The highest-revenue products of each category."""
     return sales.top_products_by_category(read_stock(spark, base_dir), n)
 
 
 def compact_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-and-category revenue with its short chart label (1.2K, 3.4M)."""
     return sales.compact_revenue_labels(read_stock(spark, base_dir))
 
 
 def revenue_yoy(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Revenue of the current and previous calendar year and the growth."""
     stock = read_stock(spark, base_dir)
     return sales.revenue_yoy(stock, _as_of_latest(stock, as_of))
 
 
 def period_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, units, mean revenue per period and mean price at day, week, month and year grain."""
     return sales.period_kpis(read_stock(spark, base_dir))
 
 
 def daily_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per day and category over the recent window."""
     return sales.revenue_by_period_category(read_stock(spark, base_dir), "day")
 
 
 def weekly_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per week and category over the latest four weeks with data."""
     return sales.revenue_by_period_category(read_stock(spark, base_dir), "week")
 
 
 def monthly_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per month and category over the latest twelve months with data."""
     return sales.revenue_by_period_category(read_stock(spark, base_dir), "month")
 
 
 def yearly_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per year and category over the latest three years with data."""
     return sales.revenue_by_period_category(read_stock(spark, base_dir), "year")
 
 
 def daily_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-over-day revenue change per category within the recent window."""
     return sales.revenue_change(read_stock(spark, base_dir), "day")
 
 
 def weekly_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Week-over-week revenue change per category."""
     return sales.revenue_change(read_stock(spark, base_dir), "week")
 
 
 def monthly_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month revenue change per category."""
     return sales.revenue_change(read_stock(spark, base_dir), "month")
 
 
 def yearly_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-over-year revenue change per category."""
     return sales.revenue_change(read_stock(spark, base_dir), "year")
 
 
 def daily_inventory_demand(
     spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT, safety_stock: int = 45
 ) -> DataFrame:
+    """Per day of the recent window: stock, forecast demand, reorder point and safety stock."""
     return inventory.daily_inventory_demand(read_stock(spark, base_dir), reorder_point, safety_stock)
 
 
 def daily_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of the recent window: units sold and ordered, with the mean daily units sold."""
     return inventory.daily_units(read_stock(spark, base_dir))
 
 
 # -- overview and profiles ---------------------------------------------------------
 
 def overview_report(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT, as_of=None) -> DataFrame:
+    """Overview counts, year-on-year revenue and data coverage in one row."""
     stock = read_stock(spark, base_dir)
     return reports.overview_report(stock, reorder_point, _as_of_latest(stock, as_of))
 
 
 def kpi_labels(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Overview card texts: inventory, last and current year revenue, growth."""
     stock = read_stock(spark, base_dir)
     return reports.kpi_labels(stock, _as_of_latest(stock, as_of))
 
 
 def data_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest date, row count and span of the history in days."""
     return profile.data_coverage(read_stock(spark, base_dir))
 
 
 def table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count, column names and first and last date of the inventory table."""
     return profile.table_summary(read_stock(spark, base_dir))
 
 
 def numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, std, min, exact quartiles and max of every measure column."""
     return profile.numeric_profile(read_stock(spark, base_dir))
 
 
 def approx_numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The numeric profile with approximate quartiles, for very large tables."""
     return profile.approx_numeric_profile(read_stock(spark, base_dir))
 
 
 def approx_distinct_products_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An estimate of the distinct products each store carries."""
     return profile.approx_distinct_products_by_store(read_stock(spark, base_dir))
 
 
 def approx_median_price_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An estimate of each category's median unit price."""
     return profile.approx_median_price_by_category(read_stock(spark, base_dir))
 
 
 def forecast_error_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean absolute error and bias of the given demand forecast per category."""
     return profile.forecast_error_by_category(read_stock(spark, base_dir))
 
 
 def period_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weeks, months and years that hold data, with their picker labels."""
     return profile.period_catalog(read_stock(spark, base_dir))
 
 
@@ -277,6 +325,7 @@ def json_records_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def demand_forecast_model(spark: SparkSession, base_dir: str, cutoff: str = "2024-10-01") -> DataFrame:
+    """Predicted daily units sold for every row from the cutoff on, learned from the rows before it."""
     return forecast.demand_forecast_model(read_stock(spark, base_dir), cutoff)
 
 
@@ -291,6 +340,7 @@ def rejected_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enrich_orders(spark: SparkSession, base_dir: str, pick: str = "first") -> DataFrame:
+    """Valid order requests as order lines with category, stock level and unit price."""
     return orders.enrich_orders(
         read_table(spark, base_dir, "order_requests"), read_stock(spark, base_dir), pick=pick
     )
@@ -311,34 +361,42 @@ def _order_log_run(spark: SparkSession, base_dir: str):
 
 
 def order_history_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows this run appends to the order history log."""
     return _order_log_run(spark, base_dir)[1]
 
 
 def order_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every request's outcome: rejected (with reason), already logged, or appended."""
     return _order_log_run(spark, base_dir)[0]
 
 
 def orders_in_transit_by_store(spark: SparkSession, base_dir: str, store_id: str | None = HUB_STORE) -> DataFrame:
+    """Shipments under way for one store, or all."""
     return orders.orders_in_transit_by_store(read_orders_in_transit(spark, base_dir), store_id)
 
 
 def replenishment_plan(spark: SparkSession, base_dir: str, trigger: int = 20, buffer: int = 20) -> DataFrame:
+    """Reorder quantities for current positions under a trigger level."""
     return orders.replenishment_plan(read_stock(spark, base_dir), trigger, buffer)
 
 
 def stock_with_inbound(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current positions with the units in transit to them and the projected level."""
     return orders.stock_with_inbound(read_stock(spark, base_dir), read_orders_in_transit(spark, base_dir))
 
 
 def reorder_candidates(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+    """Current positions under the reorder point with nothing in transit."""
     return orders.reorder_candidates(read_stock(spark, base_dir), read_orders_in_transit(spark, base_dir), reorder_point)
 
 
 def order_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per logged order: ordered, shipped and open quantity."""
     return orders.order_fulfilment(read_table(spark, base_dir, "order_history"), read_orders_in_transit(spark, base_dir))
 
 
 def vendor_monthly_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, units and value per vendor and month."""
     return orders.vendor_monthly_orders(read_table(spark, base_dir, "order_history"))
 
 
@@ -372,6 +430,7 @@ def snapshot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs added, removed and changed between consecutive accepted snapshots."""
     return snapshots.snapshot_row_changes(_manifest(spark, base_dir), _lines(spark, base_dir))
 
 
@@ -414,18 +473,22 @@ def run_snapshot_stream(spark: SparkSession, base_dir: str, reorder_point: int =
 
 
 def stream_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change event of every committed snapshot of the feed."""
     return run_snapshot_stream(spark, base_dir).read_events()
 
 
 def stream_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current inventory table: the newest committed snapshot's rows."""
     return run_snapshot_stream(spark, base_dir).read_current()
 
 
 def stream_snapshot_kpis(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+    """Stock KPIs of every committed snapshot."""
     return run_snapshot_stream(spark, base_dir, reorder_point).read_kpis()
 
 
 def stream_update_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One update message per line of every committed snapshot."""
     return run_snapshot_stream(spark, base_dir).read_messages()
 
 
