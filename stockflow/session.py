@@ -41,12 +41,14 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder.
 
-    Jobs that cut lineage or keep state write below this folder. It must be
-    visible to every executor, so no machine-local default is invented here.
+    Read from ``spark.checkpoint.dir``; when that is not set, the Spark
+    context's checkpoint folder (``SparkContext.setCheckpointDir``) is used.
+    It must be visible to every executor, so no machine-local default is
+    invented here.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for job state")
     return path.rstrip("/")

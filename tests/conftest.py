@@ -18,9 +18,9 @@ def scale_dir(name: str) -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="stockflow-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set(CHECKPOINT_CONF, path)
-        session.sparkContext.setCheckpointDir(path)
+    if not (session.conf.get(CHECKPOINT_CONF, None) or session.sparkContext.getCheckpointDir()):
+        # spark.checkpoint.dir cannot change on a running session; the
+        # context's checkpoint folder serves instead.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
