@@ -85,3 +85,21 @@ def test_orders_partition_the_requests(spark):
     v = orders.validate_requests(req, stock)
     assert v.count() == req.select("request_id").distinct().count()
     assert v.groupBy("request_id").count().where("count > 1").count() == 0
+
+
+def test_rewriting_a_snapshot_replaces_only_its_partition(spark):
+    import tempfile
+
+    base = scale_dir("sf0.001")
+    manifest, lines = read_table(spark, base, "snapshot_manifest"), read_table(spark, base, "snapshot_lines")
+    typed = snapshots.snapshot_ingest(manifest, lines)
+    ids = sorted(r.snapshot_id for r in typed.select("snapshot_id").distinct().collect())
+    path = tempfile.mkdtemp(prefix="rows-", dir="/tmp") + "/rows"
+    snapshots.write_snapshot_rows(typed, path)
+    before = {r.snapshot_id: r["count"] for r in spark.read.parquet(path).groupBy("snapshot_id").count().collect()}
+    # Reload the last snapshot twice: its partition is replaced, the others stay.
+    last = typed.where(F.col("snapshot_id") == ids[-1])
+    snapshots.write_snapshot_rows(last, path)
+    snapshots.write_snapshot_rows(last, path)
+    after = {r.snapshot_id: r["count"] for r in spark.read.parquet(path).groupBy("snapshot_id").count().collect()}
+    assert after == before and len(after) == len(ids)
