@@ -94,3 +94,17 @@ def test_forecast_at_most_the_pair_mean_error(spark, scale):
     )
     mae = forecast.mean_absolute_error(pred, stock).first().mae
     assert mae <= base + 1e-9
+
+
+def test_profiles_of_empty_columns_and_tables(spark):
+    from tests.fixtures import golden
+
+    g = golden(spark).withColumn("price", F.lit(None).cast("decimal(18,6)"))
+    for report in (profile.numeric_profile, profile.approx_numeric_profile):
+        rows = {r.column: r for r in report(g).collect()}
+        assert len(rows) == 7
+        p = rows["price"]
+        assert p["count"] == 0 and all(p[k] is None for k in ("mean", "std", "min", "p25", "p50", "p75", "max"))
+        assert rows["inventory_level"]["count"] == 10
+        empty = {r.column: r for r in report(g.limit(0)).collect()}
+        assert len(empty) == 7 and all(r["count"] == 0 and r["p50"] is None for r in empty.values())
