@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.benchmark_overlap import benchmark_overlap
 from stockflow.llm.html_text import extract_main_text
 from stockflow.llm.language import fit_language_model, identify_language
+from stockflow.llm.mixing import mix_sources
 from stockflow.llm.quality import clean_lines
 from stockflow.llm.tables import read_table
+from stockflow.llm.tokens import count_tokens, default_vocabulary_file, read_vocabulary
 
 
 def held_out(folds: int) -> Column:
@@ -31,3 +34,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     model = fit_language_model(documents.where(~held_out(4)))
     return identify_language(documents, model).select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Number of tokens of every document; the vocabulary file defaults to one in the folder TOKENIZER_DIR names."""
+    return count_tokens(read_table(spark, folder, "documents"), read_vocabulary(vocabulary_file or default_vocabulary_file()))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that also stand in a benchmark item, and a digest of the items matched."""
+    found = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the mix of sources takes from every document, repeats counted."""
+    mixed = mix_sources(read_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats")
