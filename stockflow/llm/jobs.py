@@ -9,6 +9,7 @@ from stockflow.llm.benchmark_overlap import benchmark_overlap
 from stockflow.llm.html_text import extract_main_text
 from stockflow.llm.language import fit_language_model, identify_language
 from stockflow.llm.mixing import mix_sources
+from stockflow.llm.near_duplicates import near_duplicates
 from stockflow.llm.quality import clean_lines
 from stockflow.llm.tables import read_table
 from stockflow.llm.tokens import count_tokens, default_vocabulary_file, read_vocabulary
@@ -58,3 +59,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix of sources takes from every document, repeats counted."""
     mixed = mix_sources(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates(read_table(spark, folder, "documents"))

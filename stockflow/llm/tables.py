@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.session import CHECKPOINT_CONF, new_work_dir
 
 
+PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    # Python tasks look for this package where the driver found it, unless the session names a path.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
