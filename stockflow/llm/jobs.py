@@ -11,6 +11,7 @@ from stockflow.llm.language import fit_language_model, identify_language
 from stockflow.llm.mixing import mix_sources
 from stockflow.llm.near_duplicates import near_duplicates
 from stockflow.llm.quality import clean_lines
+from stockflow.llm.repeated_lines import remove_repeated_lines
 from stockflow.llm.tables import read_table
 from stockflow.llm.tokens import count_tokens, default_vocabulary_file, read_vocabulary
 
@@ -64,3 +65,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the line runs that an earlier document has."""
+    return remove_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "text", "removed_lines")
