@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stockflow.llm.benchmark_overlap import benchmark_overlap
 from stockflow.llm.html_text import extract_main_text
 from stockflow.llm.language import fit_language_model, identify_language
+from stockflow.llm.language_model import fit_language_model as fit_word_model
+from stockflow.llm.language_model import score_documents
 from stockflow.llm.mixing import mix_sources
 from stockflow.llm.near_duplicates import near_duplicates
 from stockflow.llm.quality import clean_lines
@@ -70,3 +72,12 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the line runs that an earlier document has."""
     return remove_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model learnt from six sevenths of them."""
+    documents = read_table(spark, folder, "documents")
+    model = fit_word_model(documents.where(~held_out(7)))
+    return score_documents(documents, model).select(
+        "doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
+    )
