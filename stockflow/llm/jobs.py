@@ -14,6 +14,7 @@ from stockflow.llm.mixing import mix_sources
 from stockflow.llm.near_duplicates import near_duplicates
 from stockflow.llm.quality import clean_lines
 from stockflow.llm.repeated_lines import remove_repeated_lines
+from stockflow.llm.repeated_passages import remove_repeated_passages
 from stockflow.llm.tables import read_table
 from stockflow.llm.tokens import count_tokens, default_vocabulary_file, read_vocabulary
 
@@ -81,3 +82,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_documents(documents, model).select(
         "doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere, as figures and a digest."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"))
