@@ -12,13 +12,14 @@ by word confirms the match.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from stockflow.llm.tables import written
 from stockflow.llm.textbytes import LOWER, Block, SpanHashes, blocks, marked_bytes, window_hashes, words
@@ -99,8 +100,8 @@ def build_patterns(items: pa.Table, window: int = WINDOW_WORDS) -> list[Patterns
     ]
 
 
-def search(documents: DataFrame, patterns: list[Patterns]) -> DataFrame:
-    """doc_id, n_words, the spans of words that lie in matches, and the items matched."""
+def search(documents: DataFrame, patterns: list[Patterns], carry: Sequence[str] = ()) -> DataFrame:
+    """doc_id, the columns to carry, n_words, the spans of words that lie in matches, and the items matched."""
     shared = documents.sparkSession.sparkContext.broadcast(patterns)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,18 +127,18 @@ def search(documents: DataFrame, patterns: list[Patterns]) -> DataFrame:
             edges = np.concatenate([[0], np.cumsum(per_row_spans)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    block.rows.column("doc_id"),
+                    *(block.rows.column(c) for c in ("doc_id", *carry)),
                     pa.array(per_row, pa.int64()),
                     pa.array([spans[a:b].tolist() for a, b in zip(edges, edges[1:], strict=False)], pa.list_(pa.list_(pa.int64()))),
                     pa.array([sorted(found) for found in items], pa.list_(pa.string())),
                 ],
-                ["doc_id", "n_words", "spans", "items"],
+                schema.names,
             )
 
-    source = documents.select("doc_id", "text")
-    return source.mapInArrow(
-        find, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, n_words bigint, spans array<array<bigint>>, items array<string>"
-    )
+    source = documents.select("doc_id", "text", *carry)
+    schema = StructType([source.schema[c] for c in ("doc_id", *carry)]).add("n_words", LongType())
+    schema = schema.add("spans", ArrayType(ArrayType(LongType()))).add("items", ArrayType(StringType()))
+    return source.mapInArrow(find, schema)
 
 
 def words_covered(spans: Column) -> Column:
@@ -153,8 +154,14 @@ def words_covered(spans: Column) -> Column:
     )
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, pass_characters: int = PASS_CHARACTERS) -> DataFrame:
-    """Words of each document that also stand in the benchmark: doc_id, n_words, n_hit, items.
+def benchmark_overlap(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    carry: Sequence[str] = (),
+    window: int = WINDOW_WORDS,
+    pass_characters: int = PASS_CHARACTERS,
+) -> DataFrame:
+    """Words of each document that also stand in the benchmark: doc_id, the columns to carry, n_words, n_hit, items.
 
     Takes doc_id and text of the documents, item_id and text of the benchmark;
     other columns are ignored. Null texts have no words. A document's word is
@@ -168,13 +175,16 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     found = []
     for number in range(passes):
         part = items if passes == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        hits = search(documents, build_patterns(part.toArrow(), window))
+        hits = search(documents, build_patterns(part.toArrow(), window), () if number else carry)
         found.append(hits if passes == 1 else written(hits, "benchmark-overlap"))
     hits = found[0]
     if passes > 1:
         for more in found[1:]:
-            hits = hits.unionByName(more)
+            hits = hits.unionByName(more, allowMissingColumns=True)
         hits = hits.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
+            *(F.first(c, ignorenulls=True).alias(c) for c in carry),
+            F.max("n_words").alias("n_words"),
+            F.flatten(F.collect_list("spans")).alias("spans"),
+            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
         )
-    return hits.select("doc_id", "n_words", words_covered("spans").alias("n_hit"), F.array_sort("items").alias("items"))
+    return hits.select("doc_id", *carry, "n_words", words_covered("spans").alias("n_hit"), F.array_sort("items").alias("items"))

@@ -10,13 +10,14 @@ as ambiguous.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockflow.llm.textbytes import LOWER, Block, blocks
 
@@ -128,8 +129,8 @@ def fit_language_model(documents: DataFrame, training_rows: int = TRAINING_ROWS)
     return LanguageModel(languages, code, np.log([plus / minus for plus, minus in sides]).astype(np.float32))
 
 
-def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The language of every document: doc_id, lang_pred, score and ambiguous.
+def identify_language(documents: DataFrame, model: LanguageModel, carry: Sequence[str] = ()) -> DataFrame:
+    """The language of every document: doc_id, the columns to carry, lang_pred, score and ambiguous.
 
     Only the text is looked at. A text that is null or has no letter is `und`
     with score 0. score is the probability of the chosen language; ambiguous
@@ -155,13 +156,14 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             ambiguous = lettered & (ordered[:, -1] - (ordered[:, -2] if ordered.shape[1] > 1 else 0) < CLEAR_MARGIN)
             yield pa.RecordBatch.from_arrays(
                 [
-                    block.rows.column("doc_id"),
+                    *(block.rows.column(c) for c in ("doc_id", *carry)),
                     pa.array(names[best], pa.string()),
                     pa.array(np.where(lettered, ordered[:, -1], 0.0)),
                     pa.array(ambiguous),
                 ],
-                ["doc_id", "lang_pred", "score", "ambiguous"],
+                schema.names,
             )
 
-    source = documents.select("doc_id", "text")
-    return source.mapInArrow(predict, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, ambiguous boolean")
+    source = documents.select("doc_id", "text", *carry)
+    schema = StructType([source.schema[c] for c in ("doc_id", *carry)]).add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    return source.mapInArrow(predict, schema)
