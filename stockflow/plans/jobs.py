@@ -24,7 +24,7 @@ from stockflow.sources import json_records
 from stockflow.sources.tables import read_orders_in_transit, read_stock, read_table, table_path
 from stockflow.streaming import snapshots
 from stockflow.streaming.publish import next_snapshot_id, publish_snapshot
-from stockflow.streaming.stream import SnapshotStream, lines_from_table, report_refresh
+from stockflow.streaming.stream import SnapshotStream, lines_from_table
 
 # Store-level reports open on the hub store, which is stocked in every region.
 HUB_STORE = "S0001"
@@ -444,57 +444,59 @@ def fresh_snapshot(spark: SparkSession, base_dir: str, as_of=None, ttl_seconds:
 
 # Category stock is refreshed for every committed snapshot of the jobs' streams.
 _STREAM_REPORTS = {"category_stock": snapshots.snapshot_category_stock}
-_STREAMS: dict[tuple[str, str, int], SnapshotStream] = {}
+_STREAMS: dict[tuple, SnapshotStream] = {}
 
 
-def run_snapshot_stream(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> SnapshotStream:
+def run_snapshot_stream(
+    spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT, state_dir: str | None = None
+) -> SnapshotStream:
     """Follow the manifest of ``base_dir`` up to its end.
 
-    Within one Spark application there is one stream per folder and reorder
-    point: later calls restart it from its checkpoint, which processes only
-    snapshots published since. A new application starts from a fresh state
-    folder below the shared checkpoint folder.
+    With a ``state_dir``, the stream resumes from what earlier runs left there,
+    those of other applications included. Without one, each application has one
+    stream per folder and reorder point, in a fresh folder below the shared
+    checkpoint folder.
     """
-    key = (spark.sparkContext.applicationId, base_dir, reorder_point)
-    stream = _STREAMS.get(key)
-    if stream is None:
-        state = new_work_dir(spark, "snapshot_stream")
-        stream = SnapshotStream(
+    key = (spark.sparkContext.applicationId, base_dir, reorder_point, state_dir)
+    if key not in _STREAMS:
+        _STREAMS[key] = SnapshotStream(
             spark,
             manifest_path=table_path(base_dir, "snapshot_manifest"),
-            lines_loader=lines_from_table(_lines(spark, base_dir)),
-            state_dir=state,
+            lines_loader=lines_from_table(lambda: _lines(spark, base_dir)),
+            state_dir=state_dir or new_work_dir(spark, "snapshot_stream"),
             reorder_point=reorder_point,
-            subscribers=[report_refresh(f"{state}/reports", _STREAM_REPORTS)],
+            reports=_STREAM_REPORTS,
         )
-        _STREAMS[key] = stream
+    stream = _STREAMS[key]
     stream.run_available()
     return stream
 
 
-def stream_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_change_summary(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The change event of every committed snapshot of the feed."""
-    return run_snapshot_stream(spark, base_dir).read_events()
+    return run_snapshot_stream(spark, base_dir, state_dir=state_dir).read_events()
 
 
-def stream_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_latest_snapshot(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """The current inventory table: the newest committed snapshot's rows."""
-    return run_snapshot_stream(spark, base_dir).read_current()
+    return run_snapshot_stream(spark, base_dir, state_dir=state_dir).read_current()
 
 
-def stream_snapshot_kpis(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+def stream_snapshot_kpis(
+    spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT, state_dir: str | None = None
+) -> DataFrame:
     """Stock KPIs of every committed snapshot."""
-    return run_snapshot_stream(spark, base_dir, reorder_point).read_kpis()
+    return run_snapshot_stream(spark, base_dir, reorder_point, state_dir).read_kpis()
 
 
-def stream_update_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_update_messages(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """One update message per line of every committed snapshot."""
-    return run_snapshot_stream(spark, base_dir).read_messages()
+    return run_snapshot_stream(spark, base_dir, state_dir=state_dir).read_messages()
 
 
-def stream_category_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_category_stock(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stock per category of every committed snapshot, refreshed by the stream."""
-    stream = run_snapshot_stream(spark, base_dir)
+    stream = run_snapshot_stream(spark, base_dir, state_dir=state_dir)
     table = spark.read.parquet(f"{stream.state_dir}/reports/category_stock").withColumn(
         "snapshot_id", F.col("snapshot_id").cast("bigint")
     )

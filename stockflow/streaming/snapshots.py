@@ -133,7 +133,7 @@ def change_events(
     first_snapshot_id: Column,
     low_threshold: int = DEFAULT_CHANGE_LOW_THRESHOLD,
 ) -> DataFrame:
-    """One change event per accepted snapshot with lines.
+    """One change event per accepted snapshot; one without lines has zero rows.
 
     The snapshot ``first_snapshot_id`` is the 'initial_load'; others are
     'update' events with low and out-of-stock line counts of that snapshot
@@ -145,13 +145,13 @@ def change_events(
         F.count_if(is_out()).alias("out"),
     )
     initial = F.col("snapshot_id") == first_snapshot_id
-    return accepted.join(counts, "snapshot_id").select(
+    return accepted.join(counts, "snapshot_id", "left").select(
         "snapshot_id",
         "published_at",
         F.when(initial, F.lit("initial_load")).otherwise(F.lit("update")).alias("event_type"),
-        "rows",
-        F.when(~initial, F.col("low")).alias("low_stock"),
-        F.when(~initial, F.col("out")).alias("out_of_stock"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.when(~initial, F.coalesce("low", F.lit(0))).alias("low_stock"),
+        F.when(~initial, F.coalesce("out", F.lit(0))).alias("out_of_stock"),
     )
 
 
@@ -163,10 +163,14 @@ def change_summary(manifest: DataFrame, lines: DataFrame, low_threshold: int = D
     return change_events(typed, accepted, first, low_threshold)
 
 
-def snapshot_kpis(typed: DataFrame, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
-    """Per snapshot, the stock KPIs over each pair's latest line (ties to the later line)."""
+def snapshot_kpis(typed: DataFrame, reorder_point: int = DEFAULT_REORDER_POINT, snapshots: DataFrame | None = None) -> DataFrame:
+    """Per snapshot, the stock KPIs over each pair's latest line (ties to the later line).
+
+    Snapshots without a line that names both store and product have no row,
+    unless ``snapshots`` lists them; then their KPIs are zero.
+    """
     pos = latest_position(typed, keys=("snapshot_id", "store_id", "product_id"), order_col="line_no")
-    return pos.groupBy("snapshot_id").agg(
+    kpis = pos.groupBy("snapshot_id").agg(
         F.count_distinct("store_id").alias("total_stores"),
         F.count_distinct("product_id").alias("total_products"),
         F.coalesce(F.sum("inventory_level"), F.lit(0)).cast("bigint").alias("total_inventory"),
@@ -174,6 +178,7 @@ def snapshot_kpis(typed: DataFrame, reorder_point: int = DEFAULT_REORDER_POINT)
         F.count_if(is_out()).alias("out_of_stock"),
         revenue_total(revenue()).alias("total_revenue"),
     )
+    return kpis if snapshots is None else snapshots.select("snapshot_id").join(kpis, "snapshot_id", "left").na.fill(0)
 
 
 def snapshot_category_stock(typed: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 The manifest (one line per published snapshot) is read as a file stream. Each
 micro-batch is handled set-wise by ``foreachBatch``:
 
-1. header gate; snapshots at or below the last committed id are stale and skipped,
-2. rejected snapshots (and accepted ones without lines) go to ``rejects``,
+1. header gate; snapshots that are committed already are skipped,
+2. rejected snapshots, and those whose file cannot be read, go to ``rejects``,
 3. the accepted snapshots' lines are typed once and written to ``rows``,
-4. the per-snapshot reports (KPIs, update messages, subscribers) read those rows,
-5. the change events are written last to ``events``: the commit marker.
+4. the per-snapshot reports (KPIs, update messages, batch reports) read those rows,
+5. the change events are written last to ``events``: each snapshot's own commit marker.
+
+Snapshots may arrive in any order. When one arrives with a lower id than the
+first so far, the former first is reported again, as an update.
 
 Every table is partitioned by ``snapshot_id`` and written with dynamic
 partition overwrite, so a replayed micro-batch (``foreachBatch`` is
@@ -18,11 +21,12 @@ snapshot that dropped them.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.schema import (
@@ -43,17 +47,30 @@ Subscriber = Callable[[DataFrame, DataFrame], None]
 EVENT_DDL = (
     "snapshot_id bigint, published_at timestamp, event_type string, rows bigint, low_stock bigint, out_of_stock bigint"
 )
-LinesLoader = Callable[[DataFrame], DataFrame]
+KPI_DDL = (
+    "snapshot_id bigint, total_stores bigint, total_products bigint, total_inventory bigint,"
+    " low_stock bigint, out_of_stock bigint, total_revenue double"
+)
+MESSAGE_DDL = "snapshot_id bigint, line_no bigint, message string"
+REJECT_DDL = "snapshot_id bigint, published_at timestamp, reason string, missing array<string>"
+
+# Takes the accepted snapshots of a micro-batch; gives their raw lines and the ids whose file cannot be read.
+LinesLoader = Callable[[DataFrame], tuple[DataFrame, set[int]]]
+
 
+def lines_from_table(lines: DataFrame | Callable[[], DataFrame]) -> LinesLoader:
+    """Raw lines looked up in a table of snapshot lines, by snapshot id.
 
-def lines_from_table(lines: DataFrame) -> LinesLoader:
-    """Raw lines looked up in a table of snapshot lines, by snapshot id."""
+    Other processes may add lines while the stream runs. Pass a function that
+    opens the table, and every micro-batch sees what is there by then.
+    """
 
-    def load(accepted: DataFrame) -> DataFrame:
+    def load(accepted: DataFrame) -> tuple[DataFrame, set[int]]:
         # The accepted snapshots of a micro-batch come from the driver: a
         # small literal filter, never a join on the snapshot id.
         ids = [r.snapshot_id for r in accepted.select("snapshot_id").collect()]
-        return lines.where(F.col("snapshot_id").isin(ids))
+        table = lines() if callable(lines) else lines
+        return table.where(F.col("snapshot_id").isin(ids)), set()
 
     return load
 
@@ -86,20 +103,19 @@ def lines_from_csv(spark: SparkSession, multi_line: bool = True) -> LinesLoader:
     good snapshot stays current."""
     from stockflow.sources.csv import read_inventory_csv
 
-    def load(accepted: DataFrame) -> DataFrame:
+    def load(accepted: DataFrame) -> tuple[DataFrame, set[int]]:
         # One manifest line per snapshot of the micro-batch: metadata.
-        parts = []
+        parts, unreadable = [], set()
         for r in accepted.select("snapshot_id", "path").collect():
             try:
                 parts.append(read_inventory_csv(spark, r.path, r.snapshot_id, multi_line))
             except (FileNotFoundError, ValueError):
                 log.warning("snapshot %s: file %s is missing or empty; not loaded", r.snapshot_id, r.path)
-        if not parts:
-            return spark.createDataFrame([], SNAPSHOT_LINE_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
+                unreadable.add(r.snapshot_id)
+        out = spark.createDataFrame([], SNAPSHOT_LINE_SCHEMA)
+        for p in parts:
             out = out.unionByName(p)
-        return out
+        return out, unreadable
 
     return load
 
@@ -120,7 +136,11 @@ class SnapshotStreamTables:
 
 @dataclass
 class SnapshotStream:
-    """A snapshot-following job. ``start`` runs it; the ``read_*`` methods give its results."""
+    """A snapshot-following job. ``start`` runs it; the ``read_*`` methods give its results.
+
+    ``reports`` are recomputed from each snapshot before it counts as committed.
+    ``subscribers`` are told of it as well, but their failures are only logged.
+    """
 
     spark: SparkSession
     manifest_path: str
@@ -128,6 +148,7 @@ class SnapshotStream:
     state_dir: str
     reorder_point: int = DEFAULT_REORDER_POINT
     low_threshold: int = DEFAULT_CHANGE_LOW_THRESHOLD
+    reports: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     subscribers: Sequence[Subscriber] = field(default_factory=list)
     kafka_options: dict | None = None
     topic: str = "inventory_updates"
@@ -145,76 +166,61 @@ class SnapshotStream:
             .parquet(self.tables.table(name))
         )
 
-    def _read(self, name: str) -> DataFrame | None:
+    def _read(self, name: str, schema) -> DataFrame:
+        """A state table; without rows as long as nothing has been written to it."""
         path = self.tables.table(name)
         if not path_exists(self.spark, path):
-            return None
-        # Partition values are inferred as INT; the ids are BIGINT.
-        return self.spark.read.parquet(path).withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
-
-    def _committed(self) -> tuple[int | None, int | None]:
-        events = self._read("events")
-        if events is None:
-            return None, None
-        row = events.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
-        return row[0], row[1]
+            return self.spark.createDataFrame([], schema)
+        read = self.spark.read.schema(schema).parquet(path)
+        return read.select(*self.spark.createDataFrame([], schema).columns)
 
     # -- one micro-batch -----------------------------------------------------
     def process_batch(self, manifest_batch: DataFrame, batch_id: int) -> None:
-        first_committed, last_committed = self._committed()
-        gate = schema_gate(manifest_batch)
-        if last_committed is not None:
-            gate = gate.where(F.col("snapshot_id") > last_committed)
         # The gate has one row per snapshot of this batch: metadata, not data.
-        gate_rows = gate.collect()
-        if not gate_rows:
-            return
-        rejected = [(r.snapshot_id, r.published_at, "missing_columns", list(r.missing)) for r in gate_rows if not r.accepted]
-        accepted = sorted((r.snapshot_id, r.published_at) for r in gate_rows if r.accepted)
-        paths = {
-            r.snapshot_id: r.path
-            for r in manifest_batch.select("snapshot_id", "path").dropDuplicates(["snapshot_id"]).collect()
-        }
-        acc_df = self.spark.createDataFrame(
-            [(sid, ts, paths[sid]) for sid, ts in accepted], "snapshot_id bigint, published_at timestamp, path string"
-        )
-
-        typed = type_lines(self.lines_loader(acc_df)) if accepted else None
-        if typed is not None:
-            self._write(typed, "rows")
-        ids = [a[0] for a in accepted]
-        rows = self._read("rows")
-        rows = rows.where(F.col("snapshot_id").isin(ids)) if rows is not None and ids else None
-        # Change events: one row per snapshot with lines, fetched once and then
-        # used as metadata (which snapshots loaded, and the broadcast side of
-        # the update messages).
-        event_rows = []
-        if rows is not None:
-            first = F.lit(first_committed) if first_committed is not None else F.min("snapshot_id").over(Window.partitionBy())
-            event_rows = change_events(rows, acc_df.drop("path"), first, self.low_threshold).collect()
-        loaded = {r.snapshot_id for r in event_rows}
-        rejected += [(sid, ts, "empty", []) for sid, ts in accepted if sid not in loaded]
+        gate = {r.snapshot_id: r for r in schema_gate(manifest_batch).collect()}
+        committed = self._read("events", EVENT_DDL)
+        for r in committed.where(F.col("snapshot_id").isin(list(gate))).collect():
+            del gate[r.snapshot_id]
+        rejected = [(r.snapshot_id, r.published_at, "missing_columns", list(r.missing)) for r in gate.values() if not r.accepted]
+        accepted = {r.snapshot_id: r.published_at for r in gate.values() if r.accepted}
+        if accepted:
+            paths = manifest_batch.where(F.col("snapshot_id").isin(list(accepted))).dropDuplicates(["snapshot_id"])
+            lines, unreadable = self.lines_loader(paths.select("snapshot_id", "published_at", "path"))
+            self._write(type_lines(lines), "rows")
+            rejected += [(sid, accepted.pop(sid), "empty", []) for sid in sorted(unreadable)]
         if rejected:
-            self._write(
-                self.spark.createDataFrame(
-                    rejected, "snapshot_id bigint, published_at timestamp, reason string, missing array<string>"
-                ),
-                "rejects",
-            )
-        if not loaded:
-            return
-        events = self.spark.createDataFrame(event_rows, EVENT_DDL)
-        self._write(snapshot_kpis(rows, self.reorder_point), "kpis")
-        messages = update_messages(rows, events)
-        self._write(messages, "messages")
+            self._write(self.spark.createDataFrame(rejected, REJECT_DDL), "rejects")
+        known = committed.agg(F.min("snapshot_id")).first()[0]
+        first = min([*accepted, *([] if known is None else [known])], default=None)
+        if accepted:
+            self._report(accepted, first)
+        # A late snapshot can take the first place. This also finds what a run that broke off has left.
+        former = self._read("events", EVENT_DDL).where((F.col("event_type") == "initial_load") & (F.col("snapshot_id") != first))
+        former = {r.snapshot_id: r.published_at for r in former.collect()} if first is not None else {}
+        if former:
+            self._report(former, first)
+
+    def _report(self, snapshots: dict[int, dt.datetime], first: int) -> None:
+        """Write every report of the given snapshots (id and publication time), and at last their events."""
+        listed = self.spark.createDataFrame(sorted(snapshots.items()), "snapshot_id bigint, published_at timestamp")
+        rows = self._read("rows", type_lines_schema(self.spark)).where(F.col("snapshot_id").isin(list(snapshots)))
+        # One event per snapshot, fetched once: it is also the broadcast side of the messages.
+        events = self.spark.createDataFrame(change_events(rows, listed, F.lit(first), self.low_threshold).collect(), EVENT_DDL)
+        self._write(snapshot_kpis(rows, self.reorder_point, listed), "kpis")
+        self._write(update_messages(rows, events), f"topics/{self.topic}")
         if self.kafka_options:
             (
-                messages.select(F.col("snapshot_id").cast("string").alias("key"), F.col("message").alias("value"))
+                self._read(f"topics/{self.topic}", MESSAGE_DDL)
+                .where(F.col("snapshot_id").isin(list(snapshots)))
+                .select(F.col("snapshot_id").cast("string").alias("key"), F.col("message").alias("value"))
                 .write.format("kafka")
                 .options(**self.kafka_options)
                 .option("topic", self.topic)
                 .save()
             )
+        if self.reports:
+            # A failure here stops the batch before its events are written, so the reports are redone.
+            report_refresh(f"{self.state_dir}/reports", self.reports)(rows, events)
         for sub in self.subscribers:
             try:
                 sub(rows, events)
@@ -247,32 +253,22 @@ class SnapshotStream:
 
     # -- results -------------------------------------------------------------
     def read_events(self) -> DataFrame:
-        return self._read_or_empty("events", EVENT_DDL)
+        return self._read("events", EVENT_DDL)
 
     def read_kpis(self) -> DataFrame:
-        return self.committed_only(
-            self._read_or_empty(
-                "kpis",
-                "snapshot_id bigint, total_stores bigint, total_products bigint, total_inventory bigint, low_stock bigint, out_of_stock bigint, total_revenue double",
-            )
-        )
+        return self.committed_only(self._read("kpis", KPI_DDL))
 
     def read_messages(self) -> DataFrame:
-        return self.committed_only(
-            self._read_or_empty("messages", "snapshot_id bigint, line_no bigint, message string")
-        )
+        """The messages of the topic, which lie under a folder of its name."""
+        return self.committed_only(self._read(f"topics/{self.topic}", MESSAGE_DDL))
 
     def read_rejects(self) -> DataFrame:
-        return self._read_or_empty(
-            "rejects", "snapshot_id bigint, published_at timestamp, reason string, missing array<string>"
-        )
+        return self._read("rejects", REJECT_DDL)
 
     def read_current(self) -> DataFrame:
         """Rows of the highest committed snapshot: the current inventory table."""
         latest = self.read_events().select(F.max("snapshot_id")).scalar()
-        rows = self._read("rows")
-        if rows is None:
-            return self.spark.createDataFrame([], type_lines_schema(self.spark))
+        rows = self._read("rows", type_lines_schema(self.spark))
         return rows.where(F.col("snapshot_id") == latest).select(*SNAPSHOT_ROW_COLUMNS)
 
     def read_fresh(self, as_of, ttl_seconds: int = 3600) -> DataFrame:
@@ -290,13 +286,6 @@ class SnapshotStream:
         """Rows of committed snapshots only (those with a change event)."""
         return semi_join_small(df, self.read_events().select("snapshot_id"), "snapshot_id")
 
-    def _read_or_empty(self, name: str, ddl: str) -> DataFrame:
-        df = self._read(name)
-        if df is None:
-            return self.spark.createDataFrame([], ddl)
-        cols = [c.strip().split(" ")[0] for c in ddl.split(",")]
-        return df.select(*cols)
-
 
 def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream reads folders: a single manifest file is followed through

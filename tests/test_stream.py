@@ -228,3 +228,98 @@ def test_stream_reads_snapshot_files_named_in_the_manifest(spark):
     assert ev == {1: ("initial_load", 3, None, None), 3: ("update", 2, 2, 2)}
     assert {r.snapshot_id: r.reason for r in s.read_rejects().collect()} == {2: "empty"}
     assert s.read_current().count() == 2
+
+
+@pytest.mark.parametrize("order", [[4, 3, 2, 1], [1, 3, 2], [3, 1, 4, 2]])
+def test_no_snapshot_is_lost_whatever_the_order(spark, order):
+    lines = spark.createDataFrame([x for i in order for x in raw_lines(i, GOLDEN_ROWS[: i + 1])], SNAPSHOT_LINE_SCHEMA)
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    stream = SnapshotStream(spark, f"{root}/manifest", lines_from_table(lines), f"{root}/state", max_files_per_trigger=2)
+    for i in order[:-1]:
+        write_manifest(spark, f"{root}/manifest", [(i, T0, "", REQUIRED_HEADERS)], f"part{i}")
+    stream.run_available()
+    write_manifest(spark, f"{root}/manifest", [(order[-1], T0, "", REQUIRED_HEADERS)], "late")
+    stream.run_available()
+    # Levels of the first five lines: 200, 50, 90, 100, 0.
+    low = {1: None, 2: 0, 3: 0, 4: 1}
+    expected = [(i, "update" if i > 1 else "initial_load", i + 1, low[i], low[i]) for i in sorted(order)]
+    found = stream.read_events().orderBy("snapshot_id").select("snapshot_id", "event_type", "rows", "low_stock", "out_of_stock")
+    assert [tuple(r) for r in found.collect()] == expected
+    messages = stream.read_messages().collect()
+    assert len(messages) == sum(i + 1 for i in order)
+    assert {r.snapshot_id for r in messages if json.loads(r.message)["changes"]["event_type"] == "initial_load"} == {1}
+
+
+def test_replay_after_some_events_were_written(spark):
+    lines = spark.createDataFrame([x for i in (1, 2, 3) for x in raw_lines(i, GOLDEN_ROWS[:2])], SNAPSHOT_LINE_SCHEMA)
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    stream = make_stream(spark, f"{root}/manifest", lines, f"{root}/state")
+    manifest = spark.createDataFrame([(i, T0, "", REQUIRED_HEADERS) for i in (1, 2, 3)], MANIFEST_SCHEMA)
+    # The run breaks off when only the last snapshot's event is in place.
+    stream.process_batch(manifest.where("snapshot_id = 3"), 0)
+    stream.process_batch(manifest, 0)
+    events = stream.read_events().orderBy("snapshot_id").collect()
+    assert [(r.snapshot_id, r.event_type) for r in events] == [(1, "initial_load"), (2, "update"), (3, "update")]
+
+
+def test_snapshots_without_lines_have_zero_rows(spark):
+    lines = spark.createDataFrame(raw_lines(2, GOLDEN_ROWS[:1]), SNAPSHOT_LINE_SCHEMA)
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    stream = make_stream(spark, f"{root}/manifest", lines, f"{root}/state")
+    write_manifest(spark, f"{root}/manifest", [(i, T0, "", REQUIRED_HEADERS) for i in (1, 2, 3)], "part1")
+    stream.run_available()
+    events = stream.read_events().orderBy("snapshot_id").collect()
+    assert [(r.event_type, r.rows, r.low_stock) for r in events] == [("initial_load", 0, None), ("update", 1, 0), ("update", 0, 0)]
+    kpis = stream.read_kpis().orderBy("snapshot_id").collect()
+    assert [tuple(r) for r in kpis] == [(1, 0, 0, 0, 0, 0, 0.0), (2, 1, 1, 200, 0, 0, 100.0), (3, 0, 0, 0, 0, 0, 0.0)]
+    assert stream.read_current().count() == 0  # the newest snapshot is empty
+
+
+def test_missing_first_file_and_rejected_snapshots(spark):
+    from stockflow.streaming.stream import lines_from_csv
+
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    rows = [(1, T0, f"{root}/never-written.csv", REQUIRED_HEADERS), (2, T0, f"{root}/x.csv", ["Date"])]
+    write_manifest(spark, f"{root}/manifest", rows, "part1")
+    stream = SnapshotStream(spark, f"{root}/manifest", lines_from_csv(spark), f"{root}/state")
+    stream.run_available()
+    assert {r.snapshot_id: r.reason for r in stream.read_rejects().collect()} == {1: "empty", 2: "missing_columns"}
+    assert stream.read_events().count() == stream.read_current().count() == stream.read_messages().count() == 0
+
+
+def test_failed_report_keeps_a_snapshot_from_being_committed(spark):
+    lines = spark.createDataFrame(raw_lines(1, GOLDEN_ROWS), SNAPSHOT_LINE_SCHEMA)
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    failures = ["report failure made up for the test"]
+
+    def levels(rows):
+        if failures:
+            raise RuntimeError(failures.pop())
+        return rows.groupBy("snapshot_id").agg(F.sum("inventory_level").alias("level"))
+
+    stream = SnapshotStream(spark, f"{root}/manifest", lines_from_table(lines), f"{root}/state", reports={"levels": levels})
+    manifest = spark.createDataFrame([(1, T0, "", REQUIRED_HEADERS)], MANIFEST_SCHEMA)
+    with pytest.raises(RuntimeError):
+        stream.process_batch(manifest, 0)
+    assert stream.read_events().count() == 0
+    stream.process_batch(manifest, 0)
+    assert spark.read.parquet(f"{root}/state/reports/levels").first().level == 1049
+
+
+def test_stream_resumes_from_its_state_folder(spark):
+    from stockflow.plans import jobs
+
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+
+    def add(i):
+        write_manifest(spark, f"{root}/snapshot_manifest.parquet", [(i, T0, "", REQUIRED_HEADERS)], f"part{i}")
+        lines = spark.createDataFrame(raw_lines(i, GOLDEN_ROWS[:i]), SNAPSHOT_LINE_SCHEMA)
+        lines.write.mode("append").parquet(f"{root}/snapshot_lines.parquet")
+
+    add(1)
+    assert jobs.stream_latest_snapshot(spark, root, state_dir=f"{root}/state").count() == 1
+    add(2)  # another process adds a snapshot and its lines between two calls
+    assert jobs.stream_latest_snapshot(spark, root, state_dir=f"{root}/state").count() == 2
+    jobs._STREAMS.clear()  # as in a new application
+    add(3)
+    assert [r.rows for r in jobs.stream_change_summary(spark, root, state_dir=f"{root}/state").orderBy("snapshot_id").collect()] == [1, 2, 3]
