@@ -33,10 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, and the smallest nodes themselves, are not listed.
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     while True:
         links = written(_towards_smallest(_towards_smallest(links, both_ways=True), both_ways=False), "components")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            links.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        )
+        # Done when each node has one link up and none of these has links from below.
+        if ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or (up = 1 and down = 1)").isEmpty():
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before = now

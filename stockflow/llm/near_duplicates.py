@@ -7,7 +7,7 @@ documents agree in a register with their probability Jaccard similarity.
 Arrivals are only followed until all registers are filled.
 
 Documents that agree in a whole band of registers are compared with the band's
-hub by their exact Jaccard similarity, and the links form the classes.
+hubs by their exact Jaccard similarity, and the links form the classes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import connected_components
@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 #: At similarity 0.8, 20 bands of 4 registers miss 3 pairs in 100,000.
 BANDS = 20
 BAND_REGISTERS = 4
+#: Members of a band that all its other members are compared with at once.
+HUBS = 3
 
 _STEP = 0xD1342543DE82EF95
 
@@ -139,15 +141,19 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     return source.mapInArrow(collect, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, shingles array<int>")
 
 
-def hub_links(members: DataFrame) -> DataFrame:
-    """Link the members of each band to its hub: a and b.
+def hub_links(members: DataFrame, hubs: int = HUBS) -> DataFrame:
+    """Link the members of each band to its hubs: a and b.
 
-    Takes key, id and rank, the number of texts that id meets in all its bands.
-    The hub has the highest rank: of near copies of one text, the text itself
-    resembles the others most. Bands of one member give no link.
+    Takes key, id, rank, the number of texts that id meets in all its bands, and
+    class. Hubs have the highest ranks: of near copies of one text, the text
+    itself resembles the others most. Members of one class need no link. Each
+    task passes on a band's best candidates only, so no band is gathered anywhere.
     """
-    hubs = members.groupBy("key").agg(F.max(F.struct("rank", "id"))["id"].alias("hub"), F.count("*").alias("n")).where("n > 1")
-    return members.join(hubs.select("key", "hub"), "key").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    best = Window.partitionBy("key").orderBy(F.desc("rank"), F.desc("id"))
+    chosen = members.withColumn("place", F.row_number().over(best)).where(F.col("place") <= hubs)
+    chosen = chosen.select("key", F.col("id").alias("b"), F.col("rank").alias("hub_rank"), F.col("class").alias("hub_class"))
+    above = (F.col("hub_rank") > F.col("rank")) | ((F.col("hub_rank") == F.col("rank")) & (F.col("b") > F.col("id")))
+    return members.join(chosen, "key").where(above & (F.col("class") != F.col("hub_class"))).select(F.col("id").alias("a"), "b").distinct()
 
 
 def similar_links(links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -174,8 +180,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     Equal texts are joined into one representative before any comparison, so
     a group of copies costs no more than one text. In each band, all texts are
-    compared with its hub. Those that the links leave in another class than the
-    hub's are compared with a hub of their own, until that finds nothing new.
+    compared with its hubs. Those that the links leave in another class than the
+    first hub's are compared with hubs of their own, until that finds nothing new.
+    Two near duplicates can stay apart only if they never meet in a band, or if
+    neither is near to a hub of the bands where they meet.
     """
     signed = written(document_bands(documents), "signatures")
     texts = signed.where("n_words > 0").groupBy("text_key", "n_words").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
@@ -183,8 +191,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = written(keys.join(crowded, "key"), "bands")
     ranks = shared.groupBy("id").agg(F.sum("n").alias("rank"))
-    members = written(shared.select("key", "id").join(ranks, "id"), "bands")
-    sets = written(shingle_sets(documents.select("doc_id", "text").join(ranks.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")), "shingles")
+    members = written(shared.select("key", "id", F.col("id").alias("class")).join(ranks, "id"), "bands")
+    candidates = ranks.select(F.col("id").alias("doc_id"))
+    sets = written(shingle_sets(documents.select("doc_id", "text").join(candidates, "doc_id", "left_semi")), "shingles")
 
     links, open_members = None, members
     while True:
@@ -194,9 +203,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         links = new if links is None else links.unionByName(new)
         classes = connected_components(links)
         # A band's members outside its hub's class go on to a further comparison.
-        placed = open_members.join(classes.withColumnRenamed("component", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
+        placed = open_members.drop("class").join(classes.withColumnRenamed("component", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
         hubs = placed.groupBy("key").agg(F.max(F.struct("rank", "id", "class"))["class"].alias("hub_class"))
-        open_members = written(placed.join(hubs, "key").where("class != hub_class").select("key", "id", "rank"), "bands")
+        open_members = written(placed.join(hubs, "key").where("class != hub_class").select("key", "id", "rank", "class"), "bands")
 
     named = texts.select("text_key", "n_words", "id")
     if links is not None:
