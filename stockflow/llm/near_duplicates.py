@@ -192,7 +192,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     shared = written(keys.join(crowded, "key"), "bands")
     ranks = shared.groupBy("id").agg(F.sum("n").alias("rank"))
     members = written(shared.select("key", "id", F.col("id").alias("class")).join(ranks, "id"), "bands")
-    candidates = ranks.select(F.col("id").alias("doc_id"))
+    # The list of ids grows with the corpus, so it is not for broadcasting.
+    candidates = ranks.select(F.col("id").alias("doc_id")).hint("merge")
     sets = written(shingle_sets(documents.select("doc_id", "text").join(candidates, "doc_id", "left_semi")), "shingles")
 
     links, open_members = None, members
