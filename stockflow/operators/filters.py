@@ -53,6 +53,9 @@ def recent_window(
 
     The default spans ``days + 1`` dates. Rows with a null date are outside.
     """
+    if start is None and end is None:
+        # One bound, all inside one subquery: so the scan gets a plain value to prune by.
+        return stock.where(F.col("date") >= stock.select(F.date_sub(F.max("date"), days)).scalar())
     end_c = _as_date(end) if end is not None else latest_date(stock)
     start_c = _as_date(start) if start is not None else F.date_sub(end_c, days)
     return stock.where(F.col("date").between(start_c, end_c))

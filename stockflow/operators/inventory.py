@@ -19,7 +19,7 @@ from stockflow.schema import DEFAULT_REORDER_POINT, DEFAULT_SAFETY_STOCK
 
 def _count_with_null(c: str):
     """Distinct values of a column, a null counting as one more value."""
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+    return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
 
 
 def stock_flags(stock: DataFrame, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
@@ -193,11 +193,15 @@ def dimension_values(stock: DataFrame, column: str) -> DataFrame:
 
 
 def daily_inventory_demand(
-    stock: DataFrame, reorder_point: int = DEFAULT_REORDER_POINT, safety_stock: int = DEFAULT_SAFETY_STOCK
+    stock: DataFrame,
+    reorder_point: int = DEFAULT_REORDER_POINT,
+    safety_stock: int = DEFAULT_SAFETY_STOCK,
+    start=None,
+    end=None,
 ) -> DataFrame:
-    """Per day of the default window: stock on hand and forecast demand, beside
-    the reorder point and safety stock lines."""
-    per_day = recent_window(stock).groupBy("date").agg(
+    """Per day of a date range, the recent window by default: stock on hand and
+    forecast demand, beside the reorder point and safety stock lines."""
+    per_day = recent_window(stock, start, end).groupBy("date").agg(
         F.coalesce(F.sum("inventory_level"), F.lit(0)).cast("bigint").alias("total_inventory"),
         F.coalesce(F.sum("demand_forecast"), F.lit(0)).cast("decimal(38,6)").alias("total_forecast"),
     )
@@ -210,11 +214,12 @@ def daily_inventory_demand(
     )
 
 
-def daily_units(stock: DataFrame) -> DataFrame:
-    """Per day of the default window: units sold and ordered, and the mean daily units sold."""
-    per_day = recent_window(stock).groupBy("date").agg(
+def daily_units(stock: DataFrame, start=None, end=None) -> DataFrame:
+    """Per day of a date range, the recent window by default: units sold and
+    ordered, and the mean daily units sold."""
+    per_day = recent_window(stock, start, end).groupBy("date").agg(
         F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
         F.coalesce(F.sum("units_ordered"), F.lit(0)).cast("bigint").alias("units_ordered"),
     )
-    # At most 31 rows: the unpartitioned window is over the daily result only.
+    # One row per day: the unpartitioned window is over the daily result only.
     return per_day.withColumn("mean_daily_sold", F.avg("units_sold").over(Window.partitionBy()).cast("double"))

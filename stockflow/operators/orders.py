@@ -77,16 +77,18 @@ def validate_requests(requests: DataFrame, stock: DataFrame, pick: str = "first"
     conflicting = variants.where(F.col("_variants") > 1).select(
         "request_id", F.lit("conflicting_duplicate").alias("reason")
     )
-    joined = single.join(first_stock_rows(stock, pick), ["store_id", "product_id"], "left")
+    # Requests without a key skip the join, where they would all meet in one task.
+    keyed = F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
+    missing = single.where(~keyed).withColumn("reason", F.lit("missing_key"))
+    joined = single.where(keyed).join(first_stock_rows(stock, pick), ["store_id", "product_id"], "left")
     reason = (
-        F.when(F.col("store_id").isNull() | F.col("product_id").isNull(), F.lit("missing_key"))
-        .when(F.col("_known").isNull(), F.lit("unknown_pair"))
+        F.when(F.col("_known").isNull(), F.lit("unknown_pair"))
         .when(F.col("quantity").isNull() | (F.col("quantity") < 1), F.lit("bad_quantity"))
         .when(F.col("vendor").isNull() | ~F.col("vendor").isin(*ALLOWED_VENDORS), F.lit("bad_vendor"))
         .when(F.col("delivery_date") < F.col("requested_on"), F.lit("past_delivery"))
     )
     checked = joined.withColumn("reason", reason).drop("_known")
-    return checked.unionByName(conflicting, allowMissingColumns=True)
+    return checked.unionByName(missing, allowMissingColumns=True).unionByName(conflicting, allowMissingColumns=True)
 
 
 def rejected_orders(requests: DataFrame, stock: DataFrame) -> DataFrame:
@@ -96,9 +98,10 @@ def rejected_orders(requests: DataFrame, stock: DataFrame) -> DataFrame:
 
 def quarantine_rejected(requests: DataFrame, reasons: DataFrame, path: str) -> DataFrame:
     """Write every submitted row of the rejected requests, with its reason, to
-    the quarantine table at ``path``; returns the table as written."""
+    the quarantine table of this run at ``path``; returns the table as written.
+    A retry with the same path replaces what the first try wrote."""
     rejected = requests.join(reasons.select("request_id", "reason"), "request_id")
-    rejected.write.mode("append").parquet(path)
+    rejected.write.mode("overwrite").parquet(path)
     return requests.sparkSession.read.parquet(path)
 
 
@@ -128,10 +131,9 @@ def enrich_orders(
     return _enriched(validate_requests(requests, stock, pick), delivery_days).drop("submitted_at")
 
 
-def new_history_rows(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Enriched orders (with ``submitted_at``) not yet in the history, shaped as history rows."""
-    logged = history.select("request_id").distinct()
-    return orders.join(logged, "request_id", "left_anti").select(
+def history_rows(orders: DataFrame) -> DataFrame:
+    """Enriched orders (with ``submitted_at``) shaped as rows of the order log."""
+    return orders.select(
         "request_id",
         F.col("submitted_at").alias("logged_at"),
         *[c for c in ORDER_HISTORY_COLUMNS if c not in ("request_id", "logged_at")],
@@ -174,11 +176,7 @@ def append_order_history(
         .alias("status"),
         "reason",
     )
-    new_rows = _enriched(staged.where(F.col("_logged").isNull()), delivery_days).select(
-        "request_id",
-        F.col("submitted_at").alias("logged_at"),
-        *[c for c in ORDER_HISTORY_COLUMNS if c not in ("request_id", "logged_at")],
-    )
+    new_rows = history_rows(_enriched(staged.where(F.col("_logged").isNull()), delivery_days))
     new_rows = new_rows.select(*[F.col(c).cast(history.schema[c].dataType) for c in ORDER_HISTORY_COLUMNS])
     new_rows.write.mode("overwrite").parquet(f"{staging_path}/appended")
     appended = spark.read.parquet(f"{staging_path}/appended")

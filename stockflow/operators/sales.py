@@ -66,6 +66,10 @@ def top_products_by_category(stock: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+#: Stands for the latest date in the data where a report takes an ``as_of`` date.
+LATEST = "latest"
+
+
 def _as_of(as_of) -> Column:
     if as_of is None:
         return F.current_date()
@@ -77,19 +81,28 @@ def _as_of(as_of) -> Column:
 def revenue_yoy(stock: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Revenue of as_of's calendar year and the year before, and the growth in percent.
 
+    ``as_of`` is today by default; ``LATEST`` stands for the data's latest date.
     The current year is counted whole, even past ``as_of``. Growth is 0 unless
     the previous year's revenue is positive.
     """
-    year = F.year(_as_of(as_of))
-    rev = revenue()
-    row_year = F.year("date")
-    # A range on the raw date: pushed to the scan (and to date partitions).
-    first_day = F.make_date(year - 1, F.lit(1), F.lit(1))
-    next_year = F.make_date(year + 1, F.lit(1), F.lit(1))
-    totals = stock.where((F.col("date") >= first_day) & (F.col("date") < next_year)).agg(
-        revenue_total(F.when(row_year == year - 1, rev)).alias("prev_year_revenue"),
-        revenue_total(F.when(row_year == year, rev)).alias("current_year_revenue"),
-    )
+    if as_of == LATEST:
+        # One bound, all inside one subquery: so the scan gets a plain value to
+        # prune by. What it lets through is the latest year and the one before.
+        first_day = stock.select(F.make_date(F.year(F.max("date")) - 1, F.lit(1), F.lit(1))).scalar()
+        per_year = stock.where(F.col("date") >= first_day).groupBy(F.year("date").alias("y")).agg(revenue_total(revenue()).alias("r"))
+        totals = per_year.agg(
+            F.coalesce(F.when(F.count("*") > 1, F.min_by("r", "y")), F.lit(0.0)).alias("prev_year_revenue"),
+            F.coalesce(F.max_by("r", "y"), F.lit(0.0)).alias("current_year_revenue"),
+        )
+    else:
+        year, row_year, rev = F.year(_as_of(as_of)), F.year("date"), revenue()
+        # A range on the raw date: pushed to the scan (and to date partitions).
+        first_day = F.make_date(year - 1, F.lit(1), F.lit(1))
+        next_year = F.make_date(year + 1, F.lit(1), F.lit(1))
+        totals = stock.where((F.col("date") >= first_day) & (F.col("date") < next_year)).agg(
+            revenue_total(F.when(row_year == year - 1, rev)).alias("prev_year_revenue"),
+            revenue_total(F.when(row_year == year, rev)).alias("current_year_revenue"),
+        )
     return totals.withColumn("growth_pct", _growth(F.col("prev_year_revenue"), F.col("current_year_revenue")))
 
 
@@ -137,7 +150,7 @@ def period_kpis(stock: DataFrame) -> DataFrame:
         "total_revenue",
         "total_units",
         F.try_divide(F.col("total_revenue"), F.col("periods").cast("double")).alias("avg_period_revenue"),
-        F.try_divide(F.col("price_sum"), F.col("price_n")).cast("double").alias("avg_price"),
+        F.try_divide(F.col("price_sum").cast("double"), F.col("price_n")).alias("avg_price"),
     )
 
 

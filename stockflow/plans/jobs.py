@@ -21,6 +21,7 @@ from stockflow.plans import reports
 from stockflow.schema import DEFAULT_REORDER_POINT, ORDER_HISTORY_COLUMNS, SNAPSHOT_ROW_COLUMNS
 from stockflow.session import new_work_dir
 from stockflow.sources import json_records
+from stockflow.sources.csv import path_exists
 from stockflow.sources.tables import read_orders_in_transit, read_stock, read_table, table_path
 from stockflow.streaming import snapshots
 from stockflow.streaming.publish import next_snapshot_id, publish_snapshot
@@ -197,8 +198,7 @@ def compact_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_yoy(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Revenue of the current and previous calendar year and the growth."""
-    stock = read_stock(spark, base_dir)
-    return sales.revenue_yoy(stock, _as_of_latest(stock, as_of))
+    return sales.revenue_yoy(read_stock(spark, base_dir), as_of or sales.LATEST)
 
 
 def period_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,56 +206,82 @@ def period_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.period_kpis(read_stock(spark, base_dir))
 
 
-def daily_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_revenue_by_category(
+    spark: SparkSession, base_dir: str, store_id: str | None = None, product_id: str | None = None, start=None, end=None
+) -> DataFrame:
     """Revenue per day and category over the recent window."""
-    return sales.revenue_by_period_category(read_stock(spark, base_dir), "day")
+    return sales.revenue_by_period_category(read_stock(spark, base_dir), "day", store_id, product_id, start=start, end=end)
 
 
-def weekly_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def weekly_revenue_by_category(
+    spark: SparkSession, base_dir: str, store_id: str | None = None, product_id: str | None = None, start=None, end=None
+) -> DataFrame:
     """Revenue per week and category over the latest four weeks with data."""
-    return sales.revenue_by_period_category(read_stock(spark, base_dir), "week")
+    return sales.revenue_by_period_category(read_stock(spark, base_dir), "week", store_id, product_id, start=start, end=end)
 
 
-def monthly_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_revenue_by_category(
+    spark: SparkSession, base_dir: str, store_id: str | None = None, product_id: str | None = None, start=None, end=None
+) -> DataFrame:
     """Revenue per month and category over the latest twelve months with data."""
-    return sales.revenue_by_period_category(read_stock(spark, base_dir), "month")
+    return sales.revenue_by_period_category(read_stock(spark, base_dir), "month", store_id, product_id, start=start, end=end)
 
 
-def yearly_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def yearly_revenue_by_category(
+    spark: SparkSession, base_dir: str, store_id: str | None = None, product_id: str | None = None, start=None, end=None
+) -> DataFrame:
     """Revenue per year and category over the latest three years with data."""
-    return sales.revenue_by_period_category(read_stock(spark, base_dir), "year")
+    return sales.revenue_by_period_category(read_stock(spark, base_dir), "year", store_id, product_id, start=start, end=end)
 
 
-def daily_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_revenue_change(
+    spark: SparkSession, base_dir: str, store_id: str | None = None, product_id: str | None = None, start=None, end=None
+) -> DataFrame:
     """Day-over-day revenue change per category within the recent window."""
-    return sales.revenue_change(read_stock(spark, base_dir), "day")
+    return sales.revenue_change(read_stock(spark, base_dir), "day", store_id, product_id, start=start, end=end)
 
 
-def weekly_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+def weekly_revenue_change(
+    spark: SparkSession, base_dir: str, store_id: str | None = None, product_id: str | None = None, start=None, end=None
+) -> DataFrame:
     """Week-over-week revenue change per category."""
-    return sales.revenue_change(read_stock(spark, base_dir), "week")
+    return sales.revenue_change(read_stock(spark, base_dir), "week", store_id, product_id, start=start, end=end)
 
 
-def monthly_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_revenue_change(
+    spark: SparkSession, base_dir: str, store_id: str | None = None, product_id: str | None = None, start=None, end=None
+) -> DataFrame:
     """Month-over-month revenue change per category."""
-    return sales.revenue_change(read_stock(spark, base_dir), "month")
+    return sales.revenue_change(read_stock(spark, base_dir), "month", store_id, product_id, start=start, end=end)
 
 
-def yearly_revenue_change(spark: SparkSession, base_dir: str) -> DataFrame:
+def yearly_revenue_change(
+    spark: SparkSession, base_dir: str, store_id: str | None = None, product_id: str | None = None, start=None, end=None
+) -> DataFrame:
     """Year-over-year revenue change per category."""
-    return sales.revenue_change(read_stock(spark, base_dir), "year")
+    return sales.revenue_change(read_stock(spark, base_dir), "year", store_id, product_id, start=start, end=end)
 
 
 def daily_inventory_demand(
-    spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT, safety_stock: int = 45
+    spark: SparkSession,
+    base_dir: str,
+    reorder_point: int = DEFAULT_REORDER_POINT,
+    safety_stock: int = 45,
+    store_id: str | None = None,
+    product_id: str | None = None,
+    start=None,
+    end=None,
 ) -> DataFrame:
-    """Per day of the recent window: stock, forecast demand, reorder point and safety stock."""
-    return inventory.daily_inventory_demand(read_stock(spark, base_dir), reorder_point, safety_stock)
+    """Per day of the recent window, or from start to end: stock, forecast demand, reorder point and safety stock."""
+    stock = _store_product_filter(read_stock(spark, base_dir), store_id, product_id)
+    return inventory.daily_inventory_demand(stock, reorder_point, safety_stock, start, end)
 
 
-def daily_units(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per day of the recent window: units sold and ordered, with the mean daily units sold."""
-    return inventory.daily_units(read_stock(spark, base_dir))
+def daily_units(
+    spark: SparkSession, base_dir: str, store_id: str | None = None, product_id: str | None = None, start=None, end=None
+) -> DataFrame:
+    """Per day of the recent window, or from start to end: units sold and ordered, with the mean daily units sold."""
+    return inventory.daily_units(_store_product_filter(read_stock(spark, base_dir), store_id, product_id), start, end)
 
 
 # -- overview and profiles ---------------------------------------------------------
@@ -346,28 +372,29 @@ def enrich_orders(spark: SparkSession, base_dir: str, pick: str = "first") -> Da
     )
 
 
-def _order_log_run(spark: SparkSession, base_dir: str):
-    """Run the order job against a working copy of the history log."""
+def _order_log_run(spark: SparkSession, base_dir: str, history_path: str | None):
+    """Run the order job on the log at ``history_path``, or on a working copy of the stored log."""
     work = new_work_dir(spark, "order_log")
-    history = f"{work}/order_history"
-    read_table(spark, base_dir, "order_history").select(*ORDER_HISTORY_COLUMNS).write.parquet(history)
+    if history_path is None:
+        history_path = f"{work}/order_history"
+        read_table(spark, base_dir, "order_history").select(*ORDER_HISTORY_COLUMNS).write.parquet(history_path)
     return orders.append_order_history(
-        spark,
-        read_table(spark, base_dir, "order_requests"),
-        read_stock(spark, base_dir),
-        history,
-        f"{work}/run",
+        spark, read_table(spark, base_dir, "order_requests"), read_stock(spark, base_dir), history_path, f"{work}/run"
     )
 
 
-def order_history_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows this run appends to the order history log."""
-    return _order_log_run(spark, base_dir)[1]
+def order_history_append(spark: SparkSession, base_dir: str, history_path: str | None = None) -> DataFrame:
+    """Rows this run appends to the order history log.
+
+    With a ``history_path``, the log there grows from run to run and starts
+    empty if it does not exist.
+    """
+    return _order_log_run(spark, base_dir, history_path)[1]
 
 
-def order_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_intake(spark: SparkSession, base_dir: str, history_path: str | None = None) -> DataFrame:
     """Every request's outcome: rejected (with reason), already logged, or appended."""
-    return _order_log_run(spark, base_dir)[0]
+    return _order_log_run(spark, base_dir, history_path)[0]
 
 
 def orders_in_transit_by_store(spark: SparkSession, base_dir: str, store_id: str | None = HUB_STORE) -> DataFrame:
@@ -503,15 +530,18 @@ def stream_category_stock(spark: SparkSession, base_dir: str, state_dir: str | N
     return stream.committed_only(table).select("snapshot_id", "category", "total_inventory")
 
 
-def snapshot_publish(spark: SparkSession, base_dir: str, snapshot_id: int | None = None) -> DataFrame:
+def snapshot_publish(
+    spark: SparkSession, base_dir: str, snapshot_id: int | None = None, publish_dir: str | None = None
+) -> DataFrame:
     """Publish ``stock_obs`` as the next snapshot after those in the manifest.
 
-    The published files and the extended manifest live in a fresh folder
-    below the shared checkpoint folder; the manifest there starts as a copy
-    of the given one.
+    Files and manifest lie under ``publish_dir``, which keeps them for the next
+    run, or in a fresh folder below the shared checkpoint folder. The manifest
+    there starts as a copy of the given one.
     """
-    work = new_work_dir(spark, "snapshot_publish")
+    work = publish_dir or new_work_dir(spark, "snapshot_publish")
     manifest = f"{work}/manifest"
-    _manifest(spark, base_dir).write.parquet(manifest)
-    sid = snapshot_id if snapshot_id is not None else next_snapshot_id(spark, manifest)
+    if not path_exists(spark, manifest):
+        _manifest(spark, base_dir).write.parquet(manifest)
+    sid = int(snapshot_id) if snapshot_id is not None else next_snapshot_id(spark, manifest)
     return publish_snapshot(spark, read_stock(spark, base_dir), f"{work}/snapshots", manifest, sid)

@@ -34,9 +34,13 @@ def with_line_numbers(df: DataFrame, order_cols=("_file", "_start", "_pos")) ->
     """
     f, start, pos = order_cols
     first = df.groupBy(f, start).agg(F.min(pos).alias("_p0"), F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(f, start).rowsBetween(Window.unboundedPreceding, -1)
+    # Part files count on past 99999 without more leading zeros, so they are ordered by number.
+    number = F.regexp_extract(f, r"part-(\d+)[^/]*$", 1).try_cast("bigint")
+    w = Window.orderBy(number, f, start).rowsBetween(Window.unboundedPreceding, -1)
     # One row per file split (metadata): the unpartitioned window is over that table.
     offsets = first.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    # Counting the rows parses every file, so the counts are kept for the size check and the join.
+    offsets = df.sparkSession.createDataFrame(offsets.collect(), offsets.schema)
     return (
         df.join(broadcast_if_small(offsets), [f, start])
         .withColumn("line_no", F.col("_off") + F.col(pos) - F.col("_p0") + 1)

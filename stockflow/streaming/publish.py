@@ -29,7 +29,8 @@ def publish_snapshot(
     """Write ``stock`` as snapshot ``snapshot_id`` and append its manifest line.
 
     The CSV goes to a new folder ``<snapshots_dir>/snap=<id>``; an existing
-    folder is never written over. The manifest line is appended only after
+    folder is never written over, and an id that is not above all published
+    ones is refused. The manifest line is appended only after
     the file is complete, so a reader never sees a half-written snapshot.
     Returns one row: snapshot_id, rows, header.
     """
@@ -37,6 +38,8 @@ def publish_snapshot(
     target = f"{snapshots_dir.rstrip('/')}/snap={sid:07d}"
     if path_exists(spark, target):
         raise FileExistsError(target)
+    if sid < next_snapshot_id(spark, manifest_path):
+        raise ValueError(f"snapshot {sid} is not above those published in {manifest_path}")
     rows = stock.count()
     write_inventory_csv(stock, target)
     when = published_at or dt.datetime.now(dt.timezone.utc)
