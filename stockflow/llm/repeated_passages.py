@@ -5,8 +5,9 @@ text positions. Strings first fall into the bucket of one 50-byte gram inside
 them, picked by its content, so that equal strings pick the same one. Buckets
 with one member are finished. The others are refined by the bucket identifiers
 of what lies at the offsets around the gram: first all neighbouring strings
-that share the gram at once, then, where those differ, each string by itself.
-Only what is still undecided goes into the next round.
+that share the gram at once, then, where those differ, pieces of a few strings,
+and at last each string by itself. Only what is still undecided goes into the
+next round.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from stockflow.llm.textbytes import Block, SpanHashes, blocks, marked_bytes, mix
 
 STRING_BYTES = 200
 GRAM_BYTES = 50
+#: Strings in a piece of a group.
+PIECE_STRINGS = 16
 
 #: What is known of a group of neighbouring strings: all occur elsewhere; each must be looked up; all occur elsewhere and others look them up.
 REPEATED, OPEN, LENDING = 1, 2, 3
@@ -32,23 +35,46 @@ REPEATED, OPEN, LENDING = 1, 2, 3
 
 @dataclass
 class Groups:
-    """Neighbouring strings that picked the same gram: row, first and last start, the gram's bucket and that of the whole group."""
+    """Neighbouring strings that picked the same gram: row, first and last start, the gram's place and bucket, and the group's bucket."""
 
     row: np.ndarray
     first: np.ndarray
     last: np.ndarray
+    at: np.ndarray
     gram: np.ndarray
     group: np.ndarray
 
+    def pieces(self, chosen: np.ndarray, size: int, hashes: SpanHashes) -> Groups:
+        """Cut the chosen groups into pieces of `size` strings by their distance from the gram.
 
-def string_groups(block: Block, size: int = STRING_BYTES, gram: int = GRAM_BYTES) -> tuple[Groups, SpanHashes]:
+        A piece's gram is what all strings at these distances have in common,
+        which is nearly the whole string.
+        """
+        first, last, at = self.first[chosen], self.last[chosen], self.at[chosen]
+        farthest = (at - first) // size
+        count = farthest - (at - last) // size + 1
+        farthest = np.repeat(farthest + np.cumsum(count) - count, count) - np.arange(count.sum())
+        row, first, last, at = (np.repeat(column, count) for column in (self.row[chosen], first, last, at))
+        first, last = np.maximum(first, at - farthest * size - size + 1), np.minimum(last, at - farthest * size)
+        common = at - farthest * size
+        gram = mix(hashes.of(common, common - size + 1 + STRING_BYTES) + farthest.astype(np.uint64))
+        return Groups(row, first, last, at, gram, _group_hashes(hashes, first, last, at, size))
+
+
+def _group_hashes(hashes: SpanHashes, first: np.ndarray, last: np.ndarray, at: np.ndarray, size: int = 0) -> np.ndarray:
+    """Hashes that tell groups from each other, and pieces of each size from groups that are as small."""
+    return mix(hashes.of(first, last + STRING_BYTES) + mix((at - first).astype(np.uint64) + np.uint64(size << 32)))
+
+
+def string_groups(block: Block) -> tuple[Groups, SpanHashes]:
     """Group the starts of all strings of the block by the gram with the smallest hash, the leftmost if equal."""
+    size, gram = STRING_BYTES, GRAM_BYTES
     hashes = SpanHashes(block.data)
     lengths = np.diff(block.bounds)
     count = len(block.data) - size + 1
     if count < 1 or lengths.max() < size:
         none = np.zeros(0, np.int64)
-        return Groups(none, none, none, none.view(np.uint64), none.view(np.uint64)), hashes
+        return Groups(none, none, none, none, none.view(np.uint64), none.view(np.uint64)), hashes
     starts = np.arange(len(block.data) - gram + 1)
     grams = hashes.prefix[gram:] - hashes.prefix[:-gram]
     grams *= hashes.shift[: len(grams)]
@@ -73,17 +99,18 @@ def string_groups(block: Block, size: int = STRING_BYTES, gram: int = GRAM_BYTES
     last = np.append(first[1:], count) - 1
     first, last = first[whole[first]], last[whole[first]]
     at = picked[first]
-    group = mix(hashes.of(first, last + size) + mix((at - first).astype(np.uint64)))
     row = np.searchsorted(block.bounds, first, "right") - 1
-    return Groups(row, first, last, grams[at], group), hashes
+    return Groups(row, first, last, at, grams[at], _group_hashes(hashes, first, last, at)), hashes
 
 
-def _group_buckets(documents: DataFrame) -> DataFrame:
-    """gram, group, doc_id and n: how often each group occurs in each document."""
+def _group_buckets(documents: DataFrame, pieces: bool) -> DataFrame:
+    """gram, group, doc_id and n: how often each group, or piece of an undecided group, occurs in each document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            found, _ = string_groups(block)
+            found, hashes = string_groups(block)
+            if pieces:
+                found = found.pieces(_looked_up(block, found) >= OPEN, PIECE_STRINGS, hashes)
             keys = found.group ^ mix(found.row.astype(np.uint64) + np.uint64(1))
             _, first, times = np.unique(keys, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -159,30 +186,31 @@ def _settle(marked: DataFrame) -> DataFrame:
     return marked.mapInArrow(settle, f"doc_id {kind}, {RESULT_TYPES}, waiting boolean, text string, groups array<bigint>, states array<tinyint>")
 
 
+def _open_pieces(block: Block) -> tuple[Groups, np.ndarray, Groups, np.ndarray, SpanHashes]:
+    """The groups and their states, and the pieces of the undecided ones and theirs."""
+    found, hashes = string_groups(block)
+    states = _looked_up(block, found)
+    pieces = found.pieces(states >= OPEN, PIECE_STRINGS, hashes)
+    return found, states, pieces, _looked_up(block, pieces), hashes
+
+
 def _open_strings(waiting: DataFrame) -> DataFrame:
-    """Every string of the open and lending groups: its bucket, doc_id, start in the text, and whether it is open."""
+    """Every string of the undecided pieces: its bucket, doc_id and start in the text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            found, hashes = string_groups(block)
-            states = _looked_up(block, found)
-            # A lending group may stand several times in its document; once is enough.
-            _, once = np.unique(found.group ^ mix(found.row.astype(np.uint64) + np.uint64(1)), return_index=True)
-            chosen = np.sort(once[states[once] >= OPEN])
-            lengths = found.last[chosen] - found.first[chosen] + 1
-            start = np.repeat(found.first[chosen] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-            row = np.repeat(found.row[chosen], lengths)
+            _, _, pieces, states, hashes = _open_pieces(block)
+            strings = pieces.pieces(states >= OPEN, 1, hashes)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(hashes.of(start, start + STRING_BYTES).view(np.int64)),
-                    block.rows.column("doc_id").take(pa.array(row)),
-                    pa.array(start - block.bounds[row], pa.int32()),
-                    pa.array(np.repeat(states[chosen] == OPEN, lengths)),
+                    pa.array(strings.group.view(np.int64)),
+                    block.rows.column("doc_id").take(pa.array(strings.row)),
+                    pa.array(strings.first - block.bounds[strings.row], pa.int32()),
                 ],
-                ["string", "doc_id", "start", "open"],
+                ["string", "doc_id", "start"],
             )
 
-    return waiting.mapInArrow(find, f"string bigint, doc_id {waiting.schema['doc_id'].dataType.simpleString()}, start int, open boolean")
+    return waiting.mapInArrow(find, f"string bigint, doc_id {waiting.schema['doc_id'].dataType.simpleString()}, start int")
 
 
 def _finish(waiting: DataFrame) -> DataFrame:
@@ -190,15 +218,14 @@ def _finish(waiting: DataFrame) -> DataFrame:
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            found, _ = string_groups(block)
-            states = _looked_up(block, found)
-            sure = (states == REPEATED) | (states == LENDING)
+            found, states, pieces, piece_states, _ = _open_pieces(block)
+            whole, part = np.isin(states, (REPEATED, LENDING)), np.isin(piece_states, (REPEATED, LENDING))
             lists = block.rows.column("starts")
             lengths = np.array([0 if n is None else n for n in lists.value_lengths().to_pylist()], np.int64)
             single = lists.flatten().to_numpy() + np.repeat(block.bounds[:-1], lengths)
-            gone = marked_bytes(
-                len(block.data), np.concatenate([found.first[sure], single]), np.concatenate([found.last[sure], single]) + STRING_BYTES
-            )
+            first = np.concatenate([found.first[whole], pieces.first[part], single])
+            last = np.concatenate([found.last[whole], pieces.last[part], single])
+            gone = marked_bytes(len(block.data), first, last + STRING_BYTES)
             yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), *_results(block, gone)], ["doc_id", *RESULT_COLUMNS])
 
     return waiting.mapInArrow(finish, f"doc_id {waiting.schema['doc_id'].dataType.simpleString()}, {RESULT_TYPES}")
@@ -214,11 +241,19 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     Strings never span two documents. A null text is empty. doc_id must be unique.
     """
     documents = documents.select("doc_id", "text")
-    states = _states(written(_group_buckets(documents), "string-groups"))
+    states = _states(written(_group_buckets(documents, pieces=False), "string-groups"))
     settled = written(_settle(documents.join(states, "doc_id", "left")), "settled-texts")
     waiting = settled.where("waiting").select("doc_id", "text", "groups", "states")
+    more = _states(written(_group_buckets(waiting, pieces=True), "string-pieces"))
+    more = more.select("doc_id", F.col("groups").alias("more_groups"), F.col("states").alias("more_states"))
+    waiting = waiting.join(more, "doc_id", "left").select(
+        "doc_id",
+        "text",
+        *(F.when(F.col(f"more_{c}").isNull(), F.col(c)).otherwise(F.concat(c, f"more_{c}")).alias(c) for c in ("groups", "states")),
+    )
+    waiting = written(waiting, "waiting-texts")
     strings = written(_open_strings(waiting), "open-strings")
     repeated = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    starts = strings.where("open").join(repeated, "string").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    starts = strings.join(repeated, "string").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     finished = _finish(waiting.join(starts, "doc_id", "left"))
     return settled.where("not waiting").select("doc_id", *RESULT_COLUMNS).unionByName(finished)
