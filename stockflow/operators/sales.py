@@ -9,6 +9,7 @@ DECIMAL and returned as DOUBLE.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -194,6 +195,29 @@ def revenue_by_period_category(
     )
 
 
+def dashboard_selection(stock: DataFrame, start, end, store_id: str | None = None, product_id: str | None = None) -> DataFrame:
+    """Every time chart for one selection, in one table: chart, period, series and value.
+
+    The charts are daily inventory and units, and revenue and its change by
+    day, week, month and year, the latter two with a series per category.
+    """
+    rows = store_product_filter(stock, store_id, product_id)
+    days = recent_window(rows, start, end).groupBy("date")
+    found = []
+    for chart, columns in (("inventory", ("inventory_level", "demand_forecast")), ("units", ("units_sold", "units_ordered"))):
+        sums = days.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in columns))
+        found.append(sums.unpivot("date", list(columns), "series", "value").select(F.lit(chart).alias("chart"), F.col("date").cast("string").alias("period"), "series", "value"))
+    for grain, (name, _) in _PERIOD_COLUMNS.items():
+        revenues = revenue_by_period_category(rows, grain, start=start, end=end)
+        for chart, table, value in (("revenue", revenues, "revenue"), ("change", period_over_period(revenues, name), "revenue_diff")):
+            found.append(
+                table.select(
+                    F.lit(f"{chart}_{grain}").alias("chart"), F.col(name).cast("string").alias("period"), F.col("category").alias("series"), F.col(value).alias("value")
+                )
+            )
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def period_over_period(per_period: DataFrame, period_col: str, keep_first: bool = False) -> DataFrame:
     """Per category, the change from the previous row of the category.
 

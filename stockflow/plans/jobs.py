@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators import forecast, inventory, orders, profile, sales
+from stockflow.operators import forecast, inventory, orders, planning, profile, sales
 from stockflow.operators.filters import last_periods as _last_periods
 from stockflow.operators.filters import recent_window as _recent_window
 from stockflow.operators.filters import store_product_filter as _store_product_filter
@@ -21,7 +21,7 @@ from stockflow.plans import reports
 from stockflow.schema import DEFAULT_REORDER_POINT, ORDER_HISTORY_COLUMNS, SNAPSHOT_ROW_COLUMNS
 from stockflow.session import new_work_dir
 from stockflow.sources import json_records
-from stockflow.sources.csv import path_exists
+from stockflow.sources.csv import path_exists, scan_order_records
 from stockflow.sources.tables import read_orders_in_transit, read_stock, read_table, table_path
 from stockflow.streaming import snapshots
 from stockflow.streaming.publish import next_snapshot_id, publish_snapshot
@@ -284,6 +284,40 @@ def daily_units(
     return inventory.daily_units(_store_product_filter(read_stock(spark, base_dir), store_id, product_id), start, end)
 
 
+def dashboard_selection(
+    spark: SparkSession,
+    base_dir: str,
+    store_id: str | None = HUB_STORE,
+    product_id: str | None = None,
+    start: str = "2023-11-15",
+    end: str = "2024-03-13",
+) -> DataFrame:
+    """Every time chart for one selection of store, product and dates."""
+    return sales.dashboard_selection(read_stock(spark, base_dir), start, end, store_id, product_id)
+
+
+# -- planning ----------------------------------------------------------------------
+
+def reorder_policy(spark: SparkSession, base_dir: str, lead_days: int = 7, service_factor: float = 1.65) -> DataFrame:
+    """Safety stock and reorder point of every store and product from its own demand."""
+    return planning.reorder_policy(read_stock(spark, base_dir), lead_days, service_factor)
+
+
+def lost_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every out-of-stock spell with its length and probable cost in units."""
+    return planning.lost_sales(read_stock(spark, base_dir))
+
+
+def stock_transfer_plan(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+    """Transfers between stores that cover shortages with surplus stock."""
+    return planning.stock_transfer_plan(read_stock(spark, base_dir), reorder_point)
+
+
+def daily_stock_on_hand(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+    """Stock on hand of every store on every calendar day."""
+    return planning.daily_stock_on_hand(read_stock(spark, base_dir), reorder_point)
+
+
 # -- overview and profiles ---------------------------------------------------------
 
 def overview_report(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT, as_of=None) -> DataFrame:
@@ -402,6 +436,21 @@ def orders_in_transit_by_store(spark: SparkSession, base_dir: str, store_id: str
     return orders.orders_in_transit_by_store(read_orders_in_transit(spark, base_dir), store_id)
 
 
+def orders_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the free-form orders-in-transit CSV files, every column kept.
+
+    Records with too many fields, and files without a Store ID column, are
+    written below the shared folder.
+    """
+    if not path_exists(spark, table_path(base_dir, "transit_csv")):
+        return spark.createDataFrame([], "file_id bigint, record_no bigint, store_id string, fields array<struct<name:string,value:string>>")
+    rows, overlong, unfit = scan_order_records(read_table(spark, base_dir, "transit_csv"))
+    work = new_work_dir(spark, "orders_csv_scan")
+    overlong.write.parquet(f"{work}/quarantine")
+    unfit.write.parquet(f"{work}/files_without_store")
+    return rows
+
+
 def replenishment_plan(spark: SparkSession, base_dir: str, trigger: int = 20, buffer: int = 20) -> DataFrame:
     """Reorder quantities for current positions under a trigger level."""
     return orders.replenishment_plan(read_stock(spark, base_dir), trigger, buffer)

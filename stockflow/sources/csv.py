@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions import null_if_missing
 from stockflow.operators.sizing import broadcast_if_small
 from stockflow.schema import COLUMN_TO_HEADER, OBSERVATION_COLUMNS, REQUIRED_HEADERS
 
@@ -132,6 +133,41 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.withColumnRenamed("Store ID", "store_id")
 
 
+def scan_order_records(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read free-form orders-in-transit CSV records into rows that keep every column.
+
+    Takes file_id, record_no (0 for a file's header) and text. Returns the rows
+    (file_id, record_no, store_id and fields, a list of name and value in
+    header order), the records with more fields than their header, and the
+    files whose header lacks ``Store ID``, which give no rows.
+    """
+    # Each match starts at a comma, so one is put before the record.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(r',(?:"(?:[^"]++|"")*+"|[^,]*)'), F.lit(0))
+
+    def unquoted(field):
+        text = F.substring(field, 2, 2**31 - 1)
+        inner = F.replace(F.regexp_extract(text, r'(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"'))
+        return F.when(text.rlike(r'(?s)^".*"$'), inner).otherwise(text)
+
+    headers = records.where("record_no = 0").withColumn("text", F.regexp_replace("text", "^\ufeff", ""))
+    headers = headers.where(F.trim("text") != "").select("file_id", F.transform(raw, unquoted).alias("names"))
+    fit = F.array_contains("names", "Store ID")
+    lines = records.where((F.col("record_no") > 0) & ~F.col("text").rlike(r"^\s*$")).select(
+        "file_id", "record_no", "text", F.transform(raw, lambda field: null_if_missing(unquoted(field))).alias("values")
+    )
+    # One header per file; the records of a file must not meet in one task.
+    lines = lines.join(broadcast_if_small(headers.where(fit)), "file_id")
+    overlong = F.size("values") > F.size("names")
+    fields = F.transform("names", lambda name, i: F.struct(name.alias("name"), F.get("values", i).alias("value")))
+    rows = lines.where(~overlong).select(
+        "file_id",
+        "record_no",
+        F.get("values", F.array_position("names", F.lit("Store ID")).cast("int") - 1).alias("store_id"),
+        fields.alias("fields"),
+    )
+    return rows, lines.where(overlong).select("file_id", "record_no", "text"), headers.where(~fit)
+
+
 def write_inventory_csv(stock: DataFrame, path: str) -> None:
     """Write observation rows as CSV with the 15 original headers, in row_id order.
 
@@ -163,6 +199,7 @@ __all__ = [
     "missing_headers",
     "read_orders_csv",
     "scan_inventory_csv",
+    "scan_order_records",
     "path_exists",
     "read_inventory_csv",
     "with_line_numbers",
