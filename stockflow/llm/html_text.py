@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -116,10 +117,11 @@ FURNITURE_NAMES = frozenset(
     " navigation newsletter notice notification pagination popup promo promoted recommended related replies reply search share"
     " sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Tags with long quoted values or very many attributes end at the first angle bracket, so that broken pages take linear time.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|math|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)|[^>]*)>"
+    r"|<(script|style|noscript|template|textarea|iframe|svg|math|object|canvas)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^<>\"']++|\"[^\"]{0,2000}\"|'[^']{0,2000}'){0,200})|[^<>]*)>"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|</?(?:[a-zA-Z][^<>]*)?\Z",
     re.S | re.I,
@@ -145,6 +147,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     found = []
     pieces: list[tuple[str, bool]] = []
     open_tags: list[tuple[str, int]] = []
+    times_open: Counter[str] = Counter()
     section, heading, in_link, at = PLAIN, 0, False, 0
 
     def close_block() -> None:
@@ -178,11 +181,13 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
                 if inner != section:
                     close_block()
                 open_tags.append((tag, section))
+                times_open[tag] += 1
                 section = inner
-            elif any(name == tag for name, _ in open_tags):
+            elif times_open[tag]:
                 outer = section
                 while True:
                     name, outer = open_tags.pop()
+                    times_open[name] -= 1
                     if name == tag:
                         break
                 if outer != section:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from stockflow.llm.html_text import extract_main_text, main_text
@@ -30,6 +32,13 @@ def test_pages_without_an_article_keep_their_long_paragraphs():
     assert main_text(page) == f"{long.strip()}\n{long.strip()}"
 
 
+@pytest.mark.parametrize("broken", ["<", "<p a='", "<div>", "<script ", "<a href=\"", "</span>", "&"])
+def test_broken_pages_take_linear_time(broken):
+    started = time.monotonic()
+    main_text(broken * 100_000)
+    assert time.monotonic() - started < 20
+
+
 def test_every_page_gives_a_row(spark):
     rows = [(1, "u", "<article><p>a b</p></article>", 7), (1, "u", "<article><p>a b</p></article>", 7), (2, None, None, 7)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, n_chars int")
