@@ -20,6 +20,8 @@ from stockflow.llm.tables import written
 
 #: A repeated run of lines is removed if it has at least this many words.
 RUN_WORDS = 20
+#: Words are separated by space, tab, line feed, vertical tab, form feed and carriage return.
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _doubled(values: Column, levels: int, join) -> Column:
@@ -57,8 +59,7 @@ def line_runs(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """The shortest runs of enough words from and up to every line: doc_id, name, first, last.
 
     Runs of equal lines have equal names. first and last are line numbers from
-    0. Lines without text are passed over. Words are counted by the spaces
-    between them.
+    0. Lines without a word are passed over.
     """
     levels = max(2, run_words.bit_length())
     cells = F.transform(
@@ -66,11 +67,10 @@ def line_runs(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
         lambda line, i: F.struct(
             i.alias("line"),
             F.xxhash64(line).alias("name"),
-            (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words"),
-            (F.length(F.trim(line)) > 0).alias("spoken"),
+            F.regexp_count(line, F.lit(_WORD)).alias("words"),
         ),
     )
-    spoken = documents.select("doc_id", F.filter(cells, lambda cell: cell["spoken"]).alias("cells")).where(F.size("cells") > 0)
+    spoken = documents.select("doc_id", F.filter(cells, lambda cell: cell["words"] > 0).alias("cells")).where(F.size("cells") > 0)
     # Only documents with a short line need runs of several lines.
     short = F.exists("cells", lambda cell: cell["words"] < run_words)
     leveled = spoken.select(

@@ -3,18 +3,18 @@ from collections import Counter, defaultdict
 
 from stockflow.llm.repeated_lines import remove_repeated_lines
 from stockflow.llm.repeated_passages import remove_repeated_passages
-from tests.llm.corpus import documents, texts
+from tests.llm.corpus import WORD, documents, texts
 
 
 def without_repeated_lines(rows, run_words):
     """Remove every run of lines that has enough words and stands earlier, trying all runs."""
-    spoken = {i: [(n, line) for n, line in enumerate(text.split("\n")) if line.strip(" ")] for i, text in enumerate(rows) if text is not None}
+    spoken = {i: [(n, line) for n, line in enumerate(text.split("\n")) if WORD.search(line)] for i, text in enumerate(rows) if text is not None}
     first, runs, gone = {}, [], defaultdict(set)
     for i, lines in spoken.items():
         for a in range(len(lines)):
             for b in range(a + 1, len(lines) + 1):
                 run = tuple(line for _, line in lines[a:b])
-                if sum(line.count(" ") + 1 for line in run) >= run_words:
+                if sum(len(WORD.findall(line)) for line in run) >= run_words:
                     first.setdefault(run, (i, a))
                     runs.append((run, i, a, b))
     for run, i, a, b in runs:
@@ -36,6 +36,13 @@ def test_repeated_lines_match_all_runs(spark):
         assert [found[i] for i in range(len(rows))] == without_repeated_lines(rows, run_words)
 
 
+def test_repeated_lines_count_words_not_spaces(spark):
+    table = "\t".join(f"cell{n}" for n in range(60))
+    rows = [f"if a:\n{' ' * 24}}}\nfirst", f"if b:\n{' ' * 24}}}\n{' ' * 24}}}\nsecond", f"{table}\nthird", f"{table}\nfourth"]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(documents(spark, rows)).collect()}
+    assert [found[i] for i in range(4)] == [*rows[:3], "fourth"]
+
+
 def test_repeated_lines_keep_other_columns(spark):
     source = documents(spark)
     found = remove_repeated_lines(source)
