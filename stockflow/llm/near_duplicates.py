@@ -6,6 +6,9 @@ whose rate is its weight, and a register keeps the shingle that came first. Two
 documents agree in a register with their probability Jaccard similarity.
 Arrivals are only followed until all registers are filled.
 
+Links are judged by the Jaccard similarity of the sets without weights, so
+documents that repeat shingles get a second signature in which all weights are 1.
+
 Documents that agree in a whole band of registers are compared with the band's
 hubs by their exact Jaccard similarity, and the links form the classes.
 """
@@ -96,7 +99,7 @@ def signatures(row: np.ndarray, value: np.ndarray, weight: np.ndarray, rows: int
 
 def band_keys(found: np.ndarray, bands: int) -> np.ndarray:
     """One hash per row and band, different for each band."""
-    parts = found.reshape(len(found), bands, -1)
+    parts = found.reshape(len(found), bands, found.shape[1] // bands)
     keys = np.zeros(parts.shape[:2], np.uint64) + np.arange(bands, dtype=np.uint64)
     for i in range(parts.shape[2]):
         keys = mix(keys * np.uint64(_STEP) + parts[:, :, i])
@@ -104,13 +107,22 @@ def band_keys(found: np.ndarray, bands: int) -> np.ndarray:
 
 
 def document_bands(documents: DataFrame, bands: int = BANDS, registers: int = BAND_REGISTERS) -> DataFrame:
-    """doc_id, n_words, text_key (equal for texts of equal words) and bands of every document."""
+    """doc_id, n_words, text_key (equal for texts of equal words) and bands of every document.
+
+    Texts that repeat a shingle have the bands of both signatures. For all
+    others, the two are the same.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             row, value, weight, n_words, keys = shingles(block)
             found = band_keys(signatures(row, value, weight, len(block), bands * registers), bands)
-            edges = pa.array(np.arange(len(block) + 1) * bands, pa.int32())
+            repeats = np.bincount(row, weight > 1, len(block)) > 0
+            again = repeats[row]
+            place = np.cumsum(repeats) - 1
+            plain = signatures(place[row[again]], value[again], np.ones(again.sum()), int(repeats.sum()), bands * registers)
+            found = np.insert(found, np.flatnonzero(repeats) + 1, band_keys(plain, bands), axis=0)
+            edges = pa.array(np.append(0, np.cumsum(1 + repeats)) * bands, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
                     block.rows.column("doc_id"),
@@ -186,7 +198,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     neither is near to a hub of the bands where they meet.
     """
     signed = written(document_bands(documents), "signatures")
-    texts = signed.where("n_words > 0").groupBy("text_key", "n_words").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    texts = signed.where("n_words > 0").groupBy("text_key", "n_words").agg(F.min("doc_id").alias("id"), F.array_distinct(F.first("bands")).alias("bands"))
     keys = texts.select("id", F.explode("bands").alias("key"))
     crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = written(keys.join(crowded, "key"), "bands")

@@ -43,6 +43,16 @@ def test_classes_match_all_pairs(spark):
     assert len(found) == len(rows)
 
 
+def test_copies_that_repeat_a_passage(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(10):
+        text, passage = sentence(rng, 90), sentence(rng, 14)
+        rows += [f"{text} {passage}", " ".join([text, *[passage] * 50])]
+    found = near_duplicates(documents(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == classes(rows) == {i: i - i % 2 for i in range(20)}
+
+
 def test_repeated_and_missing_rows(spark):
     twice = documents(spark, ["a b c d e f", None])
     assert sorted((r.doc_id, r.class_id) for r in near_duplicates(twice.union(twice)).collect()) == [(0, 0), (0, 0), (1, 1), (1, 1)]
