@@ -10,7 +10,9 @@ Links are judged by the Jaccard similarity of the sets without weights, so
 documents that repeat shingles get a second signature in which all weights are 1.
 
 Documents that agree in a whole band of registers are compared with the band's
-hubs by their exact Jaccard similarity, and the links form the classes.
+hubs by their exact Jaccard similarity, and the links form the classes. Pairs of
+large bands that this leaves open are found by their rarest shingles: two sets
+can only be similar if they share one of these.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ BAND_REGISTERS = 4
 #: Members of a band that all its other members are compared with at once.
 HUBS = 3
 
+#: Shingles are counted in so many cells to tell rare ones from common ones; shared cells cost time, but lose nothing.
+COUNT_CELLS = 1 << 20
+
 _STEP = 0xD1342543DE82EF95
 
 
@@ -182,6 +187,72 @@ def similar_links(links: DataFrame, sets: DataFrame, similarity: float) -> DataF
     )
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many sets have a shingle of each cell."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_CELLS, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column("shingles").flatten().to_numpy() & (COUNT_CELLS - 1), minlength=COUNT_CELLS)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each set, as many as a similar set must share one of: doc_id, size, shingle, place and few.
+
+    A set of n shingles shares at least similarity * n with any similar one, and
+    2 * similarity / (1 + similarity) * n with one that is no smaller. So
+    few marks the still fewer shingles that suffice against larger sets. place
+    counts the set's rarer shingles.
+    """
+    counts = shingle_counts(sets)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = batch.column("shingles")
+            values, size = shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((values, counts[values & (COUNT_CELLS - 1)], row))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            many, few = (size - np.ceil(share * size - 1e-6) for share in (similarity, 2 * similarity / (1 + similarity)))
+            kept = place <= many[row]
+            row, place, values = row[kept], place[kept], values[order][kept]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(size[row]), pa.array(values), pa.array(place), pa.array(place <= few[row])],
+                ["doc_id", "size", "shingle", "place", "few"],
+            )
+
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    return sets.select("doc_id", "shingles").mapInArrow(choose, f"doc_id {kind}, size bigint, shingle int, place bigint, few boolean")
+
+
+def open_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes that can be similar and of which one is outside the class of its band's hub: a and b.
+
+    Takes key, id, rank and class. Bands of one class need no link, and in those
+    with few members the hubs have met everyone.
+    """
+    bands = members.groupBy("key").agg(
+        F.max(F.struct("rank", "id", "class"))["class"].alias("hub_class"), F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")
+    )
+    mixed = members.join(bands.where((F.col("n") > HUBS + 1) & (F.col("low") != F.col("high"))), "key")
+    left_open = mixed.groupBy(F.col("id").alias("doc_id")).agg(F.first("class").alias("class"), F.max(F.col("class") != F.col("hub_class")).alias("open"))
+    left_open = written(left_open, "open")
+    rare = written(rare_shingles(written(sets.join(left_open, "doc_id", "left_semi"), "shingles"), similarity).join(left_open, "doc_id"), "shingles")
+    small = rare.where("few").select("shingle", F.col("place").alias("place_a"), F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a"), F.col("open").alias("open_a"))
+    large = rare.select("shingle", F.col("doc_id").alias("b"), "place", "size", "class", "open")
+    # From the rarest shingle that two sets share, no more than the rest of either can be shared.
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
+    fits = (F.col("size_a") <= F.col("size")) & (most >= similarity / (1 + similarity) * (F.col("size_a") + F.col("size")) - 1e-6)
+    return small.join(large, "shingle").where(fits & (F.col("class_a") != F.col("class")) & (F.col("open_a") | F.col("open"))).select("a", "b").distinct()
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The near-duplicate class of every document: doc_id, class_id and n_words.
 
@@ -194,8 +265,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     a group of copies costs no more than one text. In each band, all texts are
     compared with its hubs. Those that the links leave in another class than the
     first hub's are compared with hubs of their own, until that finds nothing new.
-    Two near duplicates can stay apart only if they never meet in a band, or if
-    neither is near to a hub of the bands where they meet.
+    All pairs that are then still open are compared if they share a rare shingle,
+    as near duplicates do. So two of them can stay apart only if they never meet
+    in a band.
     """
     signed = written(document_bands(documents), "signatures")
     texts = signed.where("n_words > 0").groupBy("text_key", "n_words").agg(F.min("doc_id").alias("id"), F.array_distinct(F.first("bands")).alias("bands"))
@@ -220,6 +292,12 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         hubs = placed.groupBy("key").agg(F.max(F.struct("rank", "id", "class"))["class"].alias("hub_class"))
         open_members = written(placed.join(hubs, "key").where("class != hub_class").select("key", "id", "rank", "class"), "bands")
 
+    placed = members if links is None else members.drop("class").join(classes.withColumnRenamed("component", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
+    new = written(similar_links(open_links(placed, sets, similarity), sets, similarity), "links")
+    if not new.isEmpty():
+        links = new if links is None else links.unionByName(new)
+        classes = connected_components(links)
+
     named = texts.select("text_key", "n_words", "id")
     if links is not None:
         named = named.join(classes, "id", "left").withColumn("id", F.coalesce("component", "id")).drop("component")

@@ -43,6 +43,18 @@ def test_classes_match_all_pairs(spark):
     assert len(found) == len(rows)
 
 
+def test_near_copies_in_a_crowd_that_shares_a_template(spark):
+    rng = random.Random(7)
+    template = sentence(rng, 174)
+    rows = []
+    for _ in range(250):
+        own = sentence(rng, 30).split(" ")
+        rows.append(f"{template} {' '.join(own)}")
+        rows.append(f"{template} {' '.join(own[:13])} {sentence(rng, 17)}")
+    found = near_duplicates(documents(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == classes(rows)
+
+
 def test_copies_that_repeat_a_passage(spark):
     rng = random.Random(5)
     rows = []
