@@ -117,16 +117,15 @@ FURNITURE_NAMES = frozenset(
     " navigation newsletter notice notification pagination popup promo promoted recommended related replies reply search share"
     " sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-# Tags with long quoted values or very many attributes end at the first angle bracket, so that broken pages take linear time.
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|math|object|canvas)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?>(?:[^<>\"']++|\"[^\"]{0,2000}\"|'[^']{0,2000}'){0,200})|[^<>]*)>"
-    r"|<[!?][^>]*(?:>|\Z)"
-    r"|</?(?:[a-zA-Z][^<>]*)?\Z",
-    re.S | re.I,
-)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Tags whose content is no text of the page.
+SKIPPED_TAGS = frozenset("script style noscript template textarea iframe svg math object canvas".split())
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)|<[!?][^>]*(?:>|\Z)|</?\Z", re.S)
+#: Attributes up to the tag's end or the next quoted value; quotes elsewhere than after an equals sign open none.
+_UNQUOTED = re.compile(r"""(?:[^<>=]++|=(?!\s*["'])\s*+[^\s<>]*+)*+(?:=\s*(["']))?""")
+_TO_ANGLE = re.compile(r"[^<>]*")
+_SKIPPED_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in SKIPPED_TAGS}
+# Other quoted values are matched too, so that no names are read from inside them.
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))|=\s*(?:"[^"]*"|'[^']*')""", re.I)
 _NAME_PARTS = re.compile(r"[a-z]+")
 
 
@@ -142,6 +141,32 @@ def _section_of(tag: str, attributes: str, around: int) -> int:
     return ARTICLE if tag in ("article", "main") else around
 
 
+def _tag_end(page: str, at: int, failed: set[int]) -> int:
+    """Index of the bracket that ends the tag whose attributes start at `at`; the page's length if it is cut off there, -1 if it is no tag.
+
+    failed keeps the quoted values from which no end was found. Later tags
+    that come to one of them stop there, so broken pages take linear time.
+    Their tags end at the first angle bracket.
+    """
+    passed, end = [], at
+    while True:
+        found = _UNQUOTED.match(page, end)
+        end = found.end()
+        if not found[1]:
+            if page.startswith(">", end):
+                return end
+            break
+        if end in failed:
+            break
+        passed.append(end)
+        end = page.find(found[1], end) + 1
+        if not end:
+            break
+    failed.update(passed)
+    end = _TO_ANGLE.match(page, at).end()
+    return -1 if page.startswith("<", end) else end
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
     """(text, words, link density, section, heading) of each block that has text, in page order."""
     found = []
@@ -160,14 +185,26 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             found.append((text, count, min(1.0, linked / count), section, heading))
         pieces.clear()
 
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            pieces.append((page[at : token.start()], in_link))
-        at = token.end()
-        tag = token[3]
-        if not tag:
-            continue
-        tag, closing = tag.lower(), bool(token[2])
+    failed: set[int] = set()
+    token = _TOKEN.search(page)
+    while token:
+        start, end, tag, closing = token.start(), token.end(), (token[2] or "").lower(), bool(token[1])
+        attributes = ""
+        if tag:
+            bracket = _tag_end(page, end, failed)
+            if bracket < 0:
+                token = _TOKEN.search(page, end)
+                continue
+            attributes, end = page[end:bracket], bracket + 1
+            if bracket == len(page):
+                tag = ""
+            elif tag in SKIPPED_TAGS and not closing:
+                last = _SKIPPED_ENDS[tag].search(page, end)
+                tag, end = "", last.end() if last else len(page)
+        if start > at:
+            pieces.append((page[at:start], in_link))
+        at = end
+        token = _TOKEN.search(page, at)
         if tag == "a":
             in_link = not closing
         elif tag == "br":
@@ -177,7 +214,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             heading = int(not closing and len(tag) == 2 and tag[0] == "h" and tag[1].isdigit())
         if tag in SECTION_TAGS:
             if not closing:
-                inner = _section_of(tag, token[4], section)
+                inner = _section_of(tag, attributes, section)
                 if inner != section:
                     close_block()
                 open_tags.append((tag, section))

@@ -26,13 +26,25 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("value", ["<div class='ad'>x > y</div>" * 200, '{"a": "<b>"}' * 200])
+def test_long_attribute_values_are_no_text(value):
+    quote = "'" if '"' in value else '"'
+    many = " ".join(f"data-{n}={quote}<i>{quote}" for n in range(300))
+    page = f"<article data-a={quote}{value}{quote}><p {many}>kept</p><script data-a={quote}{value}{quote}>var a = 1</script><p>it's 5\" long</p></article>"
+    assert main_text(page) == "kept\nit's 5\" long"
+
+
+def test_stray_quotes_open_no_value():
+    assert main_text("<article><p don't>one</p><p title=a\">two</p><p>isn't \"three\"</p></article>") == "one\ntwo\nisn't \"three\""
+
+
 def test_pages_without_an_article_keep_their_long_paragraphs():
     long = "word " * 60
     page = f"{MENU}<div><p>{long}</p><p>{long}</p></div><div class='cookie-notice'><p>{long}</p></div>"
     assert main_text(page) == f"{long.strip()}\n{long.strip()}"
 
 
-@pytest.mark.parametrize("broken", ["<", "<p a='", "<div>", "<script ", "<a href=\"", "</span>", "&"])
+@pytest.mark.parametrize("broken", ["<", "<p a='", "<div>", "<script ", "<a href=\"", "</span>", "&", "<a", "<p a=\"'", "<p a='b' c=\"", "<a =' \">"])
 def test_broken_pages_take_linear_time(broken):
     started = time.monotonic()
     main_text(broken * 100_000)
