@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.benchmark_overlap import benchmark_overlap
+from stockflow.llm.byte_pairs import decode_texts, default_byte_pair_file, encode_texts, read_byte_pairs
 from stockflow.llm.html_text import extract_main_text
 from stockflow.llm.language import fit_language_model, identify_language
 from stockflow.llm.language_model import fit_language_model as fit_word_model
@@ -46,6 +47,18 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary_file: str | Non
     return count_tokens(read_table(spark, folder, "documents"), read_vocabulary(vocabulary_file or default_vocabulary_file()))
 
 
+def encoded_documents(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Byte-pair tokens of every document and the text they decode to, as digests; the vocabulary file defaults as above."""
+    vocabulary = read_byte_pairs(vocabulary_file or default_byte_pair_file())
+    decoded = decode_texts(encode_texts(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that also stand in a benchmark item, and a digest of the items matched."""
     found = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
