@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.alignment import align_tokens, default_piece_file, read_pieces
 from stockflow.llm.benchmark_overlap import benchmark_overlap
 from stockflow.llm.byte_pairs import decode_texts, default_byte_pair_file, encode_texts, read_byte_pairs
 from stockflow.llm.html_text import extract_main_text
@@ -59,6 +60,12 @@ def encoded_documents(spark: SparkSession, folder: str, vocabulary_file: str | N
     )
 
 
+def aligned_documents(spark: SparkSession, folder: str, first_file: str | None = None, second_file: str | None = None) -> DataFrame:
+    """How a byte-level tokenizer's tokens of every document align with a piece model's; both files default as above."""
+    first, second = read_byte_pairs(first_file or default_byte_pair_file()), read_pieces(second_file or default_piece_file())
+    return align_tokens(read_table(spark, folder, "documents"), first, second)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that also stand in a benchmark item, and a digest of the items matched."""
     found = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
