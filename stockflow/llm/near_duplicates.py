@@ -143,19 +143,19 @@ def document_bands(documents: DataFrame, bands: int = BANDS, registers: int = BA
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
-    """doc_id and shingles, the distinct shingles' hashes shortened to 32 bits."""
+    """doc_id and shingles, the distinct shingles' hashes."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             row, value, *_ = shingles(block)
             edges = np.searchsorted(row, np.arange(len(block) + 1))
-            values = pa.array((value >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            values = pa.array(value.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), values)], ["doc_id", "shingles"]
             )
 
     source = documents.select("doc_id", "text")
-    return source.mapInArrow(collect, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, shingles array<int>")
+    return source.mapInArrow(collect, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, shingles array<bigint>")
 
 
 def hub_links(members: DataFrame, hubs: int = HUBS) -> DataFrame:
@@ -229,7 +229,7 @@ def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
             )
 
     kind = sets.schema["doc_id"].dataType.simpleString()
-    return sets.select("doc_id", "shingles").mapInArrow(choose, f"doc_id {kind}, size bigint, shingle int, place bigint, few boolean")
+    return sets.select("doc_id", "shingles").mapInArrow(choose, f"doc_id {kind}, size bigint, shingle bigint, place bigint, few boolean")
 
 
 def open_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -253,6 +253,12 @@ def open_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFr
     return small.join(large, "shingle").where(fits & (F.col("class_a") != F.col("class")) & (F.col("open_a") | F.col("open"))).select("a", "b").distinct()
 
 
+def with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of bands with the classes that links have given them."""
+    found = members.drop("class").join(classes.withColumnRenamed("component", "class"), "id", "left")
+    return found.withColumn("class", F.coalesce("class", "id"))
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The near-duplicate class of every document: doc_id, class_id and n_words.
 
@@ -262,8 +268,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     row gives one row; rows that repeat a doc_id share its class.
 
     Equal texts are joined into one representative before any comparison, so
-    a group of copies costs no more than one text. In each band, all texts are
-    compared with its hubs. Those that the links leave in another class than the
+    a group of copies costs no more than one text. Each text is first compared
+    with the hub of its most crowded band, then, where classes still differ, with
+    the hubs of all its bands. Those that the links leave in another class than the
     first hub's are compared with hubs of their own, until that finds nothing new.
     All pairs that are then still open are compared if they share a rare shingle,
     as near duplicates do. So two of them can stay apart only if they never meet
@@ -274,33 +281,32 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     keys = texts.select("id", F.explode("bands").alias("key"))
     crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = written(keys.join(crowded, "key"), "bands")
-    ranks = shared.groupBy("id").agg(F.sum("n").alias("rank"))
-    members = written(shared.select("key", "id", F.col("id").alias("class")).join(ranks, "id"), "bands")
+    crowds = shared.groupBy("id").agg(F.sum("n").alias("rank"), F.max(F.struct("n", "key"))["key"].alias("home"))
+    members = written(shared.select("key", "id", F.col("id").alias("class")).join(crowds, "id"), "bands")
     # The list of ids grows with the corpus, so it is not for broadcasting.
-    candidates = ranks.select(F.col("id").alias("doc_id")).hint("merge")
+    candidates = crowds.select(F.col("id").alias("doc_id")).hint("merge")
     sets = written(shingle_sets(documents.select("doc_id", "text").join(candidates, "doc_id", "left_semi")), "shingles")
 
-    links, open_members = None, members
+    # Near copies of one text meet in many bands. Most are linked in the most crowded one, and then need no link in the others.
+    links = written(similar_links(hub_links(members.where("key = home"), 1), sets, similarity), "links")
+    classes = connected_components(links)
+    open_members = with_classes(members, classes)
     while True:
         new = written(similar_links(hub_links(open_members), sets, similarity), "links")
         if new.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
+        links = links.unionByName(new)
         classes = connected_components(links)
         # A band's members outside its hub's class go on to a further comparison.
-        placed = open_members.drop("class").join(classes.withColumnRenamed("component", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
+        placed = with_classes(open_members, classes)
         hubs = placed.groupBy("key").agg(F.max(F.struct("rank", "id", "class"))["class"].alias("hub_class"))
         open_members = written(placed.join(hubs, "key").where("class != hub_class").select("key", "id", "rank", "class"), "bands")
 
-    placed = members if links is None else members.drop("class").join(classes.withColumnRenamed("component", "class"), "id", "left").withColumn("class", F.coalesce("class", "id"))
-    new = written(similar_links(open_links(placed, sets, similarity), sets, similarity), "links")
+    new = written(similar_links(open_links(with_classes(members, classes), sets, similarity), sets, similarity), "links")
     if not new.isEmpty():
-        links = new if links is None else links.unionByName(new)
-        classes = connected_components(links)
+        classes = connected_components(links.unionByName(new))
 
-    named = texts.select("text_key", "n_words", "id")
-    if links is not None:
-        named = named.join(classes, "id", "left").withColumn("id", F.coalesce("component", "id")).drop("component")
+    named = texts.select("text_key", "n_words", "id").join(classes, "id", "left").withColumn("id", F.coalesce("component", "id")).drop("component")
     return (
         signed.drop("bands")
         .join(named, ["text_key", "n_words"], "left")
