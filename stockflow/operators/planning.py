@@ -44,11 +44,13 @@ def lost_sales(stock: DataFrame) -> DataFrame:
     known = stock.dropna(subset=["store_id", "product_id", "date", "inventory_level"])
     pair = Window.partitionBy("store_id", "product_id")
     by_date = pair.orderBy("date")
+    # Looking ahead from the end: Spark keeps a running result only for frames that begin at the first row.
+    from_last = pair.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
     states = (
         daily_states(stock, "inventory_level")
         .withColumn("out", is_out("level"))
         .withColumn("out_before", F.lag("out", 1, False).over(by_date))
-        .withColumn("restocked_on", F.min(F.when(~F.col("out"), F.col("date"))).over(by_date.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("restocked_on", F.min(F.when(~F.col("out"), F.col("date"))).over(from_last))
         .withColumn("usual_units", F.avg(F.when(~F.col("out"), F.col("units"))).over(pair))
     )
     open_days = F.date_diff(known.select(F.max("date")).scalar(), F.col("date")) + 1
@@ -79,11 +81,12 @@ def stock_transfer_plan(stock: DataFrame, reorder_point: int = DEFAULT_REORDER_P
         F.max(F.when(F.col("gives"), F.col("store_id"))).alias("giver"), F.max(F.when(~F.col("gives"), F.col("store_id"))).alias("receiver")
     )
     along = Window.partitionBy("product_id").orderBy("border")
-    ahead = along.rowsBetween(0, Window.unboundedFollowing)
+    # Looking ahead from the end: Spark keeps a running result only for frames that begin at the first row.
+    ahead = Window.partitionBy("product_id").orderBy(F.desc("border")).rowsBetween(Window.unboundedPreceding, 0)
     return borders.select(
         "product_id",
-        F.first("giver", ignorenulls=True).over(ahead).alias("from_store"),
-        F.first("receiver", ignorenulls=True).over(ahead).alias("to_store"),
+        F.last("giver", ignorenulls=True).over(ahead).alias("from_store"),
+        F.last("receiver", ignorenulls=True).over(ahead).alias("to_store"),
         (F.col("border") - F.lag("border", 1, 0).over(along)).cast("bigint").alias("quantity"),
     ).where("from_store is not null and to_store is not null")
 

@@ -16,6 +16,7 @@ from stockflow.operators import forecast, inventory, orders, planning, profile,
 from stockflow.operators.filters import last_periods as _last_periods
 from stockflow.operators.filters import recent_window as _recent_window
 from stockflow.operators.filters import store_product_filter as _store_product_filter
+from stockflow.operators.order_runs import run_order_months
 from stockflow.operators.positions import latest_position as _latest_position
 from stockflow.plans import reports
 from stockflow.schema import DEFAULT_REORDER_POINT, ORDER_HISTORY_COLUMNS, SNAPSHOT_ROW_COLUMNS
@@ -427,6 +428,19 @@ def order_intake(spark: SparkSession, base_dir: str, history_path: str | None =
     return _order_log_run(spark, base_dir, history_path)[0]
 
 
+def monthly_order_runs(spark: SparkSession, base_dir: str, state_dir: str | None = None, months: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per month of requests worked off on the order log: what was rejected, logged before or appended.
+
+    With a ``state_dir``, the log and the record of runs there last; a month is
+    applied once, however often it is run. The log starts as the stored one.
+    """
+    state = state_dir or new_work_dir(spark, "order_runs")
+    log = f"{state}/order_history"
+    if not path_exists(spark, log):
+        read_table(spark, base_dir, "order_history").select(*ORDER_HISTORY_COLUMNS).write.parquet(log)
+    return run_order_months(spark, read_table(spark, base_dir, "order_requests"), read_stock(spark, base_dir), log, f"{state}/runs", months)
+
+
 def orders_in_transit_by_store(spark: SparkSession, base_dir: str, store_id: str | None = HUB_STORE) -> DataFrame:
     """Shipments under way for one store, or all."""
     return orders.orders_in_transit_by_store(read_orders_in_transit(spark, base_dir), store_id)
@@ -496,9 +510,10 @@ def snapshot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     manifest, lines = _manifest(spark, base_dir), _lines(spark, base_dir)
     work = new_work_dir(spark, "snapshot_ingest")
     snapshots.ingest_report(manifest, lines).write.parquet(f"{work}/report")
-    snapshots.write_snapshot_rows(snapshots.snapshot_ingest(manifest, lines), f"{work}/rows")
-    typed = spark.read.parquet(f"{work}/rows").withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
-    return typed.select(*SNAPSHOT_ROW_COLUMNS)
+    typed = snapshots.snapshot_ingest(manifest, lines)
+    snapshots.write_snapshot_rows(typed, f"{work}/rows")
+    # With the schema given, the table can also be read when no snapshot was accepted.
+    return spark.read.schema(typed.schema).parquet(f"{work}/rows").select(*SNAPSHOT_ROW_COLUMNS)
 
 
 def snapshot_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -519,17 +534,41 @@ _STREAM_REPORTS = {"category_stock": snapshots.snapshot_category_stock}
 _STREAMS: dict[tuple, SnapshotStream] = {}
 
 
+#: Reports over the inventory table, by name, with their default parameters.
+STOCK_REPORTS = {
+    report.__name__: report
+    for report in (
+        inventory.overview_kpis,
+        inventory.latest_kpis,
+        inventory.store_stock_kpis,
+        inventory.inventory_by_category,
+        inventory.inventory_by_region,
+        inventory.inventory_by_store_category,
+        sales.revenue_by_store_category,
+        sales.revenue_by_product_category,
+        sales.revenue_by_seasonality,
+        sales.revenue_share_by_category,
+        sales.top_products_by_category,
+    )
+}
+REFRESHED_REPORTS = ("overview_kpis", "inventory_by_region", "revenue_by_store_category", "top_products_by_category")
+
+
 def run_snapshot_stream(
-    spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT, state_dir: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    reorder_point: int = DEFAULT_REORDER_POINT,
+    state_dir: str | None = None,
+    stock_reports: tuple[str, ...] = (),
 ) -> SnapshotStream:
     """Follow the manifest of ``base_dir`` up to its end.
 
     With a ``state_dir``, the stream resumes from what earlier runs left there,
     those of other applications included. Without one, each application has one
-    stream per folder and reorder point, in a fresh folder below the shared
+    stream per folder, reorder point and choice of reports, in a fresh folder below the shared
     checkpoint folder.
     """
-    key = (spark.sparkContext.applicationId, base_dir, reorder_point, state_dir)
+    key = (spark.sparkContext.applicationId, base_dir, reorder_point, state_dir, stock_reports)
     if key not in _STREAMS:
         _STREAMS[key] = SnapshotStream(
             spark,
@@ -538,6 +577,7 @@ def run_snapshot_stream(
             state_dir=state_dir or new_work_dir(spark, "snapshot_stream"),
             reorder_point=reorder_point,
             reports=_STREAM_REPORTS,
+            stock_reports={name: STOCK_REPORTS[name] for name in stock_reports},
         )
     stream = _STREAMS[key]
     stream.run_available()
@@ -569,10 +609,18 @@ def stream_update_messages(spark: SparkSession, base_dir: str, state_dir: str |
 def stream_category_stock(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stock per category of every committed snapshot, refreshed by the stream."""
     stream = run_snapshot_stream(spark, base_dir, state_dir=state_dir)
-    table = spark.read.parquet(f"{stream.state_dir}/reports/category_stock").withColumn(
-        "snapshot_id", F.col("snapshot_id").cast("bigint")
-    )
-    return stream.committed_only(table).select("snapshot_id", "category", "total_inventory")
+    return stream.read_report("category_stock", "snapshot_id bigint, category string, total_inventory bigint")
+
+
+def stream_report_refresh(
+    spark: SparkSession, base_dir: str, reports: tuple[str, ...] = REFRESHED_REPORTS, state_dir: str | None = None
+) -> DataFrame:
+    """Any reports of ``STOCK_REPORTS``, refreshed from the rows of each committed snapshot.
+
+    One row per snapshot, report, row of that report and numeric column. With a
+    ``state_dir``, a report that is chosen later starts with the next snapshot.
+    """
+    return run_snapshot_stream(spark, base_dir, state_dir=state_dir, stock_reports=reports).read_stock_reports()
 
 
 def snapshot_publish(

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions import null_if_missing
 from stockflow.operators.sizing import broadcast_if_small
-from stockflow.schema import COLUMN_TO_HEADER, OBSERVATION_COLUMNS, REQUIRED_HEADERS
+from stockflow.schema import COLUMN_TO_HEADER, MISSING_TOKENS, OBSERVATION_COLUMNS, REQUIRED_HEADERS
+from stockflow.session import new_work_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -78,8 +78,6 @@ def read_inventory_csv(
         if not path_exists(spark, path):
             raise FileNotFoundError(path)
         raw = _raw_csv(spark, path, multi_line)
-    if raw.isEmpty():
-        raise ValueError(f"no data lines in {path}")
     cols = [
         (F.col(f"`{COLUMN_TO_HEADER[c]}`") if COLUMN_TO_HEADER[c] in raw.columns else F.lit(None).cast("string")).alias(c)
         for c in OBSERVATION_COLUMNS
@@ -90,7 +88,13 @@ def read_inventory_csv(
         F.monotonically_increasing_id().alias("_pos"),
         *cols,
     )
-    return with_line_numbers(placed).select(
+    # A file can be cut into other splits each time it is read. So it is parsed once, and the stored lines are numbered.
+    parsed = f"{new_work_dir(spark, 'csv_lines')}/parsed"
+    placed.write.parquet(parsed)
+    stored = spark.read.schema(placed.schema).parquet(parsed)
+    if stored.isEmpty():
+        raise ValueError(f"no data lines in {path}")
+    return with_line_numbers(stored).select(
         F.lit(snapshot_id).cast("bigint").alias("snapshot_id"), "line_no", *OBSERVATION_COLUMNS
     )
 
@@ -149,11 +153,15 @@ def scan_order_records(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
         inner = F.replace(F.regexp_extract(text, r'(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"'))
         return F.when(text.rlike(r'(?s)^".*"$'), inner).otherwise(text)
 
+    def exact(text):
+        # These columns are kept as written, so a padded token is text.
+        return F.when(~(text.rlike(r"^\s*$") | text.isin(MISSING_TOKENS)), text)
+
     headers = records.where("record_no = 0").withColumn("text", F.regexp_replace("text", "^\ufeff", ""))
     headers = headers.where(F.trim("text") != "").select("file_id", F.transform(raw, unquoted).alias("names"))
     fit = F.array_contains("names", "Store ID")
     lines = records.where((F.col("record_no") > 0) & ~F.col("text").rlike(r"^\s*$")).select(
-        "file_id", "record_no", "text", F.transform(raw, lambda field: null_if_missing(unquoted(field))).alias("values")
+        "file_id", "record_no", "text", F.transform(raw, lambda field: exact(unquoted(field))).alias("values")
     )
     # One header per file; the records of a file must not meet in one task.
     lines = lines.join(broadcast_if_small(headers.where(fit)), "file_id")

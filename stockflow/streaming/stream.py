@@ -38,6 +38,7 @@ from stockflow.schema import (
 )
 from stockflow.operators.sizing import semi_join_small
 from stockflow.sources.csv import path_exists
+from stockflow.streaming.report_tables import Report, read_reports, refresh_reports
 from stockflow.streaming.snapshots import change_events, schema_gate, snapshot_kpis, type_lines, update_messages
 
 log = logging.getLogger(__name__)
@@ -138,7 +139,8 @@ class SnapshotStreamTables:
 class SnapshotStream:
     """A snapshot-following job. ``start`` runs it; the ``read_*`` methods give its results.
 
-    ``reports`` are recomputed from each snapshot before it counts as committed.
+    ``reports`` are recomputed from each snapshot before it counts as committed. So
+    are ``stock_reports``, which know nothing of snapshots and take the inventory table.
     ``subscribers`` are told of it as well, but their failures are only logged.
     """
 
@@ -149,6 +151,7 @@ class SnapshotStream:
     reorder_point: int = DEFAULT_REORDER_POINT
     low_threshold: int = DEFAULT_CHANGE_LOW_THRESHOLD
     reports: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    stock_reports: dict[str, Report] = field(default_factory=dict)
     subscribers: Sequence[Subscriber] = field(default_factory=list)
     kafka_options: dict | None = None
     topic: str = "inventory_updates"
@@ -221,6 +224,8 @@ class SnapshotStream:
         if self.reports:
             # A failure here stops the batch before its events are written, so the reports are redone.
             report_refresh(f"{self.state_dir}/reports", self.reports)(rows, events)
+        if self.stock_reports:
+            refresh_reports(f"{self.state_dir}/stock_reports", self.stock_reports)(rows, events)
         for sub in self.subscribers:
             try:
                 sub(rows, events)
@@ -262,6 +267,14 @@ class SnapshotStream:
         """The messages of the topic, which lie under a folder of its name."""
         return self.committed_only(self._read(f"topics/{self.topic}", MESSAGE_DDL))
 
+    def read_report(self, name: str, schema) -> DataFrame:
+        """The rows of one of ``reports`` for every committed snapshot."""
+        return self.committed_only(self._read(f"reports/{name}", schema))
+
+    def read_stock_reports(self) -> DataFrame:
+        """All ``stock_reports`` of every committed snapshot: snapshot_id, report, labels, measure and value."""
+        return self.committed_only(read_reports(self.spark, f"{self.state_dir}/stock_reports", list(self.stock_reports)))
+
     def read_rejects(self) -> DataFrame:
         return self._read("rejects", REJECT_DDL)
 

@@ -127,3 +127,18 @@ def test_line_numbers_across_blocks_of_one_large_file(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == n and all(r.line_no == r.n for r in rows)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_line_numbers_hold_when_settings_change_before_the_lines_are_used(spark, multi_line):
+    rows = [f"2024-01-05,S1,P{i:05d},Toys,North,{i},1,1,1,1,0,Sunny,0,1,Winter" for i in range(1, 5001)]
+    df = read_inventory_csv(spark, write("\n".join([HEADER, *rows, ""])), 1, multi_line=multi_line)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.files.minPartitionNum", "37")
+    try:
+        found = df.select("line_no", F.col("inventory_level").cast("int").alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(r.line_no for r in found) == list(range(1, 5001))
+    assert all(r.line_no == r.n for r in found)

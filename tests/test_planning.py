@@ -72,3 +72,18 @@ def test_free_form_order_records(spark):
     assert [r.record_no for r in overlong.collect()] == [4]
     assert [r.file_id for r in unfit.collect()] == [2]
     assert rows.where(F.col("file_id") > 1).count() == 0
+
+
+def test_padded_tokens_of_order_files_are_text(spark):
+    records = [(1, 0, "Store ID,Note"), (1, 1, "s1, NA "), (1, 2, "s1,NA"), (1, 3, 's1," "'), (1, 4, "s1,")]
+    rows, _, _ = scan_order_records(spark.createDataFrame(records, "file_id bigint, record_no bigint, text string"))
+    assert [r.fields[1].value for r in rows.orderBy("record_no").collect()] == [" NA ", None, None, None]
+
+
+def test_a_product_of_very_many_stores_is_planned_in_one_pass(spark):
+    # Half of the stores have 10 units to give, the others need 10 each.
+    stock = spark.range(40_000).selectExpr(
+        "id as row_id", "date'2024-01-01' as date", "format_string('S%05d', id) as store_id", "'P1' as product_id", "100 + if(id % 2 = 0, 10, -10) as inventory_level"
+    )
+    plan = planning.stock_transfer_plan(stock, 100).agg({"quantity": "sum", "*": "count"}).first()
+    assert sorted(plan) == [20_000, 200_000]
