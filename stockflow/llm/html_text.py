@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "section", "heading")
-#: Section of a block: page furniture, none in particular, or an article.
-FURNITURE, PLAIN, ARTICLE = -1, 0, 1
+#: Section of a block: page furniture, none in particular, or an article. Nothing inside a foreign one is the page's own text.
+FOREIGN, FURNITURE, PLAIN, ARTICLE = -2, -1, 0, 1
 
 #: One line per block: the features in the order of FEATURES, then 1 for article text and 0 for anything else.
 LABELLED_BLOCKS = """
@@ -100,6 +100,23 @@ LABELLED_BLOCKS = """
 6 0.0 1 0.0 0 0.0 0 0 0
 4 0.0 9 0.0 5 0.0 0 1 0
 11 0.0 6 0.0 0 0.0 0 0 0
+45 1.0 3 1.0 60 0.0 0 0 0
+70 0.9 80 0.0 40 0.95 0 0 0
+38 0.85 55 0.0 90 0.0 0 0 0
+120 0.75 4 1.0 65 0.05 0 0 0
+12 1.0 70 0.0 11 1.0 0 0 0
+9 1.0 12 1.0 10 1.0 0 0 0
+14 0.95 10 1.0 85 0.0 0 0 0
+3 1.0 75 0.0 40 0.0 0 0 0
+55 0.3 45 0.0 60 0.1 0 0 1
+42 0.25 3 1.0 30 0.0 0 0 1
+80 0.15 9 1.0 11 1.0 0 0 1
+38 0.0 8 0.0 2 1.0 0 0 1
+12 0.0 60 0.0 9 1.0 0 0 1
+14 0.1 48 0.05 33 0.0 0 0 1
+10 0.0 85 0.0 3 1.0 0 0 1
+8 0.0 3 0.0 2 1.0 0 0 0
+5 0.0 12 1.0 4 0.0 0 0 0
 """
 
 BLOCK_TAGS = frozenset(
@@ -117,6 +134,12 @@ FURNITURE_NAMES = frozenset(
     " navigation newsletter notice notification pagination popup promo promoted recommended related replies reply search share"
     " sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Names of the page's own text. With one of them, an element is no furniture, whatever else it is called.
+CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+#: A name that starts with one of these tells what is beside the element or missing from it.
+BESIDE = frozenset("has no with without".split())
+#: Names inside which even an article is none of the page's own.
+FOREIGN_NAMES = frozenset("comment comments disqus recommended related replies reply".split())
 #: Tags whose content is no text of the page.
 SKIPPED_TAGS = frozenset("script style noscript template textarea iframe svg math object canvas".split())
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)|<[!?][^>]*(?:>|\Z)|</?\Z", re.S)
@@ -129,16 +152,27 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _NAME_PARTS = re.compile(r"[a-z]+")
 
 
+def _named_section(attributes: str) -> int:
+    """What the class, id and role names of an element say about it."""
+    names = [_NAME_PARTS.findall(name) for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    named = {part for parts in names if parts and parts[0] not in BESIDE for part in parts}
+    if FOREIGN_NAMES & named:
+        return FOREIGN
+    if any(len(parts) == 1 and parts[0] in CONTENT_NAMES for parts in names):
+        return PLAIN
+    return FURNITURE if FURNITURE_NAMES & named else PLAIN
+
+
 def _section_of(tag: str, attributes: str, around: int) -> int:
-    if around == FURNITURE or tag in FURNITURE_TAGS:
-        return FURNITURE
-    if tag == "header" and around != ARTICLE:
-        return FURNITURE
-    if attributes and tag not in ("html", "body", "article", "main"):
-        for found in _NAMES.findall(attributes):
-            if FURNITURE_NAMES.intersection(_NAME_PARTS.findall("".join(found).lower())):
-                return FURNITURE
-    return ARTICLE if tag in ("article", "main") else around
+    """The section inside a tag. An article in an element that is only named like furniture is still an article."""
+    if around == FOREIGN or tag in FURNITURE_TAGS or (tag == "header" and around != ARTICLE):
+        return FOREIGN
+    named = _named_section(attributes) if attributes and tag not in ("html", "body", "main") else PLAIN
+    if named == FOREIGN:
+        return FOREIGN
+    if tag in ("article", "main"):
+        return ARTICLE
+    return FURNITURE if FURNITURE in (around, named) else around
 
 
 def _tag_end(page: str, at: int, failed: set[int]) -> int:
@@ -198,6 +232,8 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
             attributes, end = page[end:bracket], bracket + 1
             if bracket == len(page):
                 tag = ""
+            elif tag in ("svg", "math") and attributes.endswith("/"):  # closes itself
+                tag = ""
             elif tag in SKIPPED_TAGS and not closing:
                 last = _SKIPPED_ENDS[tag].search(page, end)
                 tag, end = "", last.end() if last else len(page)
@@ -239,6 +275,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
 def block_features(found: list[tuple[str, int, float, int, int]]) -> np.ndarray:
     """One row of FEATURES per block; beyond the first and last block there are no words."""
     own = np.array([b[1:] for b in found], float).reshape(-1, 4)
+    own[:, 2] = np.maximum(own[:, 2], FURNITURE)
     edge = np.zeros((1, 2))
     before, after = np.vstack([edge, own[:-1, :2]]), np.vstack([own[1:, :2], edge])
     return np.hstack([own[:, :2], before, after, own[:, 2:]])

@@ -26,6 +26,38 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class='content with-sidebar'><article><p>kept</p></article></div>", "kept"),
+        ("<div id='search'><div class='ad-free'><main><p>kept</p></main></div></div>", "kept"),
+        ("<article class='post has-comments'><svg/><p>kept</p><svg viewBox='0 0 1 1' /><p>too</p><svg><text>x</text></svg></article>", "kept\ntoo"),
+        ("<article><p>kept</p></article><section class='comments'><article><p>I was first to say so</p></article></section>", "kept"),
+        ("<article><p>kept</p><div class='post-comments'><p>Me too</p></div><div class='article-share'><p>Send it</p></div></article>", "kept"),
+    ],
+)
+def test_names_of_wrappers(page, text):
+    assert main_text(page) == text
+
+
+def words(count, start=0):
+    return " ".join(f"w{start + i}" for i in range(count))
+
+
+def links(*counts):
+    return "".join(f"<div><a href='/{i}'>{words(count)}</a></div>" for i, count in enumerate(counts))
+
+
+@pytest.mark.parametrize("menu", [links(1, 2, 1, 3), links(8, 11, 9), f"<div>{' '.join(f'<a href=/{i}>{words(4)}</a>' for i in range(12))}</div>"])
+@pytest.mark.parametrize("after", [links(2, 1, 2), links(12, 9, 14, 10), f"<div>{words(3)}</div>"])
+@pytest.mark.parametrize("sizes", [(60, 80), (90, 14, 45, 70), (40, 38, 120, 11, 52)])
+def test_word_count_and_link_density_decide_where_no_tag_or_name_helps(menu, after, sizes):
+    article = [f"<a href='/x'>{words(3, 100 * i)}</a> {words(size, 100 * i + 3)}" if size > 30 else words(size) for i, size in enumerate(sizes)]
+    page = f"<body><div>{menu}</div><div>{''.join(f'<div>{text}</div>' for text in article)}</div><div>{after}</div></body>"
+    expected = "\n".join(text.replace("<a href='/x'>", "").replace("</a>", "") for text in article)
+    assert main_text(page) == expected
+
+
 @pytest.mark.parametrize("value", ["<div class='ad'>x > y</div>" * 200, '{"a": "<b>"}' * 200])
 def test_long_attribute_values_are_no_text(value):
     quote = "'" if '"' in value else '"'
