@@ -9,12 +9,12 @@ as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,7 +31,7 @@ CLEAR_MARGIN = 0.2
 
 #: ASCII letters in lower case and all bytes of other characters; anything else is a space.
 _LETTERS = np.where((np.arange(256) >= 128) | ((LOWER >= 97) & (LOWER <= 122)), LOWER, 32).astype(np.uint8)
-_ANY_LETTER = re.compile(r"[^\W\d_]")
+_ANY_LETTER = regex.compile(r"\p{L}")
 
 
 def trigram_buckets(block: Block) -> tuple[np.ndarray, np.ndarray]:

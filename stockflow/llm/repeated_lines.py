@@ -124,8 +124,8 @@ def _merged(spans: Column) -> Column:
 def remove_repeated_lines(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """Every document without the line runs that an earlier place has.
 
-    Adds removed_lines, the number of lines that went, to the columns given and
-    replaces text. Places are ordered by doc_id, then by line, so of equal
+    Adds removed_lines, the number of lines that went, to the columns given (in
+    place of one of that name) and replaces text. Places are ordered by doc_id, then by line, so of equal
     documents the one with the smallest doc_id keeps its lines. A document that
     loses all its lines has an empty text. Null texts stay null. Every row
     gives one row; rows that repeat a doc_id lose the same lines.
@@ -139,6 +139,6 @@ def remove_repeated_lines(documents: DataFrame, run_words: int = RUN_WORDS) -> D
     removed = F.aggregate("_spans", F.lit(0), lambda total, span: total + span["last"] - span["first"] + 1)
     result = documents.join(spans, "doc_id", "left")
     return result.select(
-        *(F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in documents.columns),
+        *(F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "removed_lines"),
         F.coalesce(removed, F.lit(0)).alias("removed_lines"),
     )

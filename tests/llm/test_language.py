@@ -29,8 +29,9 @@ def test_held_out_accuracy(spark):
 
 def test_texts_without_a_letter_are_undetermined(spark):
     model = fit_language_model(labelled(spark, 10))
-    found = {r.doc_id: r for r in identify_language(documents(spark, ODD_TEXTS), model).collect()}
-    for i, text in enumerate(ODD_TEXTS):
+    texts = [*ODD_TEXTS, "½ ²", "² é"]
+    found = {r.doc_id: r for r in identify_language(documents(spark, texts), model).collect()}
+    for i, text in enumerate(texts):
         assert (found[i].lang_pred == "und") == (not any(map(str.isalpha, text or "")))
         assert found[i].lang_pred != "und" or found[i].score == 0
 

@@ -51,6 +51,12 @@ def test_repeated_lines_keep_other_columns(spark):
     assert remove_repeated_lines(source.limit(0)).count() == 0
 
 
+def test_a_given_column_of_the_result_s_name_is_replaced(spark):
+    found = remove_repeated_lines(documents(spark, ["a b", "c"]).withColumnRenamed("key", "removed_lines"))
+    assert found.columns.count("removed_lines") == 1
+    assert {r.removed_lines for r in found.collect()} == {0}
+
+
 def test_repeated_passages_match_all_strings(spark):
     rows = texts(2)
     rows += ["Der " * 300, "abc" * 70, "é" * 101, "ü" * 99, rows[-1][30:], "pre" + (rows[-2] or "")[:230], "x" * 199]
