@@ -9,7 +9,6 @@ DECIMAL and returned as DOUBLE.
 from __future__ import annotations
 
 import datetime as dt
-import functools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -200,22 +199,41 @@ def dashboard_selection(stock: DataFrame, start, end, store_id: str | None = Non
 
     The charts are daily inventory and units, and revenue and its change by
     day, week, month and year, the latter two with a series per category.
+
+    The fact rows are read once, for all periods that the range touches, and summed
+    by day and category. All charts are built from that small table.
     """
+    first, last = (F.lit(day).cast("date") for day in (start, end))
     rows = store_product_filter(stock, store_id, product_id)
-    days = recent_window(rows, start, end).groupBy("date")
-    found = []
-    for chart, columns in (("inventory", ("inventory_level", "demand_forecast")), ("units", ("units_sold", "units_ordered"))):
-        sums = days.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in columns))
-        found.append(sums.unpivot("date", list(columns), "series", "value").select(F.lit(chart).alias("chart"), F.col("date").cast("string").alias("period"), "series", "value"))
-    for grain, (name, _) in _PERIOD_COLUMNS.items():
-        revenues = revenue_by_period_category(rows, grain, start=start, end=end)
-        for chart, table, value in (("revenue", revenues, "revenue"), ("change", period_over_period(revenues, name), "revenue_diff")):
-            found.append(
-                table.select(
-                    F.lit(f"{chart}_{grain}").alias("chart"), F.col(name).cast("string").alias("period"), F.col("category").alias("series"), F.col(value).alias("value")
-                )
-            )
-    return functools.reduce(DataFrame.unionByName, found)
+    touched = F.col("date").between(period_start(F.trunc(first, "year"), "week"), week_ending(F.date_add(F.add_months(F.trunc(last, "year"), 12), -1)))
+    measures = {c: F.col(c) for c in ("inventory_level", "demand_forecast", "units_sold", "units_ordered")} | {"revenue": revenue()}
+    days = rows.where(touched).groupBy("date", "category").agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,6)").alias(name) for name, c in measures.items()))
+
+    def point(chart: str, period: Column, series: Column, value: str, shown: Column) -> Column:
+        return F.when(shown, F.struct(F.lit(chart).alias("chart"), period.alias("start"), series.alias("series"), F.col(value).alias("value")))
+
+    in_range = F.col("date").between(first, last)
+    points = [
+        point(chart, F.col("date"), F.lit(name), name, in_range)
+        for chart, names in (("inventory", ("inventory_level", "demand_forecast")), ("units", ("units_sold", "units_ordered")))
+        for name in names
+    ]
+    for grain in _PERIOD_COLUMNS:
+        start_of = period_start("date", grain)
+        shown = F.col("category").isNotNull() & start_of.between(period_start(first, grain), period_start(last, grain))
+        points.append(point(f"revenue_{grain}", start_of, F.col("category"), "revenue", shown))
+    charts = days.select(F.explode(F.array_compact(F.array(*points))).alias("point")).groupBy("point.chart", "point.start", "point.series").agg(F.sum("point.value").alias("value"))
+
+    change = F.col("value") - F.lag("value").over(Window.partitionBy("chart", "series").orderBy("start"))
+    is_revenue = F.col("chart").startswith("revenue_")
+    changed = F.struct(F.replace("chart", F.lit("revenue_"), F.lit("change_")).alias("chart"), F.col("change").alias("value"))
+    both = F.array(F.struct("chart", "value"), F.when(is_revenue & F.col("change").isNotNull(), changed))
+    period = F.lit(None).cast("string")
+    for grain, (_, make) in _PERIOD_COLUMNS.items():
+        period = F.when(F.col("row.chart").endswith(f"_{grain}"), make(F.col("start")).cast("string")).otherwise(period)
+    return charts.withColumn("change", change).select("start", "series", F.explode(F.array_compact(both)).alias("row")).select(
+        "row.chart", F.coalesce(period, F.col("start").cast("string")).alias("period"), "series", F.col("row.value").cast("double").alias("value")
+    )
 
 
 def period_over_period(per_period: DataFrame, period_col: str, keep_first: bool = False) -> DataFrame:

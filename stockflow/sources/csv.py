@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockflow.operators.sizing import broadcast_if_small
 from stockflow.schema import COLUMN_TO_HEADER, MISSING_TOKENS, OBSERVATION_COLUMNS, REQUIRED_HEADERS
 from stockflow.session import new_work_dir
+from stockflow.sources.csv_records import csv_records
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -49,19 +50,7 @@ def with_line_numbers(df: DataFrame, order_cols=("_file", "_start", "_pos")) ->
     )
 
 
-def _raw_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .csv(path)
-    )
-
-
-def read_inventory_csv(
-    spark: SparkSession, path: str, snapshot_id: int | None = None, multi_line: bool = True, raw: DataFrame | None = None
-) -> DataFrame:
+def read_inventory_csv(spark: SparkSession, path: str, snapshot_id: int | None = None, multi_line: bool = True) -> DataFrame:
     """Raw text lines of an inventory CSV (a file or a folder of part files).
 
     Returns ``snapshot_id, line_no`` and the 15 fields as text under their
@@ -69,25 +58,31 @@ def read_inventory_csv(
     without data lines raises ``FileNotFoundError`` / ``ValueError`` so the
     caller can report it instead of loading nothing.
 
-    ``multi_line`` allows quoted line breaks inside fields; Spark then parses
-    each file in one task. Files known to have none can be read with
-    ``multi_line=False``, which splits large files into blocks (line numbers
-    stay in file order across blocks).
+    Large files are read by many tasks. ``multi_line`` allows quoted line breaks
+    inside fields; without it, every line is taken as a record, which saves
+    looking for them.
     """
-    if raw is None:
-        if not path_exists(spark, path):
-            raise FileNotFoundError(path)
-        raw = _raw_csv(spark, path, multi_line)
-    cols = [
-        (F.col(f"`{COLUMN_TO_HEADER[c]}`") if COLUMN_TO_HEADER[c] in raw.columns else F.lit(None).cast("string")).alias(c)
-        for c in OBSERVATION_COLUMNS
-    ]
-    placed = raw.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *cols,
-    )
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    names = csv_columns(spark, path)
+    schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    if multi_line:
+        records = csv_records(spark, path)
+        # Every file starts with the header line.
+        headers = records.groupBy("file").agg(F.min(F.struct("start", "pos")).alias("header"))
+        records = records.join(broadcast_if_small(headers), "file").where(F.struct("start", "pos") != F.col("header"))
+        place = F.row_number().over(Window.partitionBy("file", "start").orderBy("pos")).cast("bigint")
+        found = records.select(F.col("file").alias("_file"), F.col("start").alias("_start"), place.alias("_pos"), F.from_csv("text", F.lit(schema), {"escape": '"'}).alias("fields"))
+    else:
+        raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+        found = raw.select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.struct(*[F.col(f"`{name}`") for name in names]).alias("fields"),
+        )
+    fields = {c: F.col("fields").getField(COLUMN_TO_HEADER[c]) if COLUMN_TO_HEADER[c] in names else F.lit(None).cast("string") for c in OBSERVATION_COLUMNS}
+    placed = found.select("_file", "_start", "_pos", *[field.alias(c) for c, field in fields.items()])
     # A file can be cut into other splits each time it is read. So it is parsed once, and the stored lines are numbered.
     parsed = f"{new_work_dir(spark, 'csv_lines')}/parsed"
     placed.write.parquet(parsed)
@@ -115,11 +110,10 @@ def scan_inventory_csv(spark: SparkSession, path: str, multi_line: bool = True)
 
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    raw = _raw_csv(spark, path, multi_line)
-    missing = missing_headers(raw.columns)
+    missing = missing_headers(csv_columns(spark, path))
     if missing:
         raise ValueError(f"{path} lacks required columns: {missing}")
-    typed = type_lines(read_inventory_csv(spark, path, multi_line=multi_line, raw=raw))
+    typed = type_lines(read_inventory_csv(spark, path, multi_line=multi_line))
     return typed.select(F.col("line_no").alias("row_id"), *OBSERVATION_COLUMNS)
 
 

@@ -38,6 +38,7 @@ from stockflow.schema import (
 )
 from stockflow.operators.sizing import semi_join_small
 from stockflow.sources.csv import path_exists
+from stockflow.streaming.deliveries import Deliveries
 from stockflow.streaming.report_tables import Report, read_reports, refresh_reports
 from stockflow.streaming.snapshots import change_events, schema_gate, snapshot_kpis, type_lines, update_messages
 
@@ -256,6 +257,11 @@ class SnapshotStream:
         q = self.start(available_now=True)
         q.awaitTermination()
 
+    def deliver(self, deliveries: Deliveries) -> int:
+        """Hand every committed snapshot to the receivers that have not got it; returns how many deliveries fail."""
+        rows = self._read("rows", type_lines_schema(self.spark))
+        return deliveries.deliver(rows, self.read_events())
+
     # -- results -------------------------------------------------------------
     def read_events(self) -> DataFrame:
         return self._read("events", EVENT_DDL)

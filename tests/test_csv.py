@@ -1,12 +1,15 @@
 """Reading published CSV files by header name and typing their text."""
 
+import csv
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockflow.sources.csv import missing_headers, read_inventory_csv
+from stockflow.sources.csv_records import csv_records
 from stockflow.streaming.snapshots import type_lines
 
 HEADER = ("Date,Store ID,Product ID,Category,Region,Inventory Level,Units Sold,Units Ordered,"
@@ -142,3 +145,19 @@ def test_line_numbers_hold_when_settings_change_before_the_lines_are_used(spark,
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert sorted(r.line_no for r in found) == list(range(1, 5001))
     assert all(r.line_no == r.n for r in found)
+
+
+def test_quoted_line_breaks_in_a_file_that_many_tasks_read(spark):
+    rng = random.Random(5)
+    notes = ["Toys", '"a, b"', '"two\nlines"', '"\n\n"', '"say ""hi""\n"', '5" pipe', '"""\n,"""', '"x\r\ny"', ""]
+    rows = [f"2024-01-05,S1,P{i:05d},{rng.choice(notes)},North,{i},1,1,1,1,0,Sunny,0,1,Winter" for i in range(1, 3001)]
+    path = write("\n".join([HEADER, *rows, ""]))
+    with open(path, newline="") as fh:
+        expected = [(i, r["Product ID"], r["Category"].replace("\r\n", "\n") or None) for i, r in enumerate(csv.DictReader(fh), 1)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert csv_records(spark, path).select("start").distinct().count() > 20
+        found = read_inventory_csv(spark, path).orderBy("line_no").select("line_no", "product_id", "category").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r.line_no, r.product_id, r.category and r.category.replace("\r\n", "\n")) for r in found] == expected
