@@ -38,6 +38,8 @@ HUBS = 3
 
 #: Shingles are counted in so many cells to tell rare ones from common ones; shared cells cost time, but lose nothing.
 COUNT_CELLS = 1 << 20
+#: Shingle sets that a task sorts at once.
+SORTED_SETS = 500
 
 _STEP = 0xD1342543DE82EF95
 
@@ -187,12 +189,16 @@ def similar_links(links: DataFrame, sets: DataFrame, similarity: float) -> DataF
     )
 
 
+def smaller(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
+
+
 def shingle_counts(sets: DataFrame) -> np.ndarray:
     """How many sets have a shingle of each cell."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_CELLS, np.int64)
-        for batch in batches:
+        for batch in smaller(batches, SORTED_SETS):
             counts += np.bincount(batch.column("shingles").flatten().to_numpy() & (COUNT_CELLS - 1), minlength=COUNT_CELLS)
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
@@ -214,7 +220,7 @@ def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
     counts = shingle_counts(sets)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller(batches, SORTED_SETS):
             shingles = batch.column("shingles")
             values, size = shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy().astype(np.int64)
             row = np.repeat(np.arange(len(size)), size)
