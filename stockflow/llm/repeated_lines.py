@@ -3,9 +3,8 @@
 The lines of all documents form sequences of line ids. Prefix doubling names
 every run of 1, 2, 4, ... lines by the names of its two halves. With those
 names, any run is identified by the two overlapping runs that cover it, however
-long it is. Suffixes that agree in a run of enough words form one interval of
-the suffix array. Its first place in the corpus keeps the run, and all later
-ones lose it. A longer repeated run is the union of the shortest ones in it,
+long it is. Runs just long enough to count are grouped by name. The first place
+in the corpus keeps the run, and all later ones lose it. A longer repeated run is the union of the shortest ones in it,
 taken from either end, so whole maximal runs go.
 
 Everything here is built from DataFrame functions.

@@ -3,8 +3,8 @@
 Every string of 200 bytes that occurs twice is found by refining buckets of
 text positions. Strings first fall into the bucket of one 50-byte gram inside
 them, picked by its content, so that equal strings pick the same one. Buckets
-with one member are finished. The others are refined by the bucket identifiers
-of what lies at the offsets around the gram: first all neighbouring strings
+with one member are finished. The others are refined in three levels by hashes
+of the text around the gram: first all neighbouring strings
 that share the gram at once, then, where those differ, pieces of a few strings,
 and at last each string by itself. Only what is still undecided goes into the
 next round.
