@@ -65,17 +65,14 @@ def lost_sales(stock: DataFrame) -> DataFrame:
     )
 
 
-def stock_transfer_plan(stock: DataFrame, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
-    """Transfers that cover each product's shortages in some stores with the surplus of others.
+def matched_units(stores: DataFrame) -> DataFrame:
+    """Per product, units to give in some stores matched with units needed in others.
 
-    Stores with the most to give serve those that need most. All units to give
+    Takes product_id, store_id, units (above 0) and gives. Stores with the most
+    to give serve those that need most. All units to give
     and all units needed are laid out in a line each; every stretch between two
-    store borders on either line is one transfer. No store gives or gets more
-    than what takes it to the reorder point.
+    store borders on either line is one transfer.
     """
-    spare = F.col("inventory_level") - F.lit(int(reorder_point))
-    stores = latest_position(stock).where(F.col("inventory_level").isNotNull() & (spare != 0))
-    stores = stores.select("product_id", "store_id", F.abs(spare).alias("units"), (spare > 0).alias("gives"))
     line = Window.partitionBy("product_id", "gives").orderBy(F.desc("units"), "store_id").rowsBetween(Window.unboundedPreceding, 0)
     borders = stores.withColumn("border", F.sum("units").over(line)).groupBy("product_id", "border").agg(
         F.max(F.when(F.col("gives"), F.col("store_id"))).alias("giver"), F.max(F.when(~F.col("gives"), F.col("store_id"))).alias("receiver")
@@ -91,6 +88,16 @@ def stock_transfer_plan(stock: DataFrame, reorder_point: int = DEFAULT_REORDER_P
     ).where("from_store is not null and to_store is not null")
 
 
+def stock_transfer_plan(stock: DataFrame, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+    """Transfers that cover each product's shortages in some stores with the surplus of others.
+
+    No store gives or gets more than what takes it to the reorder point.
+    """
+    spare = F.col("inventory_level") - F.lit(int(reorder_point))
+    stores = latest_position(stock).where(F.col("inventory_level").isNotNull() & (spare != 0))
+    return matched_units(stores.select("product_id", "store_id", F.abs(spare).alias("units"), (spare > 0).alias("gives")))
+
+
 def daily_stock_on_hand(stock: DataFrame, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
     """What each store had on hand on every calendar day, with each product's last known level carried on.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators import forecast, inventory, orders, planning, profile, sales
+from stockflow.operators import cleaning, demand, forecast, inventory, orders, planning, profile, sales, shipments, supply
 from stockflow.operators.filters import last_periods as _last_periods
 from stockflow.operators.filters import recent_window as _recent_window
 from stockflow.operators.filters import store_product_filter as _store_product_filter
@@ -25,6 +25,7 @@ from stockflow.sources import json_records
 from stockflow.sources.csv import path_exists, scan_order_records
 from stockflow.sources.tables import read_orders_in_transit, read_stock, read_table, table_path
 from stockflow.streaming import snapshots
+from stockflow.streaming.level_history import LevelHistory
 from stockflow.streaming.publish import next_snapshot_id, publish_snapshot
 from stockflow.streaming.stream import SnapshotStream, lines_from_table
 
@@ -314,6 +315,46 @@ def stock_transfer_plan(spark: SparkSession, base_dir: str, reorder_point: int =
     return planning.stock_transfer_plan(read_stock(spark, base_dir), reorder_point)
 
 
+def runout_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days that the stock of every store and product lasts at its usual demand, shipments in transit included."""
+    return supply.runout_forecast(read_stock(spark, base_dir), read_orders_in_transit(spark, base_dir))
+
+
+def supply_plan(spark: SparkSession, base_dir: str, default_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
+    """The next replenishment of every store: units from other stores, and units to order from which vendor.
+
+    The transfers are written as a table of their own below the shared folder.
+    """
+    work = new_work_dir(spark, "supply_plan")
+    supply.supply_levels(read_stock(spark, base_dir), read_orders_in_transit(spark, base_dir), default_point).write.parquet(f"{work}/levels")
+    levels = spark.read.parquet(f"{work}/levels")
+    supply.supply_transfers(levels).write.parquet(f"{work}/transfers")
+    return supply.supply_plan(levels, spark.read.parquet(f"{work}/transfers"), read_table(spark, base_dir, "order_history"))
+
+
+def product_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products by their share of revenue (A, B, C) and the steadiness of their demand (X, Y, Z)."""
+    return demand.product_classes(read_stock(spark, base_dir))
+
+
+def sales_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Effect of discounts, promotions and the price gap to the competitor on units sold, per category."""
+    return demand.sales_drivers(read_stock(spark, base_dir))
+
+
+def clean_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stock table without repeated lines, with one category per product and one region per store.
+
+    It is written below the shared folder, next to the rows left out and the reason for each.
+    """
+    stock = read_stock(spark, base_dir)
+    work = new_work_dir(spark, "clean_observations")
+    cleaning.clean_observations(stock).write.parquet(f"{work}/stock_obs.parquet")
+    clean = read_stock(spark, work)
+    cleaning.left_out(stock, clean).write.parquet(f"{work}/quarantine")
+    return clean
+
+
 def daily_stock_on_hand(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:
     """Stock on hand of every store on every calendar day."""
     return planning.daily_stock_on_hand(read_stock(spark, base_dir), reorder_point)
@@ -461,6 +502,18 @@ def orders_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows
 
 
+def shipment_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record of the hand-kept shipment files, typed, with its first fault or 'usable'.
+
+    The records are written below the shared folder, the usable shipments in one partition and the others in quarantine.
+    """
+    work = new_work_dir(spark, "shipment_intake")
+    checked = shipments.shipment_intake(orders_csv_scan(spark, base_dir), read_stock(spark, base_dir))
+    table = F.when(F.col("status") == shipments.USABLE, "shipments").otherwise("quarantine")
+    checked.withColumn("table", table).write.partitionBy("table").parquet(work)
+    return spark.read.schema(checked.schema).parquet(work).select(*checked.columns)
+
+
 def replenishment_plan(spark: SparkSession, base_dir: str, trigger: int = 20, buffer: int = 20) -> DataFrame:
     """Reorder quantities for current positions under a trigger level."""
     return orders.replenishment_plan(read_stock(spark, base_dir), trigger, buffer)
@@ -612,6 +665,15 @@ def stream_category_stock(spark: SparkSession, base_dir: str, state_dir: str | N
     return stream.read_report("category_stock", "snapshot_id bigint, category string, total_inventory bigint")
 
 
+def stock_level_history(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every stock level of each store and product, with the snapshots between which it held.
+
+    With a ``state_dir``, later runs continue the history there.
+    """
+    stream = run_snapshot_stream(spark, base_dir, state_dir=state_dir)
+    return LevelHistory(spark, f"{stream.state_dir}/level_history").follow(stream.read_rows(), stream.read_events())
+
+
 def stream_report_refresh(
     spark: SparkSession, base_dir: str, reports: tuple[str, ...] = REFRESHED_REPORTS, state_dir: str | None = None
 ) -> DataFrame:

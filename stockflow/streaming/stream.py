@@ -266,6 +266,10 @@ class SnapshotStream:
     def read_events(self) -> DataFrame:
         return self._read("events", EVENT_DDL)
 
+    def read_rows(self) -> DataFrame:
+        """Typed lines of every committed snapshot."""
+        return self.committed_only(self._read("rows", type_lines_schema(self.spark)))
+
     def read_kpis(self) -> DataFrame:
         return self.committed_only(self._read("kpis", KPI_DDL))
 
