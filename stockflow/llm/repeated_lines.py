@@ -12,7 +12,7 @@ Everything here is built from DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.tables import written
@@ -55,10 +55,11 @@ def _shortest_run(at: Column, sums: Column, levels: int, run_words: int, lines:
 
 
 def line_runs(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """The shortest runs of enough words from and up to every line: doc_id, name, first, last.
+    """The shortest runs of enough words from and up to every line: doc_id, name, check, first, last.
 
-    Runs of equal lines have equal names. first and last are line numbers from
-    0. Lines without a word are passed over.
+    Runs of equal lines have equal names, and equal checks by another hash: with
+    both, different runs don't meet in a corpus of any size. first and last are line
+    numbers from 0. Lines without a word are passed over.
     """
     levels = max(2, run_words.bit_length())
     cells = F.transform(
@@ -66,6 +67,7 @@ def line_runs(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
         lambda line, i: F.struct(
             i.alias("line"),
             F.xxhash64(line).alias("name"),
+            F.xxhash64(F.lit(1), line).alias("check"),
             F.regexp_count(line, F.lit(_WORD)).alias("words"),
         ),
     )
@@ -88,6 +90,7 @@ def line_runs(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
             (first >= 0) & (first + lines <= count),
             F.struct(
                 F.xxhash64(lines, F.get(names, first), F.get(names, second)).alias("name"),
+                F.xxhash64(F.slice("cells", first + 1, lines)["check"]).alias("check"),
                 F.get("cells", first)["line"].alias("first"),
                 F.get("cells", first + lines - 1)["line"].alias("last"),
             ),
@@ -98,26 +101,33 @@ def line_runs(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
             F.struct(F.lit(True).alias("forward"), _shortest_run(i, F.col("sums"), levels, run_words, count, True).alias("lines")),
             F.struct(F.lit(False).alias("forward"), _shortest_run(i, F.col("sums"), levels, run_words, count, False).alias("lines")),
         )
-        alone = F.array(F.struct(cell["name"].alias("name"), cell["line"].alias("first"), cell["line"].alias("last")))
+        alone = F.array(F.struct(cell["name"].alias("name"), cell["check"].alias("check"), cell["line"].alias("first"), cell["line"].alias("last")))
         several = F.transform(lengths, lambda found: run(F.when(found["forward"], i).otherwise(i - found["lines"] + 1), found["lines"]))
         return F.when(cell["words"] >= run_words, alone).otherwise(several)
 
     runs = leveled.select("doc_id", F.explode(F.flatten(F.transform("cells", runs_at))).alias("run")).where("run is not null")
-    return runs.select("doc_id", "run.name", "run.first", "run.last")
+    return runs.select("doc_id", "run.name", "run.check", "run.first", "run.last")
 
 
-def _merged(spans: Column) -> Column:
-    """Join spans of lines that overlap or touch."""
-    kind = "array<struct<first:int,last:int>>"
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join each document's spans of lines that overlap or touch: doc_id and its separate spans, in order."""
+    by_line = Window.partitionBy("doc_id").orderBy("first", "last")
+    reached = F.max("last").over(by_line.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
+    joined = opened.withColumn("span", F.sum("opens").over(by_line)).groupBy("doc_id", "span").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return joined.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("_spans"))
 
-    def add(found: Column, span: Column) -> Column:
-        end = F.get(found, F.size(found) - 1)
-        joined = F.struct(end["first"].alias("first"), F.greatest(end["last"], span["last"]).alias("last"))
-        return F.when(
-            (F.size(found) > 0) & (end["last"] + 1 >= span["first"]), F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(joined))
-        ).otherwise(F.concat(found, F.array(span)))
 
-    return F.aggregate(F.array_sort(spans), F.array().cast(kind), lambda found, span: add(found, span).cast(kind))
+def _without(text: Column, spans: Column) -> Column:
+    """The text without these lines, put together from what lies between them."""
+    starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda span: span["last"] + 1))
+
+    def between(lines: Column) -> Column:
+        ends = F.concat(F.transform(spans, lambda span: span["first"]), F.array(F.size(lines)))
+        return F.array_join(F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))), "\n")
+
+    # The text is split once, not for every span.
+    return F.get(F.transform(F.array(F.split(text, "\n", -1)), between), F.lit(0))
 
 
 def remove_repeated_lines(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
@@ -130,14 +140,13 @@ def remove_repeated_lines(documents: DataFrame, run_words: int = RUN_WORDS) -> D
     gives one row; rows that repeat a doc_id lose the same lines.
     """
     runs = written(line_runs(documents, run_words), "line-runs")
-    origins = runs.groupBy("name").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = runs.join(origins, "name").where("doc_id != origin.doc_id or first != origin.first")
-    spans = copies.groupBy("doc_id").agg(_merged(F.collect_set(F.struct("first", "last"))).alias("_spans"))
-    gone = lambda i: F.exists("_spans", lambda span: (i >= span["first"]) & (i <= span["last"]))
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~gone(i))
+    run = ["name", "check"]
+    origins = runs.groupBy(*run).agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = runs.join(origins, run).where("doc_id != origin.doc_id or first != origin.first")
+    spans = _merged(copies.select("doc_id", "first", "last").distinct())
     removed = F.aggregate("_spans", F.lit(0), lambda total, span: total + span["last"] - span["first"] + 1)
     result = documents.join(spans, "doc_id", "left")
     return result.select(
-        *(F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "removed_lines"),
+        *(F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_spans"))).alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "removed_lines"),
         F.coalesce(removed, F.lit(0)).alias("removed_lines"),
     )

@@ -43,6 +43,15 @@ def test_repeated_lines_count_words_not_spaces(spark):
     assert [found[i] for i in range(4)] == [*rows[:3], "fourth"]
 
 
+def test_lines_of_a_very_long_text_with_many_separate_runs(spark):
+    words = " ".join(f"word{n}" for n in range(20))
+    known = [f"{n} {words}" for n in range(30_000)]
+    mixed = [line for n, copy in enumerate(known) for line in (copy, f"own {n} {words}")]
+    found = {r.doc_id: r for r in remove_repeated_lines(documents(spark, ["\n".join(known), "\n".join(mixed)])).collect()}
+    assert (found[0].removed_lines, found[1].removed_lines) == (0, len(known))
+    assert found[1].text.split("\n") == mixed[1::2]
+
+
 def test_repeated_lines_keep_other_columns(spark):
     source = documents(spark)
     found = remove_repeated_lines(source)
