@@ -11,9 +11,9 @@ by word confirms the match.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ from stockflow.llm.tables import written
 from stockflow.llm.textbytes import LOWER, Block, SpanHashes, blocks, marked_bytes, window_hashes, words
 
 WINDOW_WORDS = 10
-#: Benchmark text searched for at once; a larger benchmark is searched in several passes.
-PASS_CHARACTERS = 32_000_000
+#: Windows, and items that hold them, searched for at once (about 100 MB); a larger benchmark takes several passes.
+PASS_WINDOWS = 500_000
 
 _BYTES = np.arange(256)
 #: After lower-casing: digits, a-z and every character outside ASCII.
@@ -44,12 +44,13 @@ class Patterns:
         self.length = self.words.shape[1]
         self.block = min(2, self.length)
         self.shift = self.length - self.block + 1
-        hashes = np.array([window_hashes(row, self.length)[0] for row in self.words], np.uint64)
+        hashes = window_hashes(self.words.ravel(), self.length)[:: self.length]
         order = np.argsort(hashes)
         self.words, self.hashes = self.words[order], hashes[order]
         self.items = [self.items[i] for i in order]
         # Where each block stands in patterns: every pair of block and offset once.
-        held = np.concatenate([window_hashes(row, self.block) for row in self.words])
+        places = np.arange(len(self.words))[:, None] * self.length + np.arange(self.shift)
+        held = window_hashes(self.words.ravel(), self.block)[places.ravel()]
         pairs = np.unique(np.rec.fromarrays([held, np.tile(np.arange(self.shift), len(self.words))], names="block,offset"))
         self.blocks, self.offsets = np.ascontiguousarray(pairs.block), np.ascontiguousarray(pairs.offset)
 
@@ -84,20 +85,39 @@ def hashed_words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return SpanHashes(block.data).of(found.start, found.end), found.row, found.per_row
 
 
-def build_patterns(items: pa.Table, window: int = WINDOW_WORDS) -> list[Patterns]:
-    """The windows of all items (item_id, text), by length; shorter items are one window."""
-    holders: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-    for block in blocks(items.combine_chunks().to_batches()):
-        hashes, _, per_row = hashed_words(block)
-        ends = np.cumsum(per_row)
-        for name, first, last in zip(block.rows.column("item_id").to_pylist(), ends - per_row, ends, strict=True):
-            length = int(min(window, last - first))
-            for start in range(first, last - length + 1) if length else ():
-                holders[length][hashes[start : start + length].tobytes()].add(name)
-    return [
-        Patterns(np.frombuffer(b"".join(found), np.uint64).reshape(-1, length), [sorted(x for x in names if x is not None) for names in found.values()])
-        for length, found in holders.items()
-    ]
+def item_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The distinct windows of all items (item_id, text): their words' hashes, and the items that hold each.
+
+    An item with fewer words is one window.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            hashes, _, per_row = hashed_words(block)
+            first_word = np.cumsum(per_row) - per_row
+            length = np.minimum(per_row, window)
+            for size in np.unique(length[length > 0]):
+                rows = np.flatnonzero(length == size)
+                count = per_row[rows] - size + 1
+                start = np.repeat(first_word[rows] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                found = hashes[start[:, None] + np.arange(size)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([held.tobytes() for held in found], pa.binary()), block.rows.column("item_id").take(pa.array(np.repeat(rows, count)))], ["words", "item_id"]
+                )
+
+    return items.mapInArrow(find, "words binary, item_id string").groupBy("words").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+
+
+def build_patterns(windows: pa.Table) -> list[Patterns]:
+    """Search tables for windows (words and items), one for each length."""
+    held, items = windows.column("words").to_pylist(), windows.column("items").to_pylist()
+    sizes = np.array([len(found) for found in held], np.int64)
+    patterns = []
+    for size in np.unique(sizes):
+        chosen = np.flatnonzero(sizes == size)
+        words = np.frombuffer(b"".join(held[i] for i in chosen), np.uint64).reshape(-1, size // 8)
+        patterns.append(Patterns(words, [items[i] for i in chosen]))
+    return patterns
 
 
 def search(documents: DataFrame, patterns: list[Patterns], carry: Sequence[str] = ()) -> DataFrame:
@@ -159,32 +179,31 @@ def benchmark_overlap(
     benchmark: DataFrame,
     carry: Sequence[str] = (),
     window: int = WINDOW_WORDS,
-    pass_characters: int = PASS_CHARACTERS,
+    pass_windows: int = PASS_WINDOWS,
 ) -> DataFrame:
     """Words of each document that also stand in the benchmark: doc_id, the columns to carry, n_words, n_hit, items.
 
     Takes doc_id and text of the documents, item_id and text of the benchmark;
     other columns are ignored. Null texts have no words. A document's word is
     hit if it lies in an occurrence of a benchmark window. Items without an id
-    count as hits but are not listed. doc_id must be unique when the benchmark
-    is so large that it takes several passes; otherwise every row gives a row.
+    count as hits but are not listed. Every row gives a row, repeated ones too.
+
+    A benchmark of any size is searched in passes, so the driver and the tasks hold
+    a bounded number of windows. Later passes keep only the documents that they hit.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    characters = items.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0
-    passes = max(1, -(-characters // pass_characters))
-    found = []
-    for number in range(passes):
-        part = items if passes == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        hits = search(documents, build_patterns(part.toArrow(), window), () if number else carry)
-        found.append(hits if passes == 1 else written(hits, "benchmark-overlap"))
-    hits = found[0]
-    if passes > 1:
-        for more in found[1:]:
-            hits = hits.unionByName(more, allowMissingColumns=True)
-        hits = hits.groupBy("doc_id").agg(
-            *(F.first(c, ignorenulls=True).alias(c) for c in carry),
-            F.max("n_words").alias("n_words"),
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-        )
+    windows = written(item_windows(items, window), "benchmark-windows")
+    passes = max(1, -(-(windows.agg(F.sum(F.size("items") + 1)).first()[0] or 0) // pass_windows))
+    patterns = lambda number: build_patterns(windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == number).toArrow())
+    if passes == 1:
+        hits = search(documents, patterns(0), carry)
+    else:
+        # Rows may share an id, but the same id and text have the same hits.
+        keyed = documents.withColumn("_same_text", F.sha2("text", 256))
+        key = ["doc_id", "_same_text"]
+        found = [written(search(keyed, patterns(n), key[1:]).where(F.size("spans") > 0).select(*key, "spans", "items").distinct(), "benchmark-overlap") for n in range(1, passes)]
+        more = reduce(DataFrame.unionByName, found).groupBy(*key).agg(F.flatten(F.collect_list("spans")).alias("_spans"), F.flatten(F.collect_list("items")).alias("_items"))
+        hits = search(keyed, patterns(0), [*carry, "_same_text"]).join(more, key, "left")
+        for c in ("spans", "items"):
+            hits = hits.withColumn(c, F.when(F.col(f"_{c}").isNull(), F.col(c)).otherwise(F.array_distinct(F.concat(c, f"_{c}"))))
     return hits.select("doc_id", *carry, "n_words", words_covered("spans").alias("n_hit"), F.array_sort("items").alias("items"))
