@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import is_low, is_out, revenue, revenue_total, stock_status
 from stockflow.operators.filters import recent_window
-from stockflow.operators.positions import first_per_key, latest_position, pick_rows
+from stockflow.operators.positions import first_candidates, first_per_key, latest_position, pick_rows
 from stockflow.schema import DEFAULT_REORDER_POINT, DEFAULT_SAFETY_STOCK
 
 
@@ -77,7 +77,7 @@ def overview_kpis(stock: DataFrame, reorder_point: int = DEFAULT_REORDER_POINT)
 
 def first_observation(stock: DataFrame) -> DataFrame:
     """The whole first row in file order per store and product, null keys included."""
-    return first_per_key(stock, ["store_id", "product_id"])
+    return first_per_key(first_candidates(stock), ["store_id", "product_id"])
 
 
 def _first_stock_by(stock: DataFrame, dim: str, pick: str) -> DataFrame:

@@ -11,16 +11,52 @@ without sorting.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.operators.sizing import BROADCAST_MAX_NUMBERS
+
+PAIR = ("store_id", "product_id")
+
 
 def _keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
+def _candidates(df: DataFrame, keys: Sequence[str], best: Column, place: Column) -> DataFrame:
+    """Rows at the best place of any key, unless there are too many keys to broadcast; then all rows."""
+    found = df.groupBy(*keys).agg(best.alias("_best")).select("_best")
+    if found.limit(BROADCAST_MAX_NUMBERS + 1).count() > BROADCAST_MAX_NUMBERS:
+        return df
+    return df.withColumn("_best", place).join(F.broadcast(found), "_best", "left_semi").drop("_best")
+
+
+def _place(order_col: str) -> Column:
+    return F.coalesce(F.col(order_col).cast("bigint"), F.lit(-(2**63)))
+
+
+def latest_candidates(stock: DataFrame, keys: Sequence[str] = PAIR, order_col: str = "row_id") -> DataFrame:
+    """The rows that ``latest_position`` picks, and perhaps a few more.
+
+    They are found by hash aggregation of numbers. So when whole rows are
+    wanted, a task sorts these few and not all that it reads.
+    """
+    place = _place(order_col)
+    # Date and place in one exact number, by which rows can be compared without sorting.
+    day = F.coalesce(F.unix_date("date"), F.lit(-(10**9))).cast("decimal(10,0)")
+    rank = day * F.lit(Decimal(10**20)) + place.cast("decimal(19,0)")
+    return _candidates(stock, keys, F.max_by(place, rank), place)
+
+
+def first_candidates(stock: DataFrame, keys: Sequence[str] = PAIR, order_col: str = "row_id") -> DataFrame:
+    """The rows that ``first_per_key`` picks, and perhaps a few more; see ``latest_candidates``."""
+    place = _place(order_col)
+    return _candidates(stock, keys, F.min(place), place)
+
+
 def latest_position(stock: DataFrame, keys: Sequence[str] = ("store_id", "product_id"), order_col: str = "row_id") -> DataFrame:
     """The whole most recent row per store and product.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Rows a metadata-sized side (snapshot ids, file splits) may have and still be
 # broadcast; a few bytes to a few hundred bytes per row.
 BROADCAST_MAX_ROWS = 200_000
+# Sides that hold nothing but one 64-bit number per row may be longer.
+BROADCAST_MAX_NUMBERS = 4_000_000
 
 
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
