@@ -17,6 +17,7 @@ from stockflow.operators.filters import last_periods as _last_periods
 from stockflow.operators.filters import recent_window as _recent_window
 from stockflow.operators.filters import store_product_filter as _store_product_filter
 from stockflow.operators.order_runs import run_order_months
+from stockflow.operators.positions import latest_candidates
 from stockflow.operators.positions import latest_position as _latest_position
 from stockflow.plans import reports
 from stockflow.schema import DEFAULT_REORDER_POINT, ORDER_HISTORY_COLUMNS, SNAPSHOT_ROW_COLUMNS
@@ -45,7 +46,7 @@ def _as_of_latest(stock: DataFrame, as_of):
 
 def latest_position(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole latest row of every store-and-product pair: the current stock position."""
-    return _latest_position(read_stock(spark, base_dir))
+    return _latest_position(latest_candidates(read_stock(spark, base_dir)))
 
 
 def latest_kpis(spark: SparkSession, base_dir: str, reorder_point: int = DEFAULT_REORDER_POINT) -> DataFrame:

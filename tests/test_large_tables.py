@@ -28,6 +28,12 @@ def ids(df):
     return sorted(r.row_id for r in df.collect())
 
 
+def test_only_the_latest_rows_are_sorted_whole(spark):
+    stock = stock_from(spark, ROWS)
+    assert ids(latest_candidates(stock)) == [3, 6, 7]
+    assert ids(latest_position(latest_candidates(stock))) == ids(latest_position(stock)) == [3, 6]
+
+
 def test_only_the_first_rows_are_sorted_whole(spark):
     stock = stock_from(spark, ROWS)
     keys = ["store_id", "product_id"]
