@@ -16,6 +16,9 @@ def daily_states(stock: DataFrame, *required: str) -> DataFrame:
     Rows without a store, product, date or required column are ignored.
     """
     known = stock.dropna(subset=["store_id", "product_id", "date", *required])
+    # Most days have a single row, so a task keeps about as many states as it reads rows. Files can
+    # be far larger than what it should keep, so the few columns needed are dealt out evenly first.
+    known = known.select("store_id", "product_id", "date", "row_id", "inventory_level", "units_sold").repartition("row_id")
     return known.groupBy("store_id", "product_id", "date").agg(
         F.max_by("inventory_level", "row_id").alias("level"), F.max_by("units_sold", "row_id").alias("units")
     )

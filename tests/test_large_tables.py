@@ -38,3 +38,8 @@ def test_only_the_first_rows_are_sorted_whole(spark):
     stock = stock_from(spark, ROWS)
     keys = ["store_id", "product_id"]
     assert ids(first_candidates(stock)) == ids(first_per_key(stock, keys)) == [1, 5, 7]
+
+
+def test_daily_states_are_gathered_from_rows_dealt_out_evenly(spark):
+    plan = daily_states(golden(spark), "inventory_level")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(row_id" in plan
