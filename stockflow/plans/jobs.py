@@ -417,9 +417,9 @@ def period_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def json_records_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row as a JSON record; the records are also written as JSON lines
-    files below the shared folder."""
+    files below the shared folder, compressed as each record repeats all headers."""
     records = json_records.json_records(read_stock(spark, base_dir))
-    records.select("record").write.text(new_work_dir(spark, "json_records") + "/records")
+    records.select("record").write.option("compression", "gzip").text(new_work_dir(spark, "json_records") + "/records")
     return records
 
 

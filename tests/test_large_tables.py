@@ -43,3 +43,14 @@ def test_only_the_first_rows_are_sorted_whole(spark):
 def test_daily_states_are_gathered_from_rows_dealt_out_evenly(spark):
     plan = daily_states(golden(spark), "inventory_level")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(row_id" in plan
+
+
+def test_exported_records_are_written_compressed(spark):
+    folder = tempfile.mkdtemp(prefix="stock-", dir="/tmp")
+    golden(spark).write.parquet(f"{folder}/stock_obs.parquet")
+    pattern = f"{shared_dir(spark).removeprefix('file:')}/stockflow/json_records/*/records"
+    before = set(glob.glob(pattern))
+    records = {r.record for r in jobs.json_records_export(spark, folder).collect()}
+    (written,) = set(glob.glob(pattern)) - before
+    assert glob.glob(f"{written}/*.gz") and not glob.glob(f"{written}/*.txt")
+    assert {r.value for r in spark.read.text(written).collect()} == records
