@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.sizing import broadcast_if_small
+from stockflow.operators.sizing import BROADCAST_MAX_NUMBERS, broadcast_if_small
 from stockflow.schema import OBSERVATION_COLUMNS, STOCK_COLUMNS
 
 _WHITE_SPACE = " \t\n\r\f\v"
@@ -35,14 +35,30 @@ def clean_observations(stock: DataFrame) -> DataFrame:
     table changes nothing.
     """
     rows = stock.dropna(subset=KEYS)
-    named = rows.drop("category", "region")
     # A name per product or store; a shuffle join beyond the checked size.
-    named = named.join(broadcast_if_small(agreed_names(rows, "product_id", "category")), "product_id", "left")
-    named = named.join(broadcast_if_small(agreed_names(rows, "store_id", "region")), "store_id", "left")
-    return named.groupBy(*OBSERVATION_COLUMNS).agg(F.min("row_id").alias("row_id")).select(*STOCK_COLUMNS)
+    categories = broadcast_if_small(agreed_names(rows, "product_id", "category"))
+    regions = broadcast_if_small(agreed_names(rows, "store_id", "region"))
+
+    def named(some: DataFrame) -> DataFrame:
+        return some.drop("category", "region").join(categories, "product_id", "left").join(regions, "store_id", "left")
+
+    def compared(some: DataFrame) -> DataFrame:
+        return named(some).groupBy(*OBSERVATION_COLUMNS).agg(F.min("row_id").alias("row_id")).select(*STOCK_COLUMNS)
+
+    # Few rows repeat, so only hashes are shuffled to find which might. Those rows are compared
+    # in full, and all others stay where they are. Product and store settle the names.
+    hashed = rows.withColumn("_hash", F.xxhash64(*(c for c in OBSERVATION_COLUMNS if c not in ("category", "region"))))
+    shared = hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash")
+    if shared.limit(BROADCAST_MAX_NUMBERS + 1).count() > BROADCAST_MAX_NUMBERS:
+        return compared(rows)
+    alone = named(hashed.join(F.broadcast(shared), "_hash", "left_anti")).select(*STOCK_COLUMNS)
+    return alone.unionByName(compared(hashed.join(F.broadcast(shared), "_hash", "left_semi")))
 
 
 def left_out(stock: DataFrame, clean: DataFrame) -> DataFrame:
     """The given rows that cleaning dropped, as they were, with the reason: 'missing_key' or 'repeated'."""
     lacks_key = F.greatest(*(F.col(key).isNull() for key in KEYS))
-    return stock.join(clean.select("row_id"), "row_id", "left_anti").withColumn("reason", F.when(lacks_key, "missing_key").otherwise("repeated"))
+    # The ids are compared on their own, and whole rows are only fetched for those left out.
+    ids = stock.select("row_id").join(clean.select("row_id"), "row_id", "left_anti").select(F.col("row_id").alias("_id"))
+    ids = broadcast_if_small(ids, BROADCAST_MAX_NUMBERS)
+    return stock.join(ids, F.col("row_id").eqNullSafe(F.col("_id")), "left_semi").withColumn("reason", F.when(lacks_key, "missing_key").otherwise("repeated"))

@@ -45,6 +45,18 @@ def test_daily_states_are_gathered_from_rows_dealt_out_evenly(spark):
     assert "hashpartitioning(row_id" in plan
 
 
+@pytest.mark.parametrize("most", [0, 1000])
+def test_cleaning_finds_repeats_by_hash_or_in_full(spark, monkeypatch, most):
+    monkeypatch.setattr(cleaning, "BROADCAST_MAX_NUMBERS", most)
+    rows = [*ROWS[:3], ("2024-01-03", "S1", "P1", " toys", 6, 1, "1.00"), *ROWS[1:3], ROWS[4]]
+    stock = stock_from(spark, rows)
+    clean = cleaning.clean_observations(stock)
+    assert ids(clean) == [1, 2, 3]
+    assert {r.row_id: r.reason for r in cleaning.left_out(stock, clean).collect()} == {4: "repeated", 5: "repeated", 6: "repeated", 7: "missing_key"}
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert ("LeftAnti" in plan) == (most > 0)
+
+
 def test_exported_records_are_written_compressed(spark):
     folder = tempfile.mkdtemp(prefix="stock-", dir="/tmp")
     golden(spark).write.parquet(f"{folder}/stock_obs.parquet")
