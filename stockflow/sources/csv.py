@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockflow.operators.sizing import broadcast_if_small
 from stockflow.schema import COLUMN_TO_HEADER, MISSING_TOKENS, OBSERVATION_COLUMNS, REQUIRED_HEADERS
 from stockflow.session import new_work_dir
-from stockflow.sources.csv_records import csv_records
+from stockflow.sources.csv_records import csv_records, lines_as_records
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -66,30 +66,46 @@ def read_inventory_csv(spark: SparkSession, path: str, snapshot_id: int | None =
         raise FileNotFoundError(path)
     names = csv_columns(spark, path)
     schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
-    if multi_line:
-        records = csv_records(spark, path)
+
+    def stored(found: DataFrame, *more: str) -> DataFrame:
+        """The fields under their column names, written once."""
+        fields = {c: F.col("fields").getField(COLUMN_TO_HEADER[c]) if COLUMN_TO_HEADER[c] in names else F.lit(None).cast("string") for c in OBSERVATION_COLUMNS}
+        placed = found.select("_file", "_start", "_pos", *more, *[field.alias(c) for c, field in fields.items()])
+        # A file can be cut into other splits each time it is read. So it is parsed once, and the stored lines are numbered.
+        parsed = f"{new_work_dir(spark, 'csv_lines')}/parsed"
+        placed.write.parquet(parsed)
+        return spark.read.schema(placed.schema).parquet(parsed)
+
+    def without_headers(records: DataFrame, file: str, start: str, pos: str) -> DataFrame:
         # Every file starts with the header line.
-        headers = records.groupBy("file").agg(F.min(F.struct("start", "pos")).alias("header"))
-        records = records.join(broadcast_if_small(headers), "file").where(F.struct("start", "pos") != F.col("header"))
-        place = F.row_number().over(Window.partitionBy("file", "start").orderBy("pos")).cast("bigint")
-        found = records.select(F.col("file").alias("_file"), F.col("start").alias("_start"), place.alias("_pos"), F.from_csv("text", F.lit(schema), {"escape": '"'}).alias("fields"))
+        splits = records.groupBy(file, start).agg(F.min(pos).alias(pos))
+        headers = splits.groupBy(file).agg(F.min(F.struct(start, pos)).alias("header"))
+        return records.join(broadcast_if_small(headers), file).where(F.struct(start, pos) != F.col("header")).drop("header")
+
+    fields = F.from_csv("text", F.lit(schema), {"escape": '"'}).alias("fields")
+    if multi_line:
+        lines = lines_as_records(spark, path)
+        rows = stored(lines.select(F.col("file").alias("_file"), F.col("start").alias("_start"), F.col("pos").alias("_pos"), "open", fields), "open")
+        if rows.where("open").isEmpty():
+            rows = without_headers(rows, "_file", "_start", "_pos").drop("open")
+        else:
+            # Some record spans several lines, so the lines have to be put together first.
+            records = without_headers(csv_records(spark, path), "file", "start", "pos")
+            place = F.row_number().over(Window.partitionBy("file", "start").orderBy("pos")).cast("bigint")
+            rows = stored(records.select(F.col("file").alias("_file"), F.col("start").alias("_start"), place.alias("_pos"), fields))
     else:
         raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
-        found = raw.select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.struct(*[F.col(f"`{name}`") for name in names]).alias("fields"),
+        rows = stored(
+            raw.select(
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_block_start").alias("_start"),
+                F.monotonically_increasing_id().alias("_pos"),
+                F.struct(*[F.col(f"`{name}`") for name in names]).alias("fields"),
+            )
         )
-    fields = {c: F.col("fields").getField(COLUMN_TO_HEADER[c]) if COLUMN_TO_HEADER[c] in names else F.lit(None).cast("string") for c in OBSERVATION_COLUMNS}
-    placed = found.select("_file", "_start", "_pos", *[field.alias(c) for c, field in fields.items()])
-    # A file can be cut into other splits each time it is read. So it is parsed once, and the stored lines are numbered.
-    parsed = f"{new_work_dir(spark, 'csv_lines')}/parsed"
-    placed.write.parquet(parsed)
-    stored = spark.read.schema(placed.schema).parquet(parsed)
-    if stored.isEmpty():
+    if rows.isEmpty():
         raise ValueError(f"no data lines in {path}")
-    return with_line_numbers(stored).select(
+    return with_line_numbers(rows).select(
         F.lit(snapshot_id).cast("bigint").alias("snapshot_id"), "line_no", *OBSERVATION_COLUMNS
     )
 

@@ -20,6 +20,19 @@ from stockflow.session import new_work_dir
 _OPEN_FIELD = r'(?s)^(?:,(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+))*+,"(?:[^"]++|"")*+$'
 
 
+def lines_as_records(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files that aren't blank: file, start (of the split), pos, text and open.
+
+    open tells whether a line leaves a quoted field open, if none was before it. If
+    it is false for all lines, each of them is a record. pos has no gaps within a split.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.regexp_replace("value", r"\r\z", "").alias("text")
+    )
+    is_open = F.contains("text", F.lit('"')) & F.concat(F.lit(","), "text").rlike(_OPEN_FIELD)
+    return lines.where(F.trim("text") != "").select("file", "start", F.monotonically_increasing_id().alias("pos"), "text", is_open.alias("open"))
+
+
 def _open_after(df: DataFrame, group: list[str], order: str) -> DataFrame:
     """Replace shut and open, the answers for single rows, by those for all rows of the group up to each.
 

@@ -161,3 +161,20 @@ def test_quoted_line_breaks_in_a_file_that_many_tasks_read(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [(r.line_no, r.product_id, r.category and r.category.replace("\r\n", "\n")) for r in found] == expected
+
+
+def test_files_without_line_breaks_in_fields_need_no_ordering(spark, monkeypatch):
+    def unwanted(*args):
+        raise AssertionError("lines are put together though each is a record")
+
+    monkeypatch.setattr("stockflow.sources.csv.csv_records", unwanted)
+    notes = ["Toys", '"a, b"', '"say ""hi"""', '5" pipe', ""]
+    rows = [f"2024-01-05,S1,P{i:05d},{notes[i % 5]},North,{i},1,1,1,1,0,Sunny,0,1,Winter" + "\r" * (i % 2) + "\n" * (i % 7 == 0) for i in range(1, 2001)]
+    path = write("\n".join([HEADER, *rows, ""]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        found = read_inventory_csv(spark, path).orderBy("line_no").select("line_no", "product_id", "category", "seasonality").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    texts = ["Toys", "a, b", 'say "hi"', '5" pipe', None]
+    assert [tuple(r) for r in found] == [(i, f"P{i:05d}", texts[i % 5], "Winter") for i in range(1, 2001)]
