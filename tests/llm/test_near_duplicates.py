@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from stockflow.llm.components import connected_components
-from stockflow.llm.near_duplicates import near_duplicates, signatures
+from stockflow.llm.near_duplicates import hub_links, hubs_met, near_duplicates, signatures
 from tests.llm.corpus import WORD, documents, sentence, texts
 
 
@@ -71,6 +71,16 @@ def test_repeated_and_missing_rows(spark):
     assert near_duplicates(twice.limit(0)).count() == 0
 
 
+def test_members_that_share_many_bands_meet_their_hubs_once(spark):
+    for size in (40, 80):
+        # Each id has its own class, except that the two highest ones share theirs.
+        rows = [(key, i, i, min(i, size - 2)) for key in range(20) for i in range(size)]
+        members = spark.createDataFrame(rows, "key bigint, id bigint, rank bigint, class bigint")
+        assert hubs_met(members).count() == size - 2
+        hubs = range(size - 3, size)
+        assert {tuple(r) for r in hub_links(members).collect()} == {(a, b) for a in range(size - 2) for b in hubs if b > a}
+
+
 def test_signatures_estimate_probability_jaccard():
     registers = 4096
     left, right = {1: 1.0, 2: 2.0, 3: 5.0}, {2: 2.0, 3: 1.0, 4: 4.0}
