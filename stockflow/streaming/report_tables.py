@@ -20,6 +20,9 @@ from stockflow.sources.csv import path_exists
 
 Report = Callable[[DataFrame], DataFrame]
 
+#: Snapshots whose reports are computed in one job. Each task tells the driver about every part of its job.
+SNAPSHOTS_AT_ONCE = 8
+
 REPORT_ROW_DDL = "snapshot_id bigint, labels array<string>, measure string, value double"
 
 
@@ -36,24 +39,27 @@ def refresh_reports(root: str, reports: dict[str, Report]) -> Callable[[DataFram
     """A subscriber that computes each report on every new snapshot and writes it to ``<root>/<name>``.
 
     The snapshot's partition is overwritten, so a replay leaves one copy. A
-    snapshot without lines has what the report gives for an empty table.
+    snapshot without lines has what the report gives for an empty table. Many
+    snapshots are worked off in groups, so that the cost of each stays the same.
     """
 
     def refresh(rows: DataFrame, events: DataFrame) -> None:
         # The snapshots of one micro-batch: metadata, and bounded by its number of manifest files.
         ids = [r.snapshot_id for r in events.select("snapshot_id").distinct().collect()]
+        groups = [ids[first : first + SNAPSHOTS_AT_ONCE] for first in range(0, len(ids), SNAPSHOTS_AT_ONCE)]
         for name, report in reports.items():
-            parts = []
-            for snapshot_id in ids:
-                own = rows.where(F.col("snapshot_id") == snapshot_id).select(F.col("line_no").alias("row_id"), *OBSERVATION_COLUMNS)
-                parts.append(measure_rows(report(own)).select(F.lit(snapshot_id).cast("bigint").alias("snapshot_id"), "labels", "measure", "value"))
-            (
-                reduce(DataFrame.unionByName, parts)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("snapshot_id")
-                .parquet(f"{root}/{name}")
-            )
+            for group in groups:
+                parts = []
+                for snapshot_id in group:
+                    own = rows.where(F.col("snapshot_id") == snapshot_id).select(F.col("line_no").alias("row_id"), *OBSERVATION_COLUMNS)
+                    parts.append(measure_rows(report(own)).select(F.lit(snapshot_id).cast("bigint").alias("snapshot_id"), "labels", "measure", "value"))
+                (
+                    reduce(DataFrame.unionByName, parts)
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("snapshot_id")
+                    .parquet(f"{root}/{name}")
+                )
 
     return refresh
 

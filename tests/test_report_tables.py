@@ -1,6 +1,7 @@
 """Batch reports refreshed for every snapshot."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from stockflow.operators import inventory, sales
 from stockflow.plans import jobs
 from stockflow.schema import MANIFEST_SCHEMA, OBSERVATION_COLUMNS, REQUIRED_HEADERS, SNAPSHOT_LINE_SCHEMA
-from stockflow.streaming.report_tables import measure_rows
+from stockflow.streaming.report_tables import SNAPSHOTS_AT_ONCE, measure_rows, refresh_reports
 from stockflow.streaming.snapshots import type_lines
 from stockflow.streaming.stream import SnapshotStream, lines_from_table
 from tests.fixtures import GOLDEN_ROWS
@@ -65,6 +66,20 @@ def test_a_failed_report_is_redone_before_the_snapshot_counts(spark):
     assert found(stream) == expected(spark, raw_lines(1, GOLDEN_ROWS), (1,))
 
 
+def test_many_snapshots_are_worked_off_in_groups(spark):
+    root, waiting = tempfile.mkdtemp(prefix="reports-", dir="/tmp"), []
+
+    def stores(stock):
+        waiting.append(len(waiting) - len(list(Path(root).glob("stores/snapshot_id=*"))))
+        return stock.agg(F.count_distinct("store_id").alias("stores"))
+
+    ids = range(1, 2 * SNAPSHOTS_AT_ONCE + 2)
+    rows = type_lines(spark.createDataFrame([line for i in ids for line in raw_lines(i, GOLDEN_ROWS[:1])], SNAPSHOT_LINE_SCHEMA))
+    refresh_reports(root, {"stores": stores})(rows, rows.select("snapshot_id"))
+    assert len(waiting) == len(ids) and max(waiting) < SNAPSHOTS_AT_ONCE
+    assert sorted((r.snapshot_id, r.value) for r in spark.read.parquet(f"{root}/stores").collect()) == [(i, 1.0) for i in ids]
+
+
 def test_jobs_without_accepted_snapshots_give_no_rows(spark):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     write_manifest(spark, root, [(1, T0, "", ["Date"])], "snapshot_manifest.parquet")
