clean_observations: keep short intermediate results instead of recomputing them

Symptom: Cleaning a stock table of 6 million rows read 108 million rows, the table some 18 times over.
Evidence: The counts behind the agreed names, the hashes that several rows share and the ids of rows left out were computed again for every size check and every join that used them.
Fix: Count the spellings of categories and regions in one pass, and checkpoint those counts, the agreed names, the shared hashes and the ids left out, so each is computed once.
Effect: at 1 GB of input CPU 1620 -> 1135 s, shuffle 2.61 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 4.89 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 8489 -> 7056 s, shuffle 15.70 -> 7.86 GB, spill 6.05 -> 0.00 GB, read 43.43 -> 29.38 GB, longest task 25 -> 34 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1709 -> 1429 s, shuffle 2.61 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 4.87 GB, longest task 23 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -12,14 +12,24 @@ _WHITE_SPACE = " \t\n\r\f\v"
 KEYS = ["date", "store_id", "product_id"]
 
 
-def agreed_names(rows: DataFrame, key: str, name: str) -> DataFrame:
+def spelling_counts(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+    """How often each key comes with each trimmed spelling of its name, for all pairs of key and name in one pass.
+
+    A row belongs to one pair; the columns of the others are null in it.
+    """
+    spelled = rows.withColumns({name: F.btrim(name, F.lit(_WHITE_SPACE)) for name in names.values()})
+    pairs = [[F.col(key), F.col(name)] for key, name in names.items()]
+    return spelled.groupingSets(pairs, *(column for pair in pairs for column in pair)).agg(F.count("*").alias("n"))
+
+
+def agreed_names(counts: DataFrame, key: str, name: str) -> DataFrame:
     """The name that most rows of each key give it, in the spelling most used for that name.
 
     Case and surrounding white space don't tell names apart. Ties go to the
-    text that comes first. Keys without any name are left out.
+    text that comes first. Keys without any name are left out. ``counts`` are
+    those of ``spelling_counts``.
     """
-    spelling = F.btrim(name, F.lit(_WHITE_SPACE))
-    counts = rows.groupBy(key, spelling.alias("spelling")).agg(F.count("*").alias("n")).where("spelling != ''").withColumn("meant", F.lower("spelling"))
+    counts = counts.where(F.col(name) != "").select(key, F.col(name).alias("spelling"), F.lower(name).alias("meant"), "n")
 
     def most_used(counted: DataFrame, by: str, text: str) -> DataFrame:
         totals = counted.groupBy(by, text).agg(F.sum("n").alias("n"))
@@ -35,9 +45,10 @@ def clean_observations(stock: DataFrame) -> DataFrame:
     table changes nothing.
     """
     rows = stock.dropna(subset=KEYS)
-    # A name per product or store; a shuffle join beyond the checked size.
-    categories = broadcast_if_small(agreed_names(rows, "product_id", "category"))
-    regions = broadcast_if_small(agreed_names(rows, "store_id", "region"))
+    counts = spelling_counts(rows, {"product_id": "category", "store_id": "region"}).checkpoint()
+    # A name per product or store, kept for all joins below; a shuffle join beyond the checked size.
+    categories = broadcast_if_small(agreed_names(counts, "product_id", "category").checkpoint())
+    regions = broadcast_if_small(agreed_names(counts, "store_id", "region").checkpoint())
 
     def named(some: DataFrame) -> DataFrame:
         return some.drop("category", "region").join(categories, "product_id", "left").join(regions, "store_id", "left")
@@ -48,8 +59,8 @@ def clean_observations(stock: DataFrame) -> DataFrame:
     # Few rows repeat, so only hashes are shuffled to find which might. Those rows are compared
     # in full, and all others stay where they are. Product and store settle the names.
     hashed = rows.withColumn("_hash", F.xxhash64(*(c for c in OBSERVATION_COLUMNS if c not in ("category", "region"))))
-    shared = hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash")
-    if shared.limit(BROADCAST_MAX_NUMBERS + 1).count() > BROADCAST_MAX_NUMBERS:
+    shared = hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash").checkpoint()
+    if shared.count() > BROADCAST_MAX_NUMBERS:
         return compared(rows)
     alone = named(hashed.join(F.broadcast(shared), "_hash", "left_anti")).select(*STOCK_COLUMNS)
     return alone.unionByName(compared(hashed.join(F.broadcast(shared), "_hash", "left_semi")))
@@ -58,7 +69,7 @@ def clean_observations(stock: DataFrame) -> DataFrame:
 def left_out(stock: DataFrame, clean: DataFrame) -> DataFrame:
     """The given rows that cleaning dropped, as they were, with the reason: 'missing_key' or 'repeated'."""
     lacks_key = F.greatest(*(F.col(key).isNull() for key in KEYS))
-    # The ids are compared on their own, and whole rows are only fetched for those left out.
-    ids = stock.select("row_id").join(clean.select("row_id"), "row_id", "left_anti").select(F.col("row_id").alias("_id"))
+    # The ids are compared on their own, once, and whole rows are only fetched for those left out.
+    ids = stock.select("row_id").join(clean.select("row_id"), "row_id", "left_anti").select(F.col("row_id").alias("_id")).checkpoint()
     ids = broadcast_if_small(ids, BROADCAST_MAX_NUMBERS)
     return stock.join(ids, F.col("row_id").eqNullSafe(F.col("_id")), "left_semi").withColumn("reason", F.when(lacks_key, "missing_key").otherwise("repeated"))

@@ -4,12 +4,14 @@ import glob
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow.operators import cleaning
 from stockflow.operators.planning import daily_states
 from stockflow.operators.positions import first_candidates, first_per_key, latest_candidates, latest_position
 from stockflow.plans import jobs
 from stockflow.session import shared_dir
+from stockflow.sources.tables import read_stock
 from tests.fixtures import golden, stock_from
 
 ROWS = [
@@ -57,6 +59,31 @@ def test_cleaning_finds_repeats_by_hash_or_in_full(spark, monkeypatch, most):
     assert ("LeftAnti" in plan) == (most > 0)
 
 
+def test_cleaning_reads_the_stock_table_for_rows_only(spark):
+    folder = tempfile.mkdtemp(prefix="stock-", dir="/tmp")
+    stock_from(spark, [*ROWS, ROWS[1]]).write.parquet(f"{folder}/stock_obs.parquet")
+    stock = read_stock(spark, folder)
+
+    def reads(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    clean = cleaning.clean_observations(stock)
+    assert reads(clean) == 2  # rows that surely stand alone, and those to compare in full
+    assert reads(cleaning.left_out(stock, clean)) == 1
+
+
+def test_cleaning_keeps_one_of_rows_with_one_id_and_bears_missing_names(spark):
+    day = "2024-01-01"
+    rows = [(day, "S1", "P1", None, 5, 1, "1.00"), (day, "S1", "P2", " ", 5, 1, "1.00"), (day, "S1", "P3", "toys", 5, 1, "1.00"), (day, "S1", "P3", "Toys\t", 6, 1, None), (None, "S1", "P1", "Food", 5, 1, "1.00")]
+    stock = stock_from(spark, rows)
+    without_id = stock.where("row_id = 3").withColumns({"row_id": F.lit(None).cast("bigint"), "inventory_level": F.lit(9).cast("bigint")})
+    twice = stock.unionByName(stock).unionByName(without_id)
+    clean = cleaning.clean_observations(twice)
+    found = sorted(((r.row_id or 0, r.category) for r in clean.collect()))
+    assert found == [(0, "toys"), (1, None), (2, None), (3, "toys"), (4, "toys")]
+    assert sorted((r.row_id or 0, r.reason) for r in cleaning.left_out(twice, clean).collect()) == [(0, "repeated"), (5, "missing_key"), (5, "missing_key")]
+
+
 def test_exported_records_are_written_compressed(spark):
     folder = tempfile.mkdtemp(prefix="stock-", dir="/tmp")
     golden(spark).write.parquet(f"{folder}/stock_obs.parquet")
