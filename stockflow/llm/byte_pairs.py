op13_byte_pairs: cut and merge new text fragments together, not word by word

Symptom: Encoding texts by byte pairs took 471 Python CPU seconds a GB of input, most of the job's time.
Evidence: In a profile, half the encoder's time went to fragments met for the first time: a pattern search for each, a bytes object for each word, and 64-bit arrays for merging.
Fix: Cut all short new fragments into words in one search over their joined text, in bounded portions, look up the ranks of byte pairs in a table, and merge in 32-bit arrays.
Effect: at 0.6 GB of input CPU 851 -> 627 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 67 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6760 -> 5219 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 157 -> 124 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 340 -> 319 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,15 +22,17 @@ from pyspark.sql import DataFrame
 
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space that starts a word. What stands before it is cut into words the same way without it.
-WORD_SPACE = re.compile(r" (?=\S)")
+#: The place before a space that starts a word. What stands before it is cut into words the same way without the rest.
+WORD_SPACE = re.compile(r"(?= \S)")
 #: Fragments whose tokens a worker remembers at once; longer ones are encoded anew in each batch.
 REMEMBERED_FRAGMENTS = 400_000
 REMEMBERED_LENGTH = 64
+#: Short fragments that are merged at once, which bounds the memory that a very long text takes.
+JOINED_FRAGMENTS = 100_000
 #: Rows that become one Arrow batch.
 BATCH_ROWS = 500
 #: The rank of pairs that don't merge.
-NO_MERGE = 1 << 60
+NO_MERGE = np.int32((1 << 31) - 1)
 
 
 def byte_letters() -> dict[str, int]:
@@ -58,9 +60,10 @@ class BytePairs:
                 if len(token) == 1:
                     self.single[token[0]] = i
         keys = merges[:, 0] << 32 | merges[:, 1]
-        self.rank = np.argsort(keys)
-        self.keys = np.append(keys[self.rank], 1 << 62)
-        self.rank = np.append(self.rank, NO_MERGE)
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], 1 << 62)
+        self.rank = np.append(order.astype(np.int32), NO_MERGE)
+        self.byte_ranks = self.pair_ranks(self.single[:, None], self.single)
         self.words = regex.compile(WORDS)
         self.marks = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.forget()
@@ -85,10 +88,9 @@ class BytePairs:
         run of one letter, the leftmost.
         """
         found = np.full(len(data), -1, np.int32)
-        place, ids = np.arange(len(data)), self.single[data]
+        place, ids = np.arange(len(data), dtype=np.int32), self.single[data]
         ranks = np.full(len(data), NO_MERGE)
-        inner = np.flatnonzero(~first[1:])
-        ranks[inner] = self.pair_ranks(ids[inner], ids[inner + 1])
+        ranks[:-1] = np.where(first[1:], NO_MERGE, self.byte_ranks[data[:-1], data[1:]])
         while len(ids):
             starts = np.flatnonzero(first)
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.append(starts, len(ids))))
@@ -99,8 +101,7 @@ class BytePairs:
             at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0]
             ids[at] = self.merges[ranks[at], 2]
             whole[at + 1] = True
-            left = np.cumsum(~whole) - 1
-            at = left[at]
+            at = np.cumsum(~whole, dtype=np.int32)[at] - 1
             place, ids, first, ranks = place[~whole], ids[~whole], first[~whole], ranks[~whole]
             changed = np.concatenate([at, at[~first[at]] - 1])
             ranks[changed] = NO_MERGE
@@ -109,20 +110,21 @@ class BytePairs:
             ranks[changed] = self.pair_ranks(ids[changed], ids[changed + 1])
         return found
 
-    def learn(self, words: list[str]) -> dict[str, bytes]:
-        """The tokens of words, each cut at its forced boundaries."""
+    def learn(self, parts: list[str], words: list[str]) -> dict[str, bytes]:
+        """The tokens of parts that consist of the given words, in the same order, each cut at its forced boundaries."""
         if not words:
-            return {}
-        encoded = [word.encode("utf-8") for word in words]
-        data = np.frombuffer(b"".join(encoded), np.uint8)
-        bounds = np.cumsum([0, *map(len, encoded)])
+            return dict.fromkeys(parts, b"")
+        data = np.frombuffer("".join(parts).encode("utf-8"), np.uint8)
+        characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        bounds, starts = (characters[np.cumsum([0, *map(len, texts)])] for texts in (parts, words))
+        del characters
         first = np.ones(len(data), bool)
         first[1:] = ~self.joined[data[:-1], data[1:]]
-        first[bounds[:-1]] = True
+        first[starts[:-1]] = True
         found = self.merge(data, first)
         ends = (4 * np.append(0, np.cumsum(found >= 0))[bounds]).tolist()
         tokens = found[found >= 0].tobytes()
-        return {word: tokens[start:end] for word, start, end in zip(words, ends, ends[1:])}
+        return {part: tokens[start:end] for part, start, end in zip(parts, ends, ends[1:])}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of texts, four bytes each; none for a null or empty one."""
@@ -130,10 +132,17 @@ class BytePairs:
             self.forget()
         known = self.known
         parts = [self.fragments(text) if text else [] for text in texts]
-        cut = {part: self.words.findall(part) for text in parts for part in set(text).difference(known)}
-        words = self.learn(list({word for part in cut.values() for word in part}))
-        for part, own in cut.items():
-            known[part] = b"".join([words[word] for word in own])
+        new = set().union(*parts).difference(known)
+        # Long fragments may repeat words, which are then merged once. Those without a space before them are cut on their own.
+        cut = {part: self.words.findall(part) for part in new if len(part) > REMEMBERED_LENGTH or not WORD_SPACE.match(part)}
+        words = list({word for own in cut.values() for word in own})
+        tokens = self.learn(words, words)
+        known.update((part, b"".join([tokens[word] for word in own])) for part, own in cut.items())
+        # The others start with the space of a word, so they are cut into the same words when joined.
+        short = list(new.difference(cut))
+        for first in range(0, len(short), JOINED_FRAGMENTS):
+            some = short[first : first + JOINED_FRAGMENTS]
+            known.update(self.learn(some, self.words.findall("".join(some))))
         found = [b"".join([known[part] for part in text]) for text in parts]
         for part in cut:
             if len(part) > REMEMBERED_LENGTH:
@@ -144,13 +153,9 @@ class BytePairs:
         """A text cut at its special tokens, which stand alone, and at the spaces that start a word."""
         found, first = [], 0
         for mark in self.marks.finditer(text) if self.marks else ():
-            found += [*self.fragments_between(text[first : mark.start()]), mark[0]]
+            found += [*WORD_SPACE.split(text[first : mark.start()]), mark[0]]
             first = mark.end()
-        return found + self.fragments_between(text[first:])
-
-    def fragments_between(self, text: str) -> list[str]:
-        start, *rest = WORD_SPACE.split(text)
-        return [start, *map(" ".__add__, rest)]
+        return found + WORD_SPACE.split(text[first:])
 
 
 def read_byte_pairs(path: str) -> BytePairs:

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from stockflow.llm import byte_pairs
 from stockflow.llm.byte_pairs import decode_texts, default_byte_pair_file, encode_texts, read_byte_pairs
 from tests.llm.corpus import documents, texts
 
@@ -40,6 +41,26 @@ def test_every_character_in_several_places(vocabulary):
     assert [np.frombuffer(ids, np.int32).tolist() for ids in vocabulary.encode(rows)] == [found.ids for found in expected]
 
 
+def test_new_fragments_are_cut_into_words_as_one_text(monkeypatch):
+    vocabulary = read_byte_pairs(default_byte_pair_file())
+    monkeypatch.setattr(byte_pairs, "JOINED_FRAGMENTS", 40)
+    rows = [" ".join(f"w{i * j}, it's\n\n  {i}.{j}" for j in range(20)) + end for i in range(20) for end in ("", " ", "\n", " \n ")]
+    rows += [None, "", " a", "a " * 100, "a\tb\n" * 100]
+    calls, cut = [], vocabulary.words
+
+    class Words:
+        def findall(self, text):
+            calls.append(text)
+            return cut.findall(text)
+
+    vocabulary.words = Words()
+    found = [np.frombuffer(ids, np.int32).tolist() for ids in vocabulary.encode(rows)]
+    expected = Tokenizer.from_file(default_byte_pair_file()).encode_batch([text or "" for text in rows])
+    assert found == [own.ids for own in expected]
+    assert len(calls) < len({part for text in rows if text for part in vocabulary.fragments(text)}) / 4
+    assert vocabulary.encode(rows) == vocabulary.encode(rows[::-1])[::-1]
+
+
 def test_no_token_crosses_a_forced_boundary(vocabulary):
     assert not vocabulary.joined[ord("e"), ord(" ")]
     assert vocabulary.joined[ord(" "), ord("e")]
